@@ -1,0 +1,55 @@
+"""Compare a Spark result with a DuckDB statement over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import os
+
+import duckdb
+
+TABLES = ["employer_groups", "group_attributes", "members", "coverage_spans", "enrollment_events",
+          "letter_history", "provider_assignments", "step_log", "drug_file_rows", "directory_users",
+          "db_objects", "sql_files"]
+
+
+def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        path = os.path.join(folder, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return round(v, 6)
+    if isinstance(v, decimal.Decimal):
+        return str(v.normalize()) if v == v.to_integral() else str(v)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    return v
+
+
+def _key(row):
+    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
+
+
+def rows_of_spark(df) -> list[tuple]:
+    return [tuple(_norm(v) for v in r) for r in df.collect()]
+
+
+def rows_of_sql(folder: str, sql: str) -> list[tuple]:
+    con = duck(folder)
+    return [tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()]
+
+
+def assert_same_bag(spark_rows: list[tuple], sql_rows: list[tuple], ordered: bool = False):
+    if not ordered:
+        spark_rows = sorted(spark_rows, key=_key)
+        sql_rows = sorted(sql_rows, key=_key)
+    assert len(spark_rows) == len(sql_rows), (len(spark_rows), len(sql_rows))
+    for a, b in zip(spark_rows, sql_rows):
+        assert a == b, (a, b)

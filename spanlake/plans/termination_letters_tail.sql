@@ -1,0 +1,8 @@
+-- Applied to the union of the three populations (a relation named rows): drop members still
+-- covered (eligible M or D span, any group, ending after term_ts), then those never eligible.
+SELECT r.subscriber_id, r.member_id, r.group_id, r.term_ts, r.source_id
+FROM rows r
+WHERE NOT EXISTS (SELECT 1 FROM coverage_spans c
+                  WHERE c.member_id = r.member_id AND upper(trim(c.eligible)) = 'Y'
+                    AND upper(trim(c.category)) IN ('M', 'D') AND c.term_ts > r.term_ts)
+  AND EXISTS (SELECT 1 FROM coverage_spans c WHERE c.member_id = r.member_id AND upper(trim(c.eligible)) = 'Y')

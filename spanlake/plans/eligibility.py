@@ -347,3 +347,7 @@ def termination_letters_sql() -> str:
     parts = [reference_sql(n) for n in ("subscriber_terminations", "spouse_terminations", "dependent_age_outs")]
     union = " UNION ALL ".join(f"SELECT * FROM ({p})" for p in parts)
     return f"WITH rows AS ({union})\n" + reference_sql("termination_letters_tail")
+
+
+def termination_letters_job(spark: SparkSession, folder: str) -> DataFrame:
+    return termination_letters(Membership.from_folder(spark, folder))

@@ -351,3 +351,32 @@ def termination_letters_sql() -> str:
 
 def termination_letters_job(spark: SparkSession, folder: str) -> DataFrame:
     return termination_letters(Membership.from_folder(spark, folder))
+
+
+def letter_rows(letters: DataFrame, rules: LetterRules, recorded_ts: str | None = None) -> DataFrame:
+    """Letter-history rows recording a run's letters."""
+    created = ts_lit(recorded_ts) if recorded_ts else F.timestamp_add("DAY", F.lit(1), rules.run)
+    return letters.select(F.lit(rules.letter_id).alias("letter_id"), "member_id", F.trim("group_id").alias("group_id"),
+                          created.alias("created_ts"), F.col("term_ts").alias("key_ts"))
+
+
+def record_sent_letters(spark: SparkSession, m: Membership, history_root: str, rules: LetterRules = LetterRules(),
+                        recorded_ts: str | None = None) -> DataFrame:
+    """Compute the run's letters against the letter-history table at ``history_root`` and append
+    them in one all-or-nothing commit tagged by the run; returns the appended rows.
+
+    A rerun with the same parameters finds its tag committed and appends
+    nothing; a run stopped before the commit leaves the history unchanged.
+    """
+    from spanlake.sources.publish import PublishedTable
+    history = PublishedTable(spark, history_root)
+    tag = f"letters:{rules.letter_id}:{rules.run_ts}"
+    if tag in history.tags():
+        return spark.createDataFrame([], letter_rows(termination_letters(m, rules), rules, recorded_ts).schema)
+    current = Membership(m.employer_groups, m.group_attributes, m.members, m.coverage_spans,
+                         m.enrollment_events, history.read())
+    staged = PublishedTable(spark, f"{history_root}/_staged/{abs(hash(tag))}")
+    staged.replace(letter_rows(termination_letters(current, rules), rules, recorded_ts))
+    rows = staged.read()
+    history.append(rows, tag=tag)
+    return rows

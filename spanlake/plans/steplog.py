@@ -155,3 +155,10 @@ def round_to_second_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_label_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_label_rows(read_table(spark, folder, "step_log"))
+
+
+def run_runtimes(log: DataFrame) -> DataFrame:
+    """Runtimes of every row within its run (no time window), as the streaming job maintains them."""
+    timed = with_next_time(log.select("id", "run_id", "job", "log_ts"), "log_ts", "id", ["run_id"])
+    return (timed.select("id", "run_id", "job", "log_ts", runtime_micros("log_ts").alias("runtime_us"))
+            .withColumn("runtime_text", clock_text("runtime_us")))

@@ -48,34 +48,3 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
 
-
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (as ``--py-files`` would).
-
-    Needed only by jobs that run Python code in tasks (the stateful streams);
-    the archive is written once per application below the checkpoint folder.
-    """
-    import os
-    import zipfile
-
-    app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
-        return
-    try:
-        import spanlake
-        pkg = os.path.dirname(os.path.abspath(spanlake.__file__))
-        folder = scratch_path(spark, "pyfiles").replace("file:", "")
-        os.makedirs(folder, exist_ok=True)
-        archive = os.path.join(folder, "spanlake.zip")
-        with zipfile.ZipFile(archive, "w") as zf:
-            for base, _, names in os.walk(pkg):
-                for name in names:
-                    if name.endswith((".py", ".sql")):
-                        full = os.path.join(base, name)
-                        zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
-        spark.sparkContext.addPyFile(archive)
-    finally:
-        _SHIPPED.add(app)

@@ -1,9 +1,11 @@
 """Structured Streaming versions of the log, coverage and lint jobs.
 
-Each stream appends versioned result rows to a Parquet sink (exactly once,
-through the sink's log and the query checkpoint); ``latest_versions`` reads
-the sink back as one row per key, the newest version winning.  Late rows
-therefore only add a newer version of the rows they change.
+Stateful streams emit, per micro-batch, the updated rows of the keys the
+batch touched; ``versioned_sink`` writes each batch to its own folder named
+by the batch id (a replayed batch overwrites its own folder, so output is
+exactly once), and ``latest_versions`` reads the sink back as one row per
+key, the newest batch winning.  Late rows therefore only add a newer
+version of the rows they change.
 """
 
 from __future__ import annotations
@@ -24,10 +26,16 @@ def latest_versions(spark: SparkSession, sink: str, keys: Sequence[str], version
     return latest_per_key(rows, keys, [version], payload).select(*keys, *payload)
 
 
+def versioned_sink(updates: DataFrame, sink: str):
+    """A stream writer appending each micro-batch's updated rows under ``sink/version=<batch id>``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{sink}/version={batch_id}")
+
+    return updates.writeStream.outputMode("update").foreachBatch(write)
+
+
 def run_available(query_builder, checkpoint: str) -> None:
     """Process everything available now (in source order) and stop."""
-    from spanlake.session import ship_package
-    ship_package(SparkSession.getActiveSession())
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:

@@ -1,61 +1,34 @@
 """Each member's newest medical span, and whether it changed, as spans stream in.
 
-State per member holds the member's medical spans.  When a batch brings
-spans of a member, the newest span (creation, term date, row id) and its
-previous span (the newest other span ended by its start) are recomputed, and
-one versioned row is emitted.
+A streaming aggregation keeps each member's distinct medical spans in the
+state store (a repeated delivery of a span adds nothing).  For every member
+a micro-batch touches, the newest span (creation, term date, row id) and its
+previous span (the newest other span ended by its start) are computed from
+that set with array functions, all on the JVM side.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from spanlake.functions.codes import code
-from spanlake.functions.timefns import epoch_micros
-
-COLUMNS = ["row_id", "eff_us", "term_us", "created_us", "product_id", "eligible"]
-STATE_SCHEMA = ("row_id array<long>, eff_us array<long>, term_us array<long>, created_us array<long>, "
-                "product_id array<string>, eligible array<string>, version long")
-OUTPUT_SCHEMA = "member_id long, row_id long, product_id string, eligible string, changed boolean, version long"
-
-
-def _state(value) -> str:
-    return None if value is None or (isinstance(value, float) and pd.isna(value)) else value
-
-
-def _update(key, batches, state):
-    (member_id,) = key
-    if state.exists:
-        *cols, version = state.get
-        known = pd.DataFrame({c: list(v) for c, v in zip(COLUMNS, cols)})
-    else:
-        known, version = pd.DataFrame({c: [] for c in COLUMNS}), 0
-    spans = pd.concat([known] + [b[COLUMNS] for b in batches], ignore_index=True).drop_duplicates("row_id")
-    spans = spans.astype({"row_id": "int64", "eff_us": "int64", "term_us": "int64", "created_us": "int64"})
-    version += 1
-    state.update(tuple([spans[c].tolist() for c in COLUMNS] + [version]))
-    order = ["created_us", "term_us", "row_id"]
-    cur = spans.sort_values(order).iloc[-1]
-    prior = spans[(spans["term_us"] <= cur["eff_us"]) & (spans["row_id"] != cur["row_id"])]
-    cur_state = None if _state(cur["product_id"]) is None or _state(cur["eligible"]) is None else \
-        cur["product_id"] + cur["eligible"]
-    if prior.empty:
-        changed = True
-    else:
-        p = prior.sort_values(order).iloc[-1]
-        p_state = "" if _state(p["product_id"]) is None or _state(p["eligible"]) is None else p["product_id"] + p["eligible"]
-        changed = None if cur_state is None else cur_state != p_state
-    yield pd.DataFrame({"member_id": [member_id], "row_id": [int(cur["row_id"])],
-                        "product_id": [_state(cur["product_id"])], "eligible": [_state(cur["eligible"])],
-                        "changed": pd.array([changed], dtype="boolean"), "version": [version]})
+
+
+def _state(span: Column) -> Column:
+    return F.concat(span["product_id"], span["eligible"])
 
 
 def coverage_change_updates(span_stream: DataFrame) -> DataFrame:
+    """Updated (member, newest span, changed) rows for the members of each micro-batch."""
     med = span_stream.filter(code("category") == "M").select(
-        "member_id", "row_id", epoch_micros("eff_ts").alias("eff_us"), epoch_micros("term_ts").alias("term_us"),
-        epoch_micros("created_ts").alias("created_us"), "product_id", "eligible")
-    return med.groupBy("member_id").applyInPandasWithState(_update, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-                                                           GroupStateTimeout.NoTimeout)
+        "member_id", F.struct("created_ts", "term_ts", "row_id", "eff_ts", "product_id", "eligible").alias("s"))
+    spans = med.groupBy("member_id").agg(F.collect_set("s").alias("spans"))
+    cur = F.array_max("spans")
+    prior = F.filter("spans", lambda p: (p["term_ts"] <= cur["eff_ts"]) & (p["row_id"] != cur["row_id"]))
+    prev = F.array_max(prior)
+    changed = (F.when(F.size(prior) == 0, F.lit(True))
+               .when(_state(cur).isNull(), F.lit(None).cast("boolean"))
+               .otherwise(_state(cur) != F.coalesce(_state(prev), F.lit(""))))
+    return spans.select("member_id", cur["row_id"].alias("row_id"), cur["product_id"].alias("product_id"),
+                        cur["eligible"].alias("eligible"), changed.alias("changed"))

@@ -1,50 +1,32 @@
 """Per-run step runtimes maintained while the step log streams in.
 
-State per run holds the run's rows (id, time, job); every batch that touches
-a run re-sorts that run's rows by (log_ts, id) and emits all of them with a
-new version.  Repeated ids are dropped on arrival, so replays and re-sent
-rows never duplicate.  A run's rows are bounded by its steps.
+A streaming aggregation keeps each run's distinct (time, id, job) entries in
+the state store, so re-sent rows add nothing.  For every run a micro-batch
+touches, the entries are sorted by (log_ts, id) and the gaps are computed
+with array functions: the gap to the next entry, and on the last entry the
+span since the first.  A run's entries are bounded by its steps.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from spanlake.functions.timefns import clock_text, epoch_micros, from_epoch_micros
 
-STATE_SCHEMA = "ids array<long>, times array<long>, jobs array<string>, version long"
-OUTPUT_SCHEMA = "run_id long, id long, job string, log_us long, runtime_us long, version long"
-
-
-def _update(key, batches, state):
-    (run_id,) = key
-    if state.exists:
-        ids, times, jobs, version = state.get
-        known = pd.DataFrame({"id": list(ids), "log_us": list(times), "job": list(jobs)})
-    else:
-        known, version = pd.DataFrame({"id": [], "log_us": [], "job": []}), 0
-    fresh = pd.concat([known] + [b[["id", "log_us", "job"]] for b in batches], ignore_index=True)
-    rows = fresh.drop_duplicates("id").astype({"id": "int64", "log_us": "int64"}).sort_values(["log_us", "id"])
-    version += 1
-    state.update((rows["id"].tolist(), rows["log_us"].tolist(), rows["job"].tolist(), version))
-    t = rows["log_us"].to_numpy()
-    gaps = np.empty_like(t)
-    if len(t):
-        gaps[:-1] = t[1:] - t[:-1]
-        gaps[-1] = t[-1] - t[0]
-    yield pd.DataFrame({"run_id": run_id, "id": rows["id"].to_numpy(), "job": rows["job"].to_numpy(),
-                        "log_us": t, "runtime_us": gaps, "version": version})
-
 
 def step_runtime_updates(log_stream: DataFrame) -> DataFrame:
-    """Versioned runtime rows of every run touched by each micro-batch."""
-    rows = log_stream.select("run_id", "id", "job", epoch_micros("log_ts").alias("log_us"))
-    return rows.groupBy("run_id").applyInPandasWithState(_update, OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-                                                         GroupStateTimeout.NoTimeout)
+    """Runtime rows of every run touched by each micro-batch."""
+    rows = log_stream.select("run_id", F.struct(epoch_micros("log_ts").alias("log_us"), "id", "job").alias("e"))
+    runs = rows.groupBy("run_id").agg(F.array_sort(F.collect_set("e")).alias("entries"))
+    n = F.size("entries")
+    first = F.col("entries")[0]["log_us"]
+    gaps = F.transform("entries", lambda e, i: F.when(
+        i < n - 1, F.element_at("entries", i + 2)["log_us"] - e["log_us"]).otherwise(e["log_us"] - first))
+    timed = runs.select("run_id", F.arrays_zip(F.col("entries").alias("e"), gaps.alias("gap")).alias("z"))
+    return timed.select("run_id", F.explode("z").alias("z")).select(
+        "run_id", F.col("z.e.id").alias("id"), F.col("z.e.job").alias("job"), F.col("z.e.log_us").alias("log_us"),
+        F.col("z.gap").alias("runtime_us"))
 
 
 def resolve(latest: DataFrame) -> DataFrame:

@@ -29,18 +29,29 @@ def decode_by_bom(content: str) -> Column:
 
 
 def read_source_tree(spark: SparkSession, root: str, patterns: Sequence[str] = ("*.sql", "*.sqlproj")) -> DataFrame:
-    """(path relative to ``root``, decoded content) for every file matching ``patterns``."""
+    """(path relative to ``root``, decoded content) for every file matching ``patterns``.
+
+    The folders holding matching files (hidden ones included) are handed to
+    one ``binaryFile`` scan as explicit roots; empty files, which a scan
+    skips, are added from the listing as empty texts.
+    """
     fs = HadoopFS(spark, root)
     base = fs.qualified(root).rstrip("/") + "/"
+    wanted = [p.lower() for p in patterns]
     listed = [(p, n) for p, n in fs.list_files(root)
-              if any(fnmatch(p.rsplit("/", 1)[-1].lower(), pat.lower()) for pat in patterns)]
-    full = [p for p, n in listed if n > 0]
+              if any(fnmatch(p.rsplit("/", 1)[-1].lower(), pat) for pat in wanted)]
+    folders = sorted({p.rsplit("/", 1)[0] for p, n in listed if n > 0})
     empty = [p for p, n in listed if n == 0]
     rel = F.expr(f"substr(path, {len(base) + 1})")
+    name = F.lower(F.regexp_extract("path", r"([^/]*)$", 1))
+    matches = None
+    for pat in wanted:
+        test = name.like(pat.replace("%", r"\%").replace("_", r"\_").replace("*", "%").replace("?", "_"))
+        matches = test if matches is None else matches | test
     parts = []
-    if full:
-        raw = spark.read.format("binaryFile").load(full)
-        parts.append(raw.select(rel.alias("path"), decode_by_bom("content").alias("content")))
+    if folders:
+        raw = spark.read.format("binaryFile").load(folders)
+        parts.append(raw.filter(matches).select(rel.alias("path"), decode_by_bom("content").alias("content")))
     if empty:
         parts.append(spark.createDataFrame([(p[len(base):], "") for p in empty], "path string, content string"))
     if not parts:

@@ -37,24 +37,45 @@ def continuous_enrollment(spans: DataFrame, gap_days: int = 1) -> DataFrame:
             .drop("_period"))
 
 
+def _month_index(d) -> "F.Column":
+    return F.year(d) * 12 + F.month(d) - 1
+
+
 def member_months(spans: DataFrame, first_month: str = "2015-01-01", last_month: str = "2025-12-01") -> DataFrame:
     """Distinct members with eligible medical coverage on the first day of each month, per group.
 
-    Each span expands to the month starts it holds (clipped to the reporting
-    range); distinct (group, month, member) triples are counted, so a group's
-    month count is a two-step aggregate that never gathers one group in a task.
+    Each span becomes the range of month starts it holds (clipped to the
+    reporting range); a member's overlapping ranges within a group are merged,
+    so a member counts once per month.  Every merged range adds +1 at its
+    first month and -1 after its last; per group these changes are summed and
+    accumulated over at most one row per month, so no span is expanded into
+    its months and the large group is reduced by partial aggregation first.
     """
     s = spans.filter((code("category") == "M") & (code("eligible") == "Y")).select(
         "group_key", "member_id", "eff_ts", "term_ts")
-    lo, hi = F.to_date(F.lit(first_month)), F.to_date(F.lit(last_month))
+    lo, hi = _month_index(F.to_date(F.lit(first_month))), _month_index(F.to_date(F.lit(last_month)))
     eff_month = F.trunc(F.to_date("eff_ts"), "MM")
-    first = F.when(eff_month.cast("timestamp_ntz") >= F.col("eff_ts"), eff_month).otherwise(F.add_months(eff_month, 1))
-    last = F.trunc(F.to_date("term_ts"), "MM")
-    first, last = F.greatest(first, lo), F.least(last, hi)
-    months = s.select("group_key", "member_id", first.alias("_f"), last.alias("_l")).filter(F.col("_f") <= F.col("_l"))
-    exploded = months.select("group_key", "member_id",
-                             F.explode(F.sequence("_f", "_l", F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    return (exploded.distinct().groupBy("group_key", "month").agg(F.count("*").alias("members")))
+    first = _month_index(eff_month) + F.when(eff_month.cast("timestamp_ntz") >= F.col("eff_ts"), 0).otherwise(1)
+    last = _month_index(F.to_date("term_ts"))
+    ranges = (s.select("group_key", "member_id", F.greatest(first, lo).alias("_f"), F.least(last, hi).alias("_l"))
+              .filter(F.col("_f") <= F.col("_l")))
+    order = Window.partitionBy("group_key", "member_id").orderBy("_f", "_l")
+    reach = F.max("_l").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(reach.isNull() | (F.col("_f") > reach + 1), 1).otherwise(0)
+    islands = (ranges.withColumn("_new", starts)
+               .withColumn("_island", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+               .groupBy("group_key", "member_id", "_island").agg(F.min("_f").alias("_f"), F.max("_l").alias("_l")))
+    changes = (islands.select("group_key", F.explode(F.array(
+        F.struct(F.col("_f").alias("m"), F.lit(1).alias("d")),
+        F.struct((F.col("_l") + 1).alias("m"), F.lit(-1).alias("d")))).alias("c"))
+        .groupBy("group_key", F.col("c.m").alias("m")).agg(F.sum("c.d").alias("d")))
+    by_month = Window.partitionBy("group_key").orderBy("m")
+    levels = (changes.withColumn("members", F.sum("d").over(by_month.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("_until", F.lead("m").over(by_month) - 1))
+    held = levels.filter((F.col("members") > 0) & F.col("_until").isNotNull())
+    months = held.select("group_key", "members", F.explode(F.sequence("m", "_until")).alias("m"))
+    return months.select("group_key", F.make_date((F.col("m") / 12).cast("int"), (F.col("m") % 12 + 1).cast("int"),
+                                                  F.lit(1)).alias("month"), F.col("members").cast("long").alias("members"))
 
 
 def eligibility_snapshot(spans: DataFrame, as_of: str = "2024-06-15 00:00:00") -> DataFrame:

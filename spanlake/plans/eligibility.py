@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from spanlake.functions.codes import as_int, code, never, ts_lit
 from spanlake.functions.timefns import age_month_bounds
 from spanlake.operators.asof import asof_best
-from spanlake.operators.keyed import dense_rank_by_day, first_per_key, latest_per_key
+from spanlake.operators.keyed import dense_rank_by_day, latest_per_key
 from spanlake.sources.tables import Tables
 
 OUTPUT = ["subscriber_id", "member_id", "group_id", "term_ts", "source_id"]
@@ -182,14 +182,14 @@ def subscriber_terminations(m: Membership, rules: LetterRules = LetterRules()) -
     prev = (ranked.filter(F.col("day_rank") == 2).groupBy("subscriber_id", "group_key")
             .agg(F.min("eff_ts").alias("prev_eff")))
 
-    sel = first_per_key(ev.filter(F.col("etype") == "SL"), ["subscriber_id"], ["entered_ts", "row_id"],
-                        ["group_key", "cat", "eff_ts"])
-    sel = sel.select("subscriber_id", F.col("group_key").alias("sl_group"), F.col("cat").alias("sl_cat"),
-                     F.col("eff_ts").alias("sl_eff"))
-    rein = latest_per_key(ev.filter(F.col("etype") == "RI"), ["subscriber_id"], ["entered_ts", "row_id"],
-                          ["group_key", "cat", "eff_ts"])
-    rein = rein.select("subscriber_id", F.col("group_key").alias("ri_group"), F.col("cat").alias("ri_cat"),
-                       F.col("eff_ts").alias("ri_eff"))
+    # First selection and latest reinstatement per subscriber in one partial aggregate.
+    pick = F.struct("entered_ts", "row_id", "group_key", "cat", "eff_ts")
+    picks = (ev.filter(F.col("etype").isin("SL", "RI")).groupBy("subscriber_id")
+             .agg(F.min(F.when(F.col("etype") == "SL", pick)).alias("sl"),
+                  F.max(F.when(F.col("etype") == "RI", pick)).alias("ri")))
+    sel_rein = picks.select("subscriber_id", F.col("sl.group_key").alias("sl_group"), F.col("sl.cat").alias("sl_cat"),
+                            F.col("sl.eff_ts").alias("sl_eff"), F.col("ri.group_key").alias("ri_group"),
+                            F.col("ri.cat").alias("ri_cat"), F.col("ri.eff_ts").alias("ri_eff"))
 
     cand = subs.join(cur, ["subscriber_id", "group_key"])
     cand = with_orcn_at(cand, m.group_attributes, "cur_eff")
@@ -197,7 +197,7 @@ def subscriber_terminations(m: Membership, rules: LetterRules = LetterRules()) -
     cand = cand.filter((F.col("cur_entered") > F.col("last_created")) & (F.col("cur_entered") >= ts_lit(rules.go_live)))
     cand = cand.join(span_flags(m.coverage_spans, rules, nonzero=True), ["member_id", "group_key"])
     cand = (cand.join(prev, ["subscriber_id", "group_key"], "left")
-            .join(sel, "subscriber_id", "left").join(rein, "subscriber_id", "left"))
+            .join(sel_rein, "subscriber_id", "left"))
     sl_eff = F.when((F.col("sl_group") == F.col("group_key")) & (F.col("sl_cat") == F.col("cat")), F.col("sl_eff"))
     ri_eff = F.when((F.col("ri_group") == F.col("group_key")) & (F.col("ri_cat") == F.col("cat")), F.col("ri_eff"))
     n_branch = (F.col("any_n") & (F.col("cur_eff") > sl_eff) &

@@ -290,21 +290,48 @@ def file_exists(objects: DataFrame, files: DataFrame) -> DataFrame:
             .agg(yn(F.max(F.coalesce("_hit", F.lit(False)))).alias("exists")))
 
 
-def mentioned_in(objects: DataFrame, files: DataFrame) -> DataFrame:
-    """Whether a constraint or trigger is named in some table file of its schema folder, under any root."""
+# Identifier characters (of lower-cased text): a name made only of these lies inside one
+# identifier token of a text.  Names with other characters are searched directly.
+IDENTIFIER = r"[a-z0-9_@#$]+"
+# Length of the suffix keys that index a folder's tokens for name search.
+GRAM = 6
+
+
+def mentioned_in(objects: DataFrame, files: DataFrame, gram: int = GRAM) -> DataFrame:
+    """Whether a constraint or trigger is named (as a substring, ignoring case) in the masked text
+    of some table file of its schema folder, under any root.
+
+    Exact substring search without testing every name against every file:
+    an identifier-only name occurs in a text exactly when it is a prefix of a
+    suffix of one of the text's identifier tokens.  Each folder's distinct
+    tokens emit their suffixes keyed by the first ``gram`` characters, names
+    join on the same key, and ``startswith`` confirms the candidates.  Names
+    shorter than ``gram`` or holding other characters are checked directly
+    against their folder's files.
+    """
     o = _objects_with_roots(objects).filter(is_text_search_type("type_desc"))
     o = o.withColumn("_scope", F.lower(F.concat_ws("/", "root", "schema_name", F.lit("Tables"))))
+    key = ["database_name", "schema_name", "object_name", "type"]
+    names = o.select(*key, "_scope", F.lower("object_name").alias("_name")).distinct()
     segs = F.split("path", "/")
     scoped = (masked(files).filter(F.lower("path").endswith(".sql") & (F.size(segs) >= 5))
-              .select(F.lower(F.concat_ws("/", F.get(segs, 0), F.get(segs, 1), F.get(segs, 2), F.get(segs, 3))).alias("_scope"),
+              .select(F.lower(F.concat_ws("/", F.get(segs, 0), F.get(segs, 1), F.get(segs, 2),
+                                         F.get(segs, 3))).alias("_scope"),
                       F.lower("masked").alias("_text")))
-    hits = (o.select("database_name", "schema_name", "object_name", "type", "_scope").distinct()
-            .join(scoped, "_scope")
-            .filter(F.col("_text").contains(F.lower("object_name")))
-            .select("database_name", "schema_name", "object_name", "type").distinct().withColumn("_hit", F.lit(True)))
-    base = o.select("database_name", "schema_name", "object_name", "type").distinct()
-    return (base.join(hits, ["database_name", "schema_name", "object_name", "type"], "left")
-            .select("database_name", "schema_name", "object_name", "type", yn(F.col("_hit")).alias("mentioned")))
+    tokens = scoped.select("_scope", F.explode(F.regexp_extract_all("_text", F.lit(IDENTIFIER), 0)).alias("_tok"))
+    tokens = tokens.filter(F.length("_tok") >= gram).distinct()
+    suffixes = tokens.select("_scope", F.explode(F.expr(
+        f"transform(sequence(1, length(_tok) - {gram} + 1), i -> substr(_tok, i))")).alias("_suf"))
+    suffixes = suffixes.withColumn("_key", F.substring("_suf", 1, gram))
+    indexed = (F.length("_name") >= gram) & F.col("_name").rlike(f"^{IDENTIFIER}$")
+    long_hits = (names.filter(indexed).withColumn("_key", F.substring("_name", 1, gram))
+                 .join(suffixes, ["_scope", "_key"])
+                 .filter(F.col("_suf").startswith(F.col("_name"))).select(*key))
+    direct_hits = (names.filter(~indexed).join(scoped, "_scope")
+                   .filter(F.col("_text").contains(F.col("_name"))).select(*key))
+    hits = long_hits.unionByName(direct_hits).distinct().withColumn("_hit", F.lit(True))
+    base = o.select(*key).distinct()
+    return base.join(hits, key, "left").select(*key, yn(F.col("_hit")).alias("mentioned"))
 
 
 def source_control_drift(objects: DataFrame, files: DataFrame, run: RunInfo = RunInfo()) -> DataFrame:

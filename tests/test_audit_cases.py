@@ -155,3 +155,20 @@ def test_audit_append_then_truncate(spark, scratch):
     assert sorted(r.a for r in PublishedTable(spark, target).read().collect()) == [1, 1, 2, 2]
     write_audit(spark, rows, target, truncate=True)
     assert sorted(r.a for r in PublishedTable(spark, target).read().collect()) == [1, 2]
+
+
+def test_mentioned_in_substrings(spark):
+    objs = objects(spark, [obj("Sales", "dbo", "PK_Orders", "PK", "PRIMARY_KEY_CONSTRAINT"),
+                           obj("Sales", "dbo", "DF_Ship", "D", "DEFAULT_CONSTRAINT"),
+                           obj("Sales", "dbo", "UQ", "UQ", "UNIQUE_CONSTRAINT"),
+                           obj("Sales", "dbo", "TR Odd Name", "TR", "SQL_TRIGGER"),
+                           obj("Sales", "dbo", "FK_Missing", "F", "FOREIGN_KEY_CONSTRAINT"),
+                           obj("Sales", "stage", "PK_Orders", "PK", "PRIMARY_KEY_CONSTRAINT")])
+    f = files(spark, [
+        (f"{ROOT}/dbo/Tables/Orders.sql", "CREATE TABLE dbo.Orders (a int CONSTRAINT pk_orders_2 PRIMARY KEY) -- DF_Ship"),
+        (f"{ROOT}/dbo/Tables/Ship.sql", "CREATE TABLE dbo.Ship (b int CONSTRAINT [UQ] UNIQUE); CREATE TRIGGER [tr odd name]"),
+        (f"{ROOT}/dbo/Views/FK_Missing.sql", "FK_Missing"),
+    ])
+    got = {(r.schema_name, r.object_name): r.mentioned for r in corpus.mentioned_in(objs, f).collect()}
+    assert got == {("dbo", "PK_Orders"): "Y", ("dbo", "DF_Ship"): "N", ("dbo", "UQ"): "Y",
+                   ("dbo", "TR Odd Name"): "Y", ("dbo", "FK_Missing"): "N", ("stage", "PK_Orders"): "N"}

@@ -61,3 +61,23 @@ def dense_rank_by_day(df: DataFrame, key: str, ts: str, rank_col: str = "day_ran
 def code_eq(c: Column, *values: str) -> Column:
     """Normalised code equals one of ``values``."""
     return code(c).isin(list(values))
+
+
+def number_within(df: DataFrame, key: str, order: str, out: str = "ordinal", partitions: int | None = None) -> DataFrame:
+    """``row_number()`` within ``key`` by ``order`` (unique within a key), without a window per key.
+
+    Rows are range-partitioned on (key, order), so a key holding a large share
+    of the rows is spread over several balanced partitions.  Each partition
+    numbers its own rows of a key; a small table of row counts per
+    (partition, key) gives every partition the offset of the rows of the same
+    key in earlier partitions.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ranged = df.repartitionByRange(n, key, order).withColumn("_part", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part", key).orderBy(order)))
+    counts = ranged.groupBy("_part", key).agg(F.count("*").alias("_n"))
+    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", key, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    return (local.join(offsets, ["_part", key])
+            .withColumn(out, (F.col("_offset") + F.col("_local")).cast("int"))
+            .drop("_part", "_local", "_offset"))

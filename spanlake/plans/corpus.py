@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanlake.functions.codes import code, never, ts_lit
 from spanlake.functions.text import base_name, mask_comments, path_segment, regex_literal
+from spanlake.operators.keyed import number_within
 from spanlake.plans.catalog import catalog_user_objects, last_table_usage, project_roots
 from spanlake.session import scratch_path
 from spanlake.sources.publish import PublishedTable, write_audit
@@ -392,8 +393,7 @@ def retirement_manifest(ids: DataFrame, files: DataFrame) -> DataFrame:
         F.regexp_replace("file_name", r"\.[^.]*$", "").alias("object_name"))
     ok = F.col("kind").isin(RETIRED_KINDS)
     m = m.withColumn("status", F.when(ok, F.lit("ok")).otherwise(F.lit("unhandled")))
-    numbered = (m.filter(ok).withColumn(
-        "ordinal", F.row_number().over(Window.partitionBy("report_id").orderBy("path")).cast("int")))
+    numbered = number_within(m.filter(ok), "report_id", "path")
     unhandled = m.filter(~ok).withColumn("ordinal", F.lit(None).cast("int"))
     cols = ["report_id", "ordinal", "kind", "object_name", "path", "status"]
     return numbered.select(*cols).unionByName(unhandled.select(*cols))

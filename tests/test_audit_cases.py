@@ -172,3 +172,15 @@ def test_mentioned_in_substrings(spark):
     got = {(r.schema_name, r.object_name): r.mentioned for r in corpus.mentioned_in(objs, f).collect()}
     assert got == {("dbo", "PK_Orders"): "Y", ("dbo", "DF_Ship"): "N", ("dbo", "UQ"): "Y",
                    ("dbo", "TR Odd Name"): "Y", ("dbo", "FK_Missing"): "N", ("stage", "PK_Orders"): "N"}
+
+
+def test_number_within_matches_row_number(spark):
+    from pyspark.sql import Window
+    from spanlake.operators.keyed import number_within
+    # One hot key holding most rows, spread over several range partitions.
+    rows = [("hot", f"p{i:05d}") for i in range(3000)] + [(f"k{i % 7}", f"q{i:04d}") for i in range(200)]
+    df = spark.createDataFrame(rows, "report_id string, path string")
+    got = number_within(df, "report_id", "path", partitions=8)
+    want = df.withColumn("ordinal", F.row_number().over(Window.partitionBy("report_id").orderBy("path")))
+    assert sorted(tuple(r) for r in got.select("report_id", "path", "ordinal").collect()) == \
+        sorted(tuple(r) for r in want.collect())

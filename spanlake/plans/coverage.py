@@ -120,3 +120,22 @@ def eligibility_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
 def validate_coverage_spans_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return validate_coverage_spans(t.coverage_spans, t.members)
+
+
+def coverage_gaps(spans: DataFrame, gap_days: int = 1) -> DataFrame:
+    """Lapses between a member's consecutive continuous enrollment periods of a category.
+
+    One row per lapse: the day after the earlier period ends (``gap_start``),
+    the day before the next begins (``gap_end``) and its length in days.
+    """
+    periods = continuous_enrollment(spans, gap_days)
+    w = Window.partitionBy("member_id", "category").orderBy("start_ts")
+    nxt = periods.withColumn("_next", F.lead("start_ts").over(w)).filter(F.col("_next").isNotNull())
+    start, end = F.date_add(F.to_date("end_ts"), 1), F.date_sub(F.to_date("_next"), 1)
+    return nxt.select("member_id", "category", start.cast("timestamp_ntz").alias("gap_start"),
+                      end.cast("timestamp_ntz").alias("gap_end"),
+                      (F.datediff(F.to_date("_next"), F.to_date("end_ts")) - 1).alias("gap_days"))
+
+
+def coverage_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
+    return coverage_gaps(Tables(spark, folder).coverage_spans)

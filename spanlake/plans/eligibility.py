@@ -380,3 +380,26 @@ def record_sent_letters(spark: SparkSession, m: Membership, history_root: str, r
     rows = staged.read()
     history.append(rows, tag=tag)
     return rows
+
+
+def letter_run_summary(m: Membership, rules: LetterRules = LetterRules()) -> DataFrame:
+    """Per population of a run: rows found, rows dropped as still covered, rows dropped as never
+    eligible, and rows kept; the kept rows add up to ``termination_letters``."""
+    pops = [("subscriber", subscriber_terminations(m, rules)), ("spouse", spouse_terminations(m, rules)),
+            ("dependant", dependent_age_outs(m, rules))]
+    rows = None
+    for name, df in pops:
+        tagged = df.withColumn("population", F.lit(name))
+        rows = tagged if rows is None else rows.unionByName(tagged)
+    cov = coverage_exclusions(m.coverage_spans)
+    j = rows.join(cov, "member_id", "left")
+    covered = F.col("covered_to").isNotNull() & (F.col("covered_to") > F.col("term_ts"))
+    never_eligible = ~covered & ~F.coalesce(F.col("ever_eligible"), F.lit(False))
+    return j.groupBy("population").agg(
+        F.count("*").alias("found"), F.sum(covered.cast("long")).alias("still_covered"),
+        F.sum(never_eligible.cast("long")).alias("never_eligible"),
+        F.sum((~covered & ~never_eligible).cast("long")).alias("kept"))
+
+
+def letter_run_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    return letter_run_summary(Membership.from_folder(spark, folder))

@@ -30,3 +30,12 @@ def test_termination_letters_matches_sql(spark, data_root, folder_name):
     want = rows_of_sql(folder, E.termination_letters_sql())
     assert want
     assert_same_bag(got, want)
+
+
+def test_run_summary_adds_up(spark, sf001):
+    m = E.Membership.from_folder(spark, sf001)
+    summary = {r.population: r for r in E.letter_run_summary(m).collect()}
+    assert set(summary) <= {"subscriber", "spouse", "dependant"} and summary
+    assert all(r.found == r.still_covered + r.never_eligible + r.kept for r in summary.values())
+    assert sum(r.kept for r in summary.values()) == E.termination_letters(m).count()
+    assert summary["subscriber"].found == E.subscriber_terminations(m).count()

@@ -1,4 +1,4 @@
--- Every distinct (column, value, problem) of the drug file breaking the target contract, with its row count.
+-- Every distinct (column, value, problem) of the drug file breaking the target table rules, with its row count.
 WITH d AS (
     SELECT CASE WHEN year IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>') THEN NULL ELSE year END AS year,
            CASE WHEN quarter IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>') THEN NULL ELSE quarter END AS quarter,

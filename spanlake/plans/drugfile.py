@@ -104,7 +104,7 @@ def problems(df: DataFrame) -> Column:
 
 
 def conform_to_contract(raw: DataFrame) -> DataFrame:
-    """Every distinct (column, value, problem) breaking the target contract, with its row count."""
+    """Every distinct (column, value, problem) breaking the target table rules, with its row count."""
     df = without_missing(raw)
     return (df.select(F.explode(problems(df)).alias("p"))
             .groupBy("p.column_name", "p.value", "p.problem").agg(F.count("*").alias("rows")))

@@ -1,4 +1,4 @@
--- Typed, renamed rows of the latest drug-file period that meet the target contract, stamped 2024-10-01.
+-- Typed, renamed rows of the latest drug-file period that meet the target table rules, stamped 2024-10-01.
 WITH d AS (
     SELECT CASE WHEN year IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>') THEN NULL ELSE year END AS year,
            CASE WHEN quarter IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>') THEN NULL ELSE quarter END AS quarter,

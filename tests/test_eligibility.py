@@ -6,7 +6,7 @@ import pytest
 
 from spanlake.plans import eligibility as E
 from spanlake.plans import reference_sql
-from tests.oracle import assert_same_bag, rows_of_spark, rows_of_sql
+from tests.sqlcheck import assert_same_bag, rows_of_spark, rows_of_sql
 
 POPULATIONS = [("subscriber_terminations", E.subscriber_terminations),
                ("spouse_terminations", E.spouse_terminations),

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from spanlake.plans import reference_sql, steplog
-from tests.oracle import assert_same_bag, rows_of_spark, rows_of_sql
+from tests.sqlcheck import assert_same_bag, rows_of_spark, rows_of_sql
 
 SCHEMA = "id bigint, job string, run_id bigint, step string, status string, log_ts timestamp_ntz"
 

@@ -18,6 +18,18 @@ SESSION_DEFAULTS = {
 }
 
 
+# Settings for large clusters: input splits and shuffle partitions sized by bytes rather than a
+# fixed count, so partitions stay a few hundred megabytes as the data grows; adaptive execution
+# starts from many shuffle partitions and coalesces them, and splits skewed join partitions.
+CLUSTER_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "spanlake", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs rely on."""

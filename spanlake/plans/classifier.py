@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanlake.functions.text import mask_comments
+from spanlake.operators.keyed import number_within
 from spanlake.plans import corpus as C
 from spanlake.sources.tables import read_table
 
@@ -56,8 +57,7 @@ def predict(model: PipelineModel, files: DataFrame) -> DataFrame:
 
 def holdout_split(labelled: DataFrame, every: int = 5) -> tuple[DataFrame, DataFrame]:
     """Sorted by path, every ``every``-th file (positions every, 2*every, ...) is held out."""
-    numbered = (labelled.orderBy("path").rdd.zipWithIndex()
-                .map(lambda r: (*r[0], r[1] + 1)).toDF(labelled.columns + ["_pos"]))
+    numbered = number_within(labelled.withColumn("_all", F.lit(0)), "_all", "path", "_pos").drop("_all")
     held = numbered.filter(F.col("_pos") % every == 0).drop("_pos")
     rest = numbered.filter(F.col("_pos") % every != 0).drop("_pos")
     return rest, held

@@ -375,7 +375,8 @@ def record_sent_letters(spark: SparkSession, m: Membership, history_root: str, r
         return spark.createDataFrame([], letter_rows(termination_letters(m, rules), rules, recorded_ts).schema)
     current = Membership(m.employer_groups, m.group_attributes, m.members, m.coverage_spans,
                          m.enrollment_events, history.read())
-    staged = PublishedTable(spark, f"{history_root}/_staged/{abs(hash(tag))}")
+    import hashlib
+    staged = PublishedTable(spark, f"{history_root}/_staged/{hashlib.sha1(tag.encode()).hexdigest()}")
     staged.replace(letter_rows(termination_letters(current, rules), rules, recorded_ts))
     rows = staged.read()
     history.append(rows, tag=tag)

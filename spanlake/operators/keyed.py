@@ -15,7 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanlake.functions.codes import code
 
 
 def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str], newest: bool,
@@ -58,11 +57,6 @@ def dense_rank_by_day(df: DataFrame, key: str, ts: str, rank_col: str = "day_ran
     return dated.join(ranked, [key, "_day"]).drop("_day")
 
 
-def code_eq(c: Column, *values: str) -> Column:
-    """Normalised code equals one of ``values``."""
-    return code(c).isin(list(values))
-
-
 def number_within(df: DataFrame, key: str, order: str, out: str = "ordinal", partitions: int | None = None) -> DataFrame:
     """``row_number()`` within ``key`` by ``order`` (unique within a key), without a window per key.
 

@@ -162,3 +162,17 @@ def run_runtimes(log: DataFrame) -> DataFrame:
     timed = with_next_time(log.select("id", "run_id", "job", "log_ts"), "log_ts", "id", ["run_id"])
     return (timed.select("id", "run_id", "job", "log_ts", runtime_micros("log_ts").alias("runtime_us"))
             .withColumn("runtime_text", clock_text("runtime_us")))
+
+
+def runtime_trend(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per job, step and day: how many step gaps were logged, their approximate median and the
+    longest, to show steps slowing down over time.  Medians come from mergeable sketches, so a
+    busy job is summarised without gathering its gaps."""
+    gaps = run_gaps(log).withColumn("step_key", F.trim("step")).withColumn("day", F.to_date("log_ts"))
+    return gaps.groupBy("job", F.col("step_key").alias("step"), "day").agg(
+        F.count("*").alias("gaps"), F.percentile_approx("gap_s", 0.5, accuracy).alias("median_s"),
+        F.max("gap_s").alias("max_s"))
+
+
+def runtime_trend_job(spark: SparkSession, folder: str) -> DataFrame:
+    return runtime_trend(read_table(spark, folder, "step_log"))

@@ -77,3 +77,19 @@ def test_partitioned_gaps_sum_to_span(spark, sf001):
         F.timestamp_diff("MICROSECOND", F.min("log_ts"), F.max("log_ts")).alias("span"))
     bad = per_run.join(span, "run_id", "right").filter(F.coalesce("total", F.lit(0)) != F.col("span"))
     assert bad.count() == 0
+
+
+def test_runtime_trend_medians(spark, sf001):
+    import math
+    from collections import defaultdict
+    from spanlake.sources.tables import read_table
+    log = read_table(spark, sf001, "step_log")
+    values = defaultdict(list)
+    for r in steplog.run_gaps(log).collect():
+        values[(r.job, r.step.strip(), r.log_ts.date())].append(r.gap_s)
+    got = {(r.job, r.step, r.day): r for r in steplog.runtime_trend(log).collect()}
+    assert got.keys() == values.keys()
+    for k, v in values.items():
+        v.sort()
+        assert got[k].gaps == len(v) and got[k].max_s == v[-1]
+        assert got[k].median_s == v[math.ceil(0.5 * len(v)) - 1]

@@ -142,3 +142,24 @@ def network_label_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_members_per_network_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx_members_per_network(Tables(spark, folder).coverage_spans)
+
+
+def provider_on(assignments: DataFrame, ts: str) -> DataFrame:
+    """Each member's medical primary provider assignment holding ``ts`` (latest start, then row id)."""
+    at = ts_lit(ts)
+    mp = assignments.filter((code("pcp_type") == "MP") & (F.col("eff_ts") <= at) & (at <= F.col("term_ts")))
+    return latest_per_key(mp, ["member_id"], ["eff_ts", "row_id"], ["provider_id"])
+
+
+def provider_changes(assignments: DataFrame, before: str = "2016-12-31 00:00:00",
+                     after: str = "2017-01-10 00:00:00") -> DataFrame:
+    """Members whose medical primary provider (trimmed, upper-cased) on ``after`` differs from the
+    one on ``before``, including members gaining or losing one, for provider-roster mailings."""
+    b = provider_on(assignments, before).select("member_id", F.col("provider_id").alias("provider_before"))
+    a = provider_on(assignments, after).select("member_id", F.col("provider_id").alias("provider_after"))
+    j = b.join(a, "member_id", "full")
+    return j.filter(~code("provider_before").eqNullSafe(code("provider_after")))
+
+
+def provider_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    return provider_changes(Tables(spark, folder).provider_assignments)

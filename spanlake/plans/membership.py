@@ -303,3 +303,19 @@ def spouse_terminations_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def dependent_age_outs_job(spark: SparkSession, folder: str) -> DataFrame:
     return E.dependent_age_outs(E.Membership.from_folder(spark, folder))
+
+
+def age_out_forecast(members: DataFrame, as_of: str = "2024-06-15 00:00:00", months: int = 12,
+                     years: int = 26) -> DataFrame:
+    """Dependants whose age-limit month starts within the ``months`` months from ``as_of``'s month,
+    with that month's bounds, for advance notices."""
+    first = F.trunc(F.to_date(ts_lit(as_of)), "MM").cast("timestamp_ntz")
+    last = F.add_months(F.trunc(F.to_date(ts_lit(as_of)), "MM"), months - 1).cast("timestamp_ntz")
+    start, end = age_month_bounds("birth_ts", years)
+    deps = members.filter(code("relation").isin("D", "S") & F.col("birth_ts").isNotNull())
+    return (deps.select("member_id", "subscriber_id", "group_key", start.alias("month_start"), end.alias("month_end"))
+            .filter(F.col("month_start").between(first, last)))
+
+
+def age_out_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    return age_out_forecast(Tables(spark, folder).members)

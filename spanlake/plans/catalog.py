@@ -275,3 +275,21 @@ def approx_distinct_referrers_job(spark: SparkSession, folder: str) -> DataFrame
 
 def project_roots_job(spark: SparkSession, folder: str) -> DataFrame:
     return project_roots(_objects(spark, folder))
+
+
+def broken_references(objects: DataFrame) -> DataFrame:
+    """Dependency edges whose referenced object is absent from the catalog (names compared
+    case-insensitively; a null referenced schema matches any schema), for cleanup before drops."""
+    e = dependency_edges(objects)
+    known = objects.select(F.lower("database_name").alias("_db"), F.lower("schema_name").alias("_schema"),
+                           F.lower("object_name").alias("_obj")).distinct()
+    keyed = e.withColumn("_db", F.lower("referenced_database")).withColumn("_obj", F.lower("referenced_object"))
+    with_schema = keyed.filter(F.col("referenced_schema").isNotNull()).withColumn("_schema", F.lower("referenced_schema"))
+    missing_exact = with_schema.join(known, ["_db", "_schema", "_obj"], "left_anti")
+    missing_any = (keyed.filter(F.col("referenced_schema").isNull())
+                   .join(known.select("_db", "_obj").distinct(), ["_db", "_obj"], "left_anti"))
+    return missing_exact.select(*EDGE_COLUMNS).unionByName(missing_any.select(*EDGE_COLUMNS))
+
+
+def broken_references_job(spark: SparkSession, folder: str) -> DataFrame:
+    return broken_references(_objects(spark, folder))

@@ -97,7 +97,7 @@ def span_problems(spans: DataFrame, members: DataFrame) -> DataFrame:
               .when(cat.isNull() | ~cat.isin("M", "D", "V"), F.lit("category"))
               .when(F.col("term_ts") < F.col("eff_ts"), F.lit("reversed"))
               .when(F.col("_known").isNull(), F.lit("orphan")))
-    return j.withColumn("reason", reason).drop("_known")
+    return j.select(*spans.columns, reason.alias("reason"))
 
 
 def validate_coverage_spans(spans: DataFrame, members: DataFrame) -> DataFrame:
@@ -117,9 +117,26 @@ def eligibility_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
     return eligibility_snapshot(Tables(spark, folder).coverage_spans)
 
 
+def load_checked_spans(spark: SparkSession, spans: DataFrame, members: DataFrame, curated: str,
+                       quarantine: str) -> tuple[int, int]:
+    """Publish good spans to ``curated`` and bad spans with their reason to ``quarantine``;
+    returns (good rows, bad rows)."""
+    from spanlake.sources.publish import PublishedTable
+    checked = span_problems(spans, members)
+    bad = PublishedTable(spark, quarantine).replace(checked.filter(F.col("reason").isNotNull()))
+    good = PublishedTable(spark, curated).replace(checked.filter(F.col("reason").isNull()).drop("reason"))
+    return good, bad
+
+
 def validate_coverage_spans_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the spans into a curated table and a quarantine below the checkpoint folder and
+    return the quarantined (row_id, reason) rows."""
+    from spanlake.session import scratch_path
+    from spanlake.sources.publish import PublishedTable
     t = Tables(spark, folder)
-    return validate_coverage_spans(t.coverage_spans, t.members)
+    base = scratch_path(spark, "checked-spans")
+    load_checked_spans(spark, t.coverage_spans, t.members, f"{base}/curated", f"{base}/quarantine")
+    return PublishedTable(spark, f"{base}/quarantine").read().select("row_id", "reason")
 
 
 def coverage_gaps(spans: DataFrame, gap_days: int = 1) -> DataFrame:

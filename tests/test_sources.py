@@ -59,3 +59,12 @@ def test_runtimes_partitioned_by_run(spark):
                                 "id bigint, job string, run_id bigint, step string, status string, log_ts timestamp_ntz")
     got = {r.id: r.runtime_us for r in steplog.step_runtimes(log, partition_by=["run_id"]).collect()}
     assert got == {1: 10_000_000, 3: 10_000_000, 2: 45_000_000, 4: 45_000_000}
+
+
+def test_checked_spans_split_whole_table(spark, sf001, scratch):
+    from spanlake.plans import coverage
+    from spanlake.sources.tables import read_table
+    spans, members = read_table(spark, sf001, "coverage_spans"), read_table(spark, sf001, "members")
+    good, bad = coverage.load_checked_spans(spark, spans, members, f"{scratch}/curated", f"{scratch}/quarantine")
+    assert good + bad == spans.count() and bad > 0
+    assert PublishedTable(spark, f"{scratch}/curated").read().columns == spans.columns

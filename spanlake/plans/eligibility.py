@@ -350,7 +350,12 @@ def termination_letters_sql() -> str:
 
 
 def termination_letters_job(spark: SparkSession, folder: str) -> DataFrame:
-    return termination_letters(Membership.from_folder(spark, folder))
+    """Write the run's rows to a work table below the checkpoint folder and return them."""
+    from spanlake.session import scratch_path
+    from spanlake.sources.publish import PublishedTable
+    work = PublishedTable(spark, scratch_path(spark, "letter-work"))
+    work.replace(termination_letters(Membership.from_folder(spark, folder)))
+    return work.read()
 
 
 def letter_rows(letters: DataFrame, rules: LetterRules, recorded_ts: str | None = None) -> DataFrame:

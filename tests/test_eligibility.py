@@ -39,3 +39,9 @@ def test_run_summary_adds_up(spark, sf001):
     assert all(r.found == r.still_covered + r.never_eligible + r.kept for r in summary.values())
     assert sum(r.kept for r in summary.values()) == E.termination_letters(m).count()
     assert summary["subscriber"].found == E.subscriber_terminations(m).count()
+
+
+def test_termination_letters_job_uses_work_table(spark, sf001):
+    got = rows_of_spark(E.termination_letters_job(spark, sf001))
+    want = rows_of_sql(sf001, E.termination_letters_sql())
+    assert_same_bag(got, want)

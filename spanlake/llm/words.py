@@ -17,7 +17,8 @@ SPACE = b" \t\n\v\f\r"
 _base = np.random.Generator(np.random.PCG64(20240229))
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
-_BYTE = _base.integers(1, 1 << 63, 256, dtype=np.uint64)[_FOLD]
+_EXACT = _base.integers(1, 1 << 63, 256, dtype=np.uint64)
+_FOLDED = _EXACT[_FOLD]
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _IS_WORD = np.ones(256, dtype=bool)
@@ -60,8 +61,9 @@ def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[0::2], edges[1::2]
 
 
-def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, start, end) of every word of ``data``, in order."""
+def word_hashes(data: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, start, end) of every word of ``data``, in order; without ``fold``, capitals differ from small letters."""
+    values = _FOLDED if fold else _EXACT
     first, last = word_spans(data)
     out = np.empty(len(first), dtype=np.uint64)
     k = 0
@@ -70,7 +72,7 @@ def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         stop = max(k + 1, int(np.searchsorted(last, at + CHUNK, "right")))
         n = int(last[stop - 1] - at)
         sums = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum(_BYTE[data[at:at + n]] * _power("up", _STEP, n), out=sums[1:])
+        np.cumsum(values[data[at:at + n]] * _power("up", _STEP, n), out=sums[1:])
         a, b = first[k:stop] - at, last[k:stop] - at
         out[k:stop] = mix((sums[b] - sums[a]) * _power("down", _BACK, n)[a] + (b - a).astype(np.uint64))
         k = stop

@@ -161,6 +161,16 @@ def _shared(sizes: Mapping, capacity: Mapping[tuple, int]) -> dict:
     return out
 
 
+def mixed(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (one source each) that the mix takes, with ``repeats``, the number of times it takes each.
+
+    Rows with the same doc_id are taken as often as the first of them.  A column named repeats is replaced.
+    """
+    uses = (mix_sources(docs, F.array("source")).where("taken > 0").groupBy(F.col("doc_id").alias("_id"))
+            .agg(F.max((F.col("taken") / F.col("size")).cast("int")).alias("_repeats")))
+    return docs.join(uses, docs["doc_id"].eqNullSafe(uses["_id"])).withColumn("repeats", F.col("_repeats")).drop("_id", "_repeats")
+
+
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The word mix of the documents table, one source per document."""
     docs = read_table(spark, folder, "documents")

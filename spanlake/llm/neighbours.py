@@ -15,19 +15,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DoubleType, FloatType, LongType
+from pyspark.sql.types import BinaryType, DoubleType, LongType
 
 from spanlake.llm.stored import shuffle_partitions, stored
 from spanlake.sources.tables import read_table
 
-DEGREE = 16            # neighbours kept for each node
-TOGETHER = 24          # further nodes that a node brings together because they name it as neighbour
+OFFERS = 8             # nodes that one host offers to each node it brings together
+DEGREE = 20            # neighbours kept for each node
+TOGETHER = 20          # of the nodes that name a node as neighbour, as many count as its neighbours too
 NEARBY = 400           # nodes compared at once for the rough graph
 ORDERS = 3             # orders of the nodes that the rough graph comes from
-SETTLED = 0.01         # rounds end when fewer neighbours than this share are new
-BEAM = 32              # nodes that a search keeps
+SETTLED = 0.03         # rounds end when fewer neighbours than this share are new
+BEAM = 96              # nodes that a search keeps
 
 GRAPH = "node long, near array<long>, likeness array<float>"
 
@@ -48,11 +50,6 @@ def direction(vectors: pa.Array) -> pa.Array:
     return pa.array(out, pa.binary())
 
 
-@F.arrow_udf(FloatType())
-def likeness(a: pa.Array, b: pa.Array) -> pa.Array:
-    return pa.array(np.einsum("ij,ij->i", directions(a), directions(b)) if len(a) else [], pa.float32())
-
-
 @F.arrow_udf(DoubleType())
 def cosine(a: pa.Array, b: pa.Array) -> pa.Array:
     """Cosine of the original vectors in double precision."""
@@ -133,19 +130,24 @@ def merged(offers: DataFrame, buckets: int) -> DataFrame:
     return stored(offers.groupBy(bucket.alias("bucket")).applyInArrow(keep_best, GRAPH + ", new long"))
 
 
-def introduce(table: pa.Table) -> pa.Table:
-    """Compare the nodes that each host brings together; each is offered those likelier than its worst neighbour."""
-    table = table.sort_by("host")
-    host, ids, worst = table["host"].to_numpy(), table["node"].to_numpy(), table["worst"].to_numpy()
-    x = directions(table["direction"].combine_chunks())
+def introduce(met: pa.Table, guests: pa.Table) -> pa.Table:
+    """Compare the nodes that each host brings together; each is offered those likelier than its worst neighbour.
+
+    ``met`` has host and node, ``guests`` each node once, with its direction and ``worst``.
+    """
+    met, guests = met.sort_by("host"), guests.sort_by("node")
+    x, known, least = directions(guests["direction"].combine_chunks()), guests["node"].to_numpy(), guests["worst"].to_numpy()
+    host, ids = met["host"].to_numpy(), met["node"].to_numpy()
+    place = np.searchsorted(known, ids)
+    worst = least[place]
     ends = np.flatnonzero(np.append(host[1:] != host[:-1], True)) + 1
     nodes, near, like = [], [], []
     begin = 0
     for end in ends.tolist():
-        part = x[begin:end]
+        part = x[place[begin:end]]
         sims = part @ part.T
         np.fill_diagonal(sims, -2)
-        at = best(sims, DEGREE // 2)
+        at = best(sims, OFFERS)
         found = np.take_along_axis(sims, at, 1)
         row, column = np.nonzero(found > worst[begin:end, None])
         nodes.append(ids[begin + row])
@@ -164,8 +166,17 @@ def introduce(table: pa.Table) -> pa.Table:
                     names=["node", "near", "likeness"])
 
 
+def both_ways(graph: DataFrame) -> DataFrame:
+    """host and node for every neighbour, and for up to ``TOGETHER`` of those that name the host."""
+    named = graph.select(F.col("node").alias("host"), F.explode("near").alias("node"))
+    order = Window.partitionBy("host").orderBy(F.xxhash64("node", "host"))
+    naming = (named.select(F.col("node").alias("host"), F.col("host").alias("node")).withColumn("_n", F.row_number().over(order))
+              .where(F.col("_n") <= TOGETHER).drop("_n"))
+    return named.unionByName(naming).distinct()
+
+
 def neighbour_graph(nodes: DataFrame) -> DataFrame:
-    """node and its ``near`` nodes, likest first, for ``nodes`` (node, direction)."""
+    """Neighbours of ``nodes`` (node, direction), one row each: host and node."""
     spark = nodes.sparkSession
     buckets = shuffle_partitions(spark)
     rough = [(nodes.withColumn("code", order_code(seed)("direction")).repartitionByRange(buckets, "code", "node")
@@ -176,30 +187,55 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
     graph = merged(offers.withColumn("new", F.lit(1).cast("long")), buckets)
     count = graph.count()
     while True:
-        named = graph.select("node", F.explode("near").alias("other"))
-        order = Window.partitionBy("host").orderBy(F.xxhash64("node", "host"))
-        naming = (named.select(F.col("other").alias("host"), "node").withColumn("_n", F.row_number().over(order))
-                  .where(F.col("_n") <= TOGETHER).drop("_n"))
-        met = named.select(F.col("node").alias("host"), F.col("other").alias("node")).unionByName(naming)
-        met = met.unionByName(graph.select(F.col("node").alias("host"), "node")).distinct()
+        met = both_ways(graph).unionByName(graph.select(F.col("node").alias("host"), "node"))
+        met = stored(met.withColumn("bucket", F.pmod(F.xxhash64("host"), F.lit(buckets))))
         worst = graph.select("node", F.when(F.size("near") < DEGREE, -2.0).otherwise(F.array_min("likeness")).cast("float").alias("worst"))
-        guests = met.join(nodes.join(worst, "node"), "node")
-        offers = guests.groupBy(F.pmod(F.xxhash64("host"), F.lit(buckets)).alias("bucket")).applyInArrow(introduce, GRAPH)
+        guests = met.select(F.col("bucket").alias("bucket"), F.col("node").alias("node")).distinct().join(nodes.join(worst, "node"), "node")
+        offers = met.groupBy("bucket").cogroup(guests.groupBy("bucket")).applyInArrow(introduce, GRAPH)
         graph = merged(graph.withColumn("new", F.lit(0).cast("long")).unionByName(offers.withColumn("new", F.lit(1).cast("long"))), buckets)
         if (graph.agg(F.sum("new")).first()[0] or 0) <= SETTLED * DEGREE * count:
-            return graph.select("node", "near")
+            return both_ways(graph)
+
+
+def measure(beam: int):
+    def work(ahead: pa.Table, aims: pa.Table, x: np.ndarray, known: np.ndarray) -> pa.Table:
+        aims = aims.sort_by("node")
+        goal, origins, worst = directions(aims["direction"].combine_chunks()), aims["node"].to_numpy(), aims["worst"].to_numpy()
+        origin, node = ahead["origin"].to_numpy(), ahead["node"].to_numpy()
+        of, at = np.searchsorted(origins, origin), np.searchsorted(known, node)
+        like = np.concatenate([np.einsum("ij,ij->i", goal[of[i:i + 50_000]], x[at[i:i + 50_000]]) for i in range(0, len(of), 50_000)])
+        order = np.lexsort((node, -like, origin))
+        first = np.searchsorted(origin[order], origin[order])
+        chosen = order[(np.arange(len(order)) - first < beam) & (like[order] > worst[of[order]])]
+        return pa.table([pa.array(origin[chosen]), pa.array(node[chosen]), pa.array(like[chosen], pa.float32())], names=["origin", "node", "like"])
+
+    def compare(ahead: pa.Table, vectors: pa.Table) -> pa.Table:
+        """The likest of the nodes ahead of each origin; ``vectors`` has both the nodes and, marked by ``worst``, the origins."""
+        if not len(ahead):
+            return pa.table([pa.array([], pa.int64()), pa.array([], pa.int64()), pa.array([], pa.float32())], names=["origin", "node", "like"])
+        is_aim = pc.is_valid(vectors["worst"])
+        nodes = vectors.filter(pc.invert(is_aim)).sort_by("node")
+        return work(ahead, vectors.filter(is_aim), directions(nodes["direction"].combine_chunks()), nodes["node"].to_numpy())
+    return compare
 
 
 def search(graph: DataFrame, nodes: DataFrame, starts: DataFrame, beam: int = BEAM) -> DataFrame:
     """The likest nodes found for each of ``starts`` (origin, a node of the graph): origin, node."""
-    aims = starts.join(nodes, starts["origin"] == nodes["node"]).select("origin", F.col("direction").alias("aim"))
+    buckets = shuffle_partitions(graph.sparkSession)
+    bucket = F.pmod(F.xxhash64("node"), F.lit(buckets)).alias("bucket")
+    graph = stored(graph)
+    placed = nodes.select(bucket, "node", "direction", F.lit(None).cast("float").alias("worst"))
     best_first = Window.partitionBy("origin").orderBy(F.desc("like"), "node")
     state = starts.select("origin", F.col("origin").alias("node"), F.lit(2.0).cast("float").alias("like"), F.lit(False).alias("seen"))
     while True:
-        ahead = (state.where("not seen").join(graph, "node").select("origin", F.explode("near").alias("node")).distinct()
+        ahead = (state.where("not seen").select("origin", F.col("node").alias("host")).join(graph, "host").select("origin", "node").distinct()
                  .join(state.select("origin", "node"), ["origin", "node"], "left_anti"))
-        met = (ahead.join(nodes, "node").join(aims, "origin")
-               .select("origin", "node", likeness("direction", "aim").alias("like"), F.lit(False).alias("seen")))
+        ahead = stored(ahead.select(bucket, "origin", "node"))
+        worst = state.groupBy("origin").agg(F.when(F.count("*") < beam, -2.0).otherwise(F.min("like")).cast("float").alias("worst"))
+        aims = (ahead.select("bucket", "origin").distinct().join(worst, "origin")
+                .join(nodes, F.col("origin") == F.col("node")).select("bucket", "node", "direction", "worst"))
+        met = (ahead.groupBy("bucket").cogroup(placed.unionByName(aims).groupBy("bucket"))
+               .applyInArrow(measure(beam), "origin long, node long, like float").withColumn("seen", F.lit(False)))
         state = stored(state.withColumn("seen", F.lit(True)).unionByName(met).withColumn("_n", F.row_number().over(best_first))
                        .where(F.col("_n") <= beam).drop("_n"))
         if not state.where("not seen").limit(1).count():

@@ -28,7 +28,7 @@ DEGREE = 20            # neighbours kept for each node
 TOGETHER = 20          # of the nodes that name a node as neighbour, as many count as its neighbours too
 NEARBY = 400           # nodes compared at once for the rough graph
 ORDERS = 3             # orders of the nodes that the rough graph comes from
-SETTLED = 0.03         # rounds end when fewer neighbours than this share are new
+SETTLED = 0.08         # rounds, and steps of the search, end when fewer neighbours than this share are new
 BEAM = 96              # nodes that a search keeps
 
 GRAPH = "node long, near array<long>, likeness array<float>"
@@ -188,9 +188,10 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
     count = graph.count()
     while True:
         met = both_ways(graph).unionByName(graph.select(F.col("node").alias("host"), "node"))
-        met = stored(met.withColumn("bucket", F.pmod(F.xxhash64("host"), F.lit(buckets))))
-        worst = graph.select("node", F.when(F.size("near") < DEGREE, -2.0).otherwise(F.array_min("likeness")).cast("float").alias("worst"))
-        guests = met.select(F.col("bucket").alias("bucket"), F.col("node").alias("node")).distinct().join(nodes.join(worst, "node"), "node")
+        met = met.withColumn("bucket", F.pmod(F.xxhash64("host"), F.lit(buckets)))
+        worst = F.when(F.size("near") < DEGREE, -2.0).otherwise(F.array_min("likeness")).cast("float")
+        known = nodes.join(graph.select("node", worst.alias("worst")), "node")
+        guests = met.select(F.col("bucket").alias("bucket"), F.col("node").alias("node")).distinct().join(known, "node")
         offers = met.groupBy("bucket").cogroup(guests.groupBy("bucket")).applyInArrow(introduce, GRAPH)
         graph = merged(graph.withColumn("new", F.lit(0).cast("long")).unionByName(offers.withColumn("new", F.lit(1).cast("long"))), buckets)
         if (graph.agg(F.sum("new")).first()[0] or 0) <= SETTLED * DEGREE * count:
@@ -230,15 +231,16 @@ def search(graph: DataFrame, nodes: DataFrame, starts: DataFrame, beam: int = BE
     while True:
         ahead = (state.where("not seen").select("origin", F.col("node").alias("host")).join(graph, "host").select("origin", "node").distinct()
                  .join(state.select("origin", "node"), ["origin", "node"], "left_anti"))
-        ahead = stored(ahead.select(bucket, "origin", "node"))
+        ahead = ahead.select(bucket, "origin", "node")
         worst = state.groupBy("origin").agg(F.when(F.count("*") < beam, -2.0).otherwise(F.min("like")).cast("float").alias("worst"))
-        aims = (ahead.select("bucket", "origin").distinct().join(worst, "origin")
+        aims = (ahead.select(F.col("bucket").alias("bucket"), F.col("origin").alias("origin")).distinct().join(worst, "origin")
                 .join(nodes, F.col("origin") == F.col("node")).select("bucket", "node", "direction", "worst"))
         met = (ahead.groupBy("bucket").cogroup(placed.unionByName(aims).groupBy("bucket"))
                .applyInArrow(measure(beam), "origin long, node long, like float").withColumn("seen", F.lit(False)))
         state = stored(state.withColumn("seen", F.lit(True)).unionByName(met).withColumn("_n", F.row_number().over(best_first))
                        .where(F.col("_n") <= beam).drop("_n"))
-        if not state.where("not seen").limit(1).count():
+        found, new = state.agg(F.count("*"), F.count_if(~F.col("seen"))).first()
+        if new <= SETTLED * found:
             return state.select("origin", "node")
 
 

@@ -33,6 +33,7 @@ def implied_decimal(text, scale: int = 3, precision: int = 10) -> Column:
     an integer or does not fit."""
     t = F.trim(col_of(text))
     whole = F.when(t.rlike(INTEGER_SHAPE), t).try_cast("decimal(38,0)")
+    whole = F.when(F.abs(whole) < 10 ** precision, whole).cast(f"decimal({precision},0)")
     return (whole / F.lit(10 ** scale)).try_cast(f"decimal({precision},{scale})")
 
 

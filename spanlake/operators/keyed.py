@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spanlake.session import checkpointed
+
 
 
 def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str], newest: bool,
@@ -64,10 +66,11 @@ def number_within(df: DataFrame, key: str, order: str, out: str = "ordinal", par
     of the rows is spread over several balanced partitions.  Each partition
     numbers its own rows of a key; a small table of row counts per
     (partition, key) gives every partition the offset of the rows of the same
-    key in earlier partitions.
+    key in earlier partitions.  The partition numbers are stored first: range bounds are sampled
+    anew on each evaluation, so rows and counts must not be derived from two of them.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, key, order).withColumn("_part", F.spark_partition_id())
+    ranged = checkpointed(df.repartitionByRange(n, key, order).withColumn("_part", F.spark_partition_id()))
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part", key).orderBy(order)))
     counts = ranged.groupBy("_part", key).agg(F.count("*").alias("_n"))
     earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -8,12 +8,14 @@ column questions read the column lists of user tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanlake.functions.codes import code, never
 from spanlake.functions.text import split_list
-from spanlake.session import checkpoint_root
+from spanlake.session import checkpointed
 from spanlake.sources.tables import read_table
 
 SYSTEM_DATABASE_IDS = 4
@@ -84,7 +86,7 @@ def object_dependencies(objects: DataFrame, names: str | DataFrame | None = None
     return hit.select(*EDGE_COLUMNS).orderBy("referencing_database", "referencing_schema", "referencing_object")
 
 
-def transitive_dependencies(objects: DataFrame, target: DataFrame | None = None, max_depth: int = 64) -> DataFrame:
+def transitive_dependencies(objects: DataFrame, target: DataFrame | None = None) -> DataFrame:
     """Every object depending on ``target`` through a chain of references, with its least depth.
 
     Breadth-first search as iterated joins of the frontier with the edge
@@ -97,6 +99,7 @@ def transitive_dependencies(objects: DataFrame, target: DataFrame | None = None,
         F.lower("referencing_database").alias("src_db"), F.lower("referencing_schema").alias("src_schema"),
         F.lower("referencing_object").alias("src_obj"), F.lower("referenced_database").alias("dst_db"),
         F.lower("referenced_schema").alias("dst_schema"), F.lower("referenced_object").alias("dst_obj")).distinct()
+    e = checkpointed(e)
     if target is None:
         first = objects.agg(F.min(F.struct("database_name", "object_name", "schema_name")).alias("t"))
         target = first.select(F.col("t.database_name").alias("database_name"),
@@ -104,23 +107,23 @@ def transitive_dependencies(objects: DataFrame, target: DataFrame | None = None,
                               F.col("t.object_name").alias("object_name"))
     frontier = target.select(F.lower("database_name").alias("db"), F.lower("schema_name").alias("sch"),
                              F.lower("object_name").alias("obj"))
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    found = None
-    for depth in range(1, max_depth + 1):
+    levels: list[DataFrame] = []
+    while True:
         step = (e.join(frontier, (e["dst_db"] == frontier["db"]) & (e["dst_obj"] == frontier["obj"]) &
                        (e["dst_schema"].isNull() | (e["dst_schema"] == frontier["sch"])))
                 .select(F.col("src_db").alias("db"), F.col("src_schema").alias("sch"),
                         F.col("src_obj").alias("obj")).distinct())
-        if found is not None:
-            step = step.join(found.select("db", "sch", "obj"), ["db", "sch", "obj"], "left_anti")
-        step = step.withColumn("depth", F.lit(depth)).checkpoint()
+        if levels:
+            found = reduce(DataFrame.unionByName, levels).select("db", "sch", "obj")
+            step = step.join(found, ["db", "sch", "obj"], "left_anti")
+        step = checkpointed(step.withColumn("depth", F.lit(len(levels) + 1)))
         if step.isEmpty():
             break
-        found = step if found is None else found.unionByName(step).checkpoint()
+        levels.append(step)
         frontier = step.select("db", "sch", "obj")
-    if found is None:
+    if not levels:
         return spark.createDataFrame([], "database_name string, schema_name string, object_name string, depth int")
+    found = reduce(DataFrame.unionByName, levels)
     return found.select(F.col("db").alias("database_name"), F.col("sch").alias("schema_name"),
                         F.col("obj").alias("object_name"), F.col("depth").cast("int").alias("depth"))
 
@@ -143,22 +146,16 @@ def last_table_usage(objects: DataFrame) -> DataFrame:
         "last_update")
 
 
-def approx_distinct_referrers(objects: DataFrame, rsd: float = 0.02, exact_below: int = 200) -> DataFrame:
-    """Approximate distinct referring objects per lower-cased referenced name, with exact edge counts.
+def approx_distinct_referrers(objects: DataFrame) -> DataFrame:
+    """Distinct referring objects and edges per lower-cased referenced name.
 
-    Counts come from a HyperLogLog++ sketch merged across tasks; names whose
-    estimate is small are recounted exactly from their distinct referrers.
+    Edges are counted per (name, referrer) first, so a name that very many objects refer to is
+    spread over its referrers before its rows meet.
     """
-    e = dependency_edges(objects).select(
-        F.lower("referenced_object").alias("referenced_object"),
-        F.struct("referencing_database", "referencing_schema", "referencing_object").alias("_ref"))
-    approx = e.groupBy("referenced_object").agg(F.approx_count_distinct("_ref", rsd).alias("_approx"),
-                                                F.count("*").alias("edges"))
-    small = approx.filter(F.col("_approx") < exact_below).select("referenced_object")
-    exact = (e.join(small, "referenced_object", "left_semi").distinct()
-             .groupBy("referenced_object").agg(F.count("*").alias("_exact")))
-    return (approx.join(exact, "referenced_object", "left")
-            .select("referenced_object", F.coalesce("_exact", "_approx").alias("referrers"), "edges"))
+    e = dependency_edges(objects)
+    return (e.groupBy(F.lower("referenced_object").alias("referenced_object"), "referencing_database",
+                      "referencing_schema", "referencing_object").agg(F.count("*").alias("_edges"))
+            .groupBy("referenced_object").agg(F.count("*").alias("referrers"), F.sum("_edges").alias("edges")))
 
 
 # Column properties.
@@ -224,14 +221,18 @@ def column_properties(objects: DataFrame, requests: DataFrame) -> DataFrame:
     return props.unionByName(failed).withColumn("state", F.col("state").cast("int"))
 
 
-def project_roots(objects: DataFrame, shared_root: str = "SharedCode/SharedCode") -> DataFrame:
-    """Candidate source roots per database: ``P less its last three characters + _DB/ + P`` for a
-    project P, and the shared root."""
+def candidate_roots(project: Column, shared_root: str = "SharedCode/SharedCode") -> Column:
+    """Where a project's sources may be: ``P less its last three characters + _DB/ + P``, and the shared root."""
+    own = F.concat(F.left(project, F.greatest(F.length(project) - 3, F.lit(0))), F.lit("_DB/"), project)
+    return F.when(project.isNull(), F.array(F.lit(shared_root))).otherwise(F.array(own, F.lit(shared_root)))
+
+
+def project_roots(objects: DataFrame) -> DataFrame:
+    """Candidate source roots of each database's projects, one row per database and root."""
     d = objects.select("database_name", "project").distinct()
-    p = F.col("project")
-    own = F.concat(F.expr("substr(project, 1, greatest(length(project) - 3, 0))"), F.lit("_DB/"), p)
-    roots = F.when(p.isNull(), F.array(F.lit(shared_root))).otherwise(F.array(own, F.lit(shared_root)))
-    return d.select("database_name", "project", F.explode(roots).alias("root")).distinct()
+    return (d.select("database_name", "project", F.explode(candidate_roots(F.col("project"))).alias("root"))
+            .groupBy("database_name", "root").agg(F.min("project").alias("project"))
+            .select("database_name", "project", "root"))
 
 
 def split_name_lists(lists: DataFrame, key: str = "database_name", col: str = "list") -> DataFrame:
@@ -279,8 +280,9 @@ def project_roots_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def broken_references(objects: DataFrame) -> DataFrame:
     """Dependency edges whose referenced object is absent from the catalog (names compared
-    case-insensitively; a null referenced schema matches any schema), for cleanup before drops."""
-    e = dependency_edges(objects)
+    case-insensitively; a null referenced schema matches any schema), for cleanup before drops.  References to other
+    servers are left out: the catalog never holds their objects."""
+    e = dependency_edges(objects).filter(F.col("referenced_server").isNull())
     known = objects.select(F.lower("database_name").alias("_db"), F.lower("schema_name").alias("_schema"),
                            F.lower("object_name").alias("_obj")).distinct()
     keyed = e.withColumn("_db", F.lower("referenced_database")).withColumn("_obj", F.lower("referenced_object"))

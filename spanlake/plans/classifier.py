@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from spanlake.functions.text import mask_comments
 from spanlake.operators.keyed import number_within
+from spanlake.session import checkpointed
 from spanlake.plans import corpus as C
 from spanlake.sources.tables import read_table
 
@@ -57,10 +58,9 @@ def predict(model: PipelineModel, files: DataFrame) -> DataFrame:
 
 def holdout_split(labelled: DataFrame, every: int = 5) -> tuple[DataFrame, DataFrame]:
     """Sorted by path, every ``every``-th file (positions every, 2*every, ...) is held out."""
-    numbered = number_within(labelled.withColumn("_all", F.lit(0)), "_all", "path", "_pos").drop("_all")
-    held = numbered.filter(F.col("_pos") % every == 0).drop("_pos")
-    rest = numbered.filter(F.col("_pos") % every != 0).drop("_pos")
-    return rest, held
+    numbered = number_within(labelled.select("path", F.lit(0).alias("_all")), "_all", "path", "_pos")
+    held = checkpointed(numbered.filter(F.col("_pos") % every == 0).select("path"))
+    return labelled.join(held, "path", "left_anti"), labelled.join(held, "path", "left_semi")
 
 
 def object_type_classifier_job(spark: SparkSession, folder: str) -> DataFrame:

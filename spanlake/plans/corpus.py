@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from spanlake.functions.codes import code, never, ts_lit
 from spanlake.functions.text import base_name, mask_comments, path_segment, regex_literal
 from spanlake.operators.keyed import number_within
-from spanlake.plans.catalog import catalog_user_objects, last_table_usage, project_roots
+from spanlake.plans.catalog import candidate_roots, catalog_user_objects, last_table_usage
 from spanlake.session import scratch_path
 from spanlake.sources.publish import PublishedTable, write_audit
 from spanlake.sources.tables import read_table
@@ -110,15 +110,16 @@ def manifests(files: DataFrame) -> DataFrame:
 
 def in_scope(files: DataFrame) -> DataFrame:
     """Distinct audited .sql files with their project root (``A_DB/B`` as written)."""
-    roots = manifests(files).select("root")
+    roots = manifests(files).select(F.lower("root").alias("_root"))
     c = corpus(files)
     segs = F.split("path", "/")
     cand = c.filter(F.lower("path").endswith(".sql") & (F.size(segs) >= 4)).withColumn(
         "root", F.concat_ws("/", F.get(segs, 0), F.get(segs, 1)))
     first = F.lower(F.get(segs, 2))
     excluded = first.isin([f.lower() for f in EXCLUDED_FOLDERS])
-    marked = F.array_contains(segs, EXCLUSION_SEGMENT)
-    return cand.filter(~excluded & ~marked).join(roots, "root", "left_semi")
+    marked = F.array_contains(F.split(F.lower("path"), "/"), EXCLUSION_SEGMENT.lower())
+    return (cand.filter(~excluded & ~marked).withColumn("_root", F.lower("root"))
+            .join(roots, "_root", "left_semi").drop("_root"))
 
 
 def path_filter(files: DataFrame) -> DataFrame:
@@ -220,22 +221,22 @@ def object_type_of_folder(files: DataFrame, objects: DataFrame) -> DataFrame:
 
 # Code references to tables.
 
-# A three-part reference through the database variable: [$(D)].S.T, S and T optionally bracketed.
-REFERENCE = r"(?i)\[\$\(([^)\]]+)\)\]\.(\[[^\]]+\]|\w+)\.(\[[^\]]+\]|\w+)"
+# A reference through the database variable, [$(D)].S.T: the database, and what follows the dot after it.
+REFERENCE = r"(?is)\[\$\(([^)\]]+)\)\]\.(?=(.{1,300}))"
+SCHEMA = r"^(?:\[([^\]]+)\]?|([^.\[\]]+)\]?)\.\[?"
 
 
-def referenced_tables(files: DataFrame) -> DataFrame:
-    """Distinct (path, database, schema, table) references found in audited files, lower-cased.
-
-    Each file's references are extracted once; matching them to catalog
-    tables is then an equi-join, not a test of every file against every table.
-    """
+def references(files: DataFrame) -> DataFrame:
+    """Distinct (path, database, schema, rest) of the references in audited files, lower-cased; ``rest``
+    is the text that begins with the table's name."""
     scoped = in_scope(files).select("path", mask_comments("content").alias("masked"))
-    refs = scoped.select("path", F.explode(F.regexp_extract_all("masked", F.lit(REFERENCE), 0)).alias("ref"))
-    def part(i: int) -> Column:
-        return F.lower(F.regexp_replace(F.regexp_extract("ref", REFERENCE, i), r"^\[|\]$", ""))
-
-    return refs.select("path", part(1).alias("_db"), part(2).alias("_schema"), part(3).alias("_table")).distinct()
+    found = F.arrays_zip(F.regexp_extract_all("masked", F.lit(REFERENCE), 1).alias("db"),
+                         F.regexp_extract_all("masked", F.lit(REFERENCE), 2).alias("after"))
+    refs = scoped.select("path", F.explode(found).alias("r")).select(
+        "path", F.lower("r.db").alias("_db"), F.lower("r.after").alias("_after"))
+    schema = F.concat(F.regexp_extract("_after", SCHEMA, 1), F.regexp_extract("_after", SCHEMA, 2))
+    return refs.filter(F.col("_after").rlike(SCHEMA)).select(
+        "path", "_db", schema.alias("_schema"), F.regexp_replace("_after", SCHEMA, "").alias("_rest")).distinct()
 
 
 def audited_tables(objects: DataFrame) -> DataFrame:
@@ -246,8 +247,19 @@ def audited_tables(objects: DataFrame) -> DataFrame:
 
 
 def found_in_code(objects: DataFrame, files: DataFrame) -> DataFrame:
-    refs = referenced_tables(files)
-    return (audited_tables(objects).join(refs, ["_db", "_schema", "_table"])
+    """Audited tables and the files that refer to them.
+
+    Names are literal text of any characters, so each reference is cut to the lengths that table
+    names of its schema have, and joined on equality.  A word boundary must follow the name or
+    its closing bracket.
+    """
+    tables = audited_tables(objects)
+    lengths = tables.groupBy("_db", "_schema").agg(F.collect_set(F.length("_table")).alias("_lengths"))
+    cuts = (references(files).join(lengths, ["_db", "_schema"])
+            .select("path", "_db", "_schema", "_rest", F.explode("_lengths").alias("_n"))
+            .withColumn("_table", F.expr("substr(_rest, 1, _n)")).withColumn("_next", F.expr("substr(_rest, _n + 1)")))
+    ends = (F.col("_table").rlike(r"\w$") != F.col("_next").rlike(r"^\w")) | F.col("_next").rlike(r"^\]\w")
+    return (tables.join(cuts.filter(ends), ["_db", "_schema", "_table"])
             .select("database_name", "schema_name", "table_name", "path").distinct())
 
 
@@ -274,9 +286,8 @@ def unused_tables(objects: DataFrame, files: DataFrame) -> DataFrame:
 # Drift between the catalog and the source tree.
 
 def _objects_with_roots(objects: DataFrame) -> DataFrame:
-    """Catalog user objects, one row per candidate root of their database's project."""
-    roots = project_roots(objects).select("database_name", "root").distinct()
-    return catalog_user_objects(objects).join(roots, "database_name")
+    """Catalog user objects, one row per candidate root of their own project."""
+    return catalog_user_objects(objects).withColumn("root", F.explode(candidate_roots(F.col("project"))))
 
 
 def file_exists(objects: DataFrame, files: DataFrame) -> DataFrame:

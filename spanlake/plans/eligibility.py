@@ -22,6 +22,7 @@ before the populations are built.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -341,14 +342,6 @@ def termination_letters(m: Membership, rules: LetterRules = LetterRules()) -> Da
             .select(*OUTPUT))
 
 
-def termination_letters_sql() -> str:
-    """Plain-SQL statement of ``termination_letters`` with default rules."""
-    from spanlake.plans import reference_sql
-    parts = [reference_sql(n) for n in ("subscriber_terminations", "spouse_terminations", "dependent_age_outs")]
-    union = " UNION ALL ".join(f"SELECT * FROM ({p})" for p in parts)
-    return f"WITH rows AS ({union})\n" + reference_sql("termination_letters_tail")
-
-
 def termination_letters_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the run's rows to a work table below the checkpoint folder and return them."""
     from spanlake.session import scratch_path
@@ -375,12 +368,12 @@ def record_sent_letters(spark: SparkSession, m: Membership, history_root: str, r
     """
     from spanlake.sources.publish import PublishedTable
     history = PublishedTable(spark, history_root)
-    tag = f"letters:{rules.letter_id}:{rules.run_ts}"
+    parameters = hashlib.sha256(f"{rules!r} {recorded_ts!r}".encode()).hexdigest()
+    tag = f"letters:{rules.letter_id}:{rules.run_ts}:{parameters}"
     if tag in history.tags():
         return spark.createDataFrame([], letter_rows(termination_letters(m, rules), rules, recorded_ts).schema)
     current = Membership(m.employer_groups, m.group_attributes, m.members, m.coverage_spans,
                          m.enrollment_events, history.read())
-    import hashlib
     staged = PublishedTable(spark, f"{history_root}/_staged/{hashlib.sha1(tag.encode()).hexdigest()}")
     staged.replace(letter_rows(termination_letters(current, rules), rules, recorded_ts))
     rows = staged.read()

@@ -146,7 +146,7 @@ def newer_than_history(ev: DataFrame, groups: DataFrame, history: DataFrame,
                     (F.col("entered_ts") > last_letter).alias("newer")))
 
 
-def created_on_day(spans: DataFrame, day: str = "2017-01-10", lag_days: int = 0) -> DataFrame:
+def created_on_day(spans: DataFrame, day: str = "2017-01-10", lag_days: int = 30) -> DataFrame:
     """Spans created on the calendar date ``lag_days`` before ``day``."""
     target = F.date_sub(F.to_date(F.lit(day)), lag_days)
     lo, hi = target.cast("timestamp_ntz"), F.date_add(target, 1).cast("timestamp_ntz")

@@ -107,24 +107,16 @@ def subscriber_networks(population: DataFrame, prefer_subscriber: bool = False)
             .orderBy(F.col("last_name").asc_nulls_first(), F.col("first_name").asc_nulls_first()))
 
 
-def approx_members_per_network(spans: DataFrame, rsd: float = 0.01, exact_below: int = 2_000,
-                               rules=DEFAULT_RULES) -> DataFrame:
-    """Approximate distinct members ever eligible per network, with exact span counts.
-
-    ``approx_count_distinct`` is a HyperLogLog++ sketch merged across tasks:
-    memory per network is fixed however many members it has.  Networks whose
-    estimate is small are recounted exactly; there is at most one row per
-    rule label, so that list is a bounded broadcast.
+def approx_members_per_network(spans: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
+    """Distinct members ever eligible per network, and their spans.
+
+    Spans are counted per (network, member) first, so a network with very many members is spread
+    over them before its rows meet.
     """
     s = spans.filter((code("category") == "M") & (code("eligible") == "Y")).select(
         "member_id", network_of("product_id", "plan_id", rules).alias("network")).filter(F.col("network").isNotNull())
-    approx = s.groupBy("network").agg(F.approx_count_distinct("member_id", rsd).alias("_approx"),
-                                      F.count("*").alias("spans"))
-    small = approx.filter(F.col("_approx") < exact_below).select("network")
-    exact = (s.join(F.broadcast(small), "network", "left_semi").distinct()
-             .groupBy("network").agg(F.count("*").alias("_exact")))
-    return (approx.join(exact, "network", "left")
-            .select("network", F.coalesce("_exact", "_approx").alias("members"), "spans"))
+    each = s.groupBy("network", "member_id").agg(F.count("*").alias("_spans"))
+    return each.groupBy("network").agg(F.count("member_id").alias("members"), F.sum("_spans").alias("spans"))
 
 
 def network_population_job(spark: SparkSession, folder: str) -> DataFrame:

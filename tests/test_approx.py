@@ -8,10 +8,6 @@ from spanlake.plans import catalog, network
 from spanlake.sources.tables import read_table
 
 
-def _within(got, exact, small):
-    return got == exact if exact < small else abs(got - exact) <= 0.05 * exact
-
-
 def test_members_per_network(spark, data_root):
     spans = read_table(spark, os.path.join(data_root, "sf0.1"), "coverage_spans")
     got = {r.network: (r.members, r.spans) for r in network.approx_members_per_network(spans).collect()}
@@ -19,9 +15,8 @@ def test_members_per_network(spark, data_root):
         "member_id", network.network_of("product_id", "plan_id").alias("network")).filter("network is not null")
     exact = {r.network: (r.m, r.n) for r in s.groupBy("network").agg(
         F.countDistinct("member_id").alias("m"), F.count("*").alias("n")).collect()}
-    assert got.keys() == exact.keys() and got
-    for k, (m, n) in exact.items():
-        assert got[k][1] == n and _within(got[k][0], m, 1000)
+    assert got
+    assert got == exact
 
 
 def test_distinct_referrers(spark, data_root):
@@ -31,8 +26,4 @@ def test_distinct_referrers(spark, data_root):
     exact = {r.referenced_object: (r.m, r.n) for r in e.groupBy("referenced_object").agg(
         F.countDistinct("referencing_database", "referencing_schema", "referencing_object").alias("m"),
         F.count("*").alias("n")).collect()}
-    assert got.keys() == exact.keys()
-    close = sum(_within(got[k][0], m, 100) for k, (m, n) in exact.items())
-    assert all(got[k][1] == n for k, (m, n) in exact.items())
-    assert all(got[k][0] == m for k, (m, n) in exact.items() if m < 100)
-    assert close >= 0.95 * len(exact)
+    assert got == exact

@@ -129,7 +129,7 @@ def clean_documents(docs: DataFrame, items: DataFrame, window: int = WINDOW) ->
     """The rows of ``docs`` without any benchmark window, with the same columns."""
     windows = stored(item_windows(items, window).select("window").distinct().withColumn("window_id", F.xxhash64("window")))
     hit = stored(occurrences(docs, windows).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct())
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key"))
+    same = docs["doc_id"].eqNullSafe(hit["_id"]) & (F.xxhash64(docs["text"]) == hit["_key"])
     return docs.join(hit, same, "left_anti")
 
 

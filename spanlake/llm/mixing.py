@@ -168,7 +168,8 @@ def mixed(docs: DataFrame) -> DataFrame:
     """
     uses = (mix_sources(docs, F.array("source")).where("taken > 0").groupBy(F.col("doc_id").alias("_id"))
             .agg(F.max((F.col("taken") / F.col("size")).cast("int")).alias("_repeats")))
-    return docs.join(uses, docs["doc_id"].eqNullSafe(uses["_id"])).withColumn("repeats", F.col("_repeats")).drop("_id", "_repeats")
+    return (docs.join(uses, docs["doc_id"].eqNullSafe(uses["_id"]))
+            .select(*[docs[c] for c in docs.columns if c != "repeats"], uses["_repeats"].alias("repeats")))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Link documents whose word shingles overlap, by an exact join in the metric space of Jaccard distances.
 
-1. Candidate regions.  Two linked sets of known sizes differ in at most D shingles.  With the shingles dealt into more than D parts,
-   some part must be the same in both, so sets that share no whole part can't be linked.  Regions are the
-   connected sets of documents with equal parts; no link leaves a region.
+1. Candidate regions.  All shingles have one order, from the rarest in the corpus to the most frequent.  A set of n shingles
+   shares at least ``percent`` of them with any set that it links with, so the two share one of the rarest few of each
+   (its prefix).  Regions are the connected sets of documents with a common shingle in their prefixes; no link leaves a region.
 2. Inside a region, distances to a pivot document cut the rest into rings.  By the triangle inequality,
    linked documents lie in the same ring or in neighbouring ones, so each ring is joined with copies of the documents of
    the ring before.  Rings are cut again with other pivots until they are small, then compared whole.
@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from spanlake.llm.components import components
-from spanlake.llm.repeats import find_shared
-from spanlake.llm.runs import Run, by_part, key_parts, packed_keys, store_runs, unpacked_keys
+from spanlake.llm.runs import Run, by_part, key_parts, packed, packed_keys, store_runs, unpacked, unpacked_keys
 from spanlake.llm.stored import stored
 from spanlake.llm.words import grams, mix, per_text, sequence_hash, word_hashes
 from spanlake.sources.tables import read_table
@@ -33,6 +31,7 @@ from spanlake.sources.tables import read_table
 CELL = 3000           # documents compared in one task
 SMALL = 48            # documents compared without another pivot
 SHORTER = np.uint64(20)    # bits dropped where sets are only counted against each other
+KEY_DROPS = np.uint64(16)  # bits dropped where shingles are counted; two that then look alike share a count, which does no harm
 
 
 @dataclass(frozen=True)
@@ -45,19 +44,9 @@ class Likeness:
     def linked(self, common, a, b):
         return 100 * common >= self.percent * (a + b - common)
 
-
-@lru_cache
-def size_classes(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First size of each class, and for each class the most that two linked sets of it and the next can differ, and its parts.
-
-    Linked sets are in one class or in neighbouring ones.
-    """
-    first = [1]
-    while len(first) < 4 or first[-3] <= largest:
-        first.append(first[-1] * 100 // percent + 1)
-    start = np.array(first, dtype=np.int64)
-    differ = (start[1:-1] + start[2:] - 2) * (100 - percent) // (100 + percent)
-    return start, differ, differ + 2 + differ // 8
+    def prefix(self, size):
+        """How many of the first shingles of a set, in any common order, must hold one of each linked set's first."""
+        return size + 1 - -(-self.percent * size // 100)
 
 
 class Sets:
@@ -80,92 +69,83 @@ class Sets:
         total = np.zeros(len(sets), dtype=np.uint64)
         np.add.at(total, self.owner, mix(self.shingles ^ np.uint64(0xA5A5A5A5)))
         self.node = mix(total + self.size.astype(np.uint64)).view(np.int64)
+        _, first = np.unique(self.node, return_index=True)
+        self.leads = np.zeros(len(sets), dtype=bool)
+        self.leads[first] = True
+        self.leads &= self.size > 0
+
+
+class Keys:
+    """Distinct shingles of a run's different texts, by part of the key space, and where each text's shingles are among them."""
 
-    def signatures(self, percent: int) -> tuple[np.ndarray, np.ndarray]:
-        """(signature, text) of every part that may be the same in a linked set."""
-        start, differ, parts = size_classes(percent, int(self.size.max(initial=1)))
-        own = np.searchsorted(start, self.size, "right") - 1
-        out, texts = [], []
-        for down in (0, 1):       # with the class above, and with the one below
-            group = own - down
-            use = (self.size > 0) & (group >= 0)
-            count = np.where(use, parts[np.maximum(group, 0)], 0)
-            begin = np.concatenate([[0], np.cumsum(count)])
-            mine = use[self.owner]
-            owner, shingles = self.owner[mine], self.shingles[mine]
-            slot = begin[owner] + ((shingles >> np.uint64(8)) % count[owner].astype(np.uint64)).astype(np.int64)
-            sums = np.zeros(begin[-1], dtype=np.uint64)
-            np.add.at(sums, slot, mix(shingles ^ np.uint64(0x5BD1E995)))
-            filled = np.bincount(slot, minlength=begin[-1]) > 0
-            text = np.repeat(np.arange(len(count)), count)
-            number = np.arange(begin[-1]) - begin[text]
-            # Empty parts say little, and are left out unless so many are empty that no other part need be the same.
-            enough = np.bincount(text[filled], minlength=len(count)) > np.where(use, differ[np.maximum(group, 0)], 0)
-            sent = filled | ~enough[text]
-            kind = (number * 1000 + group[text]).astype(np.uint64)
-            out.append(mix(sums + mix(kind + np.uint64(1)))[sent])
-            texts.append(text[sent])
-        return np.concatenate(out), np.concatenate(texts)
-
-
-class Parts:
-    """Distinct signatures of a run by part of the key space, and which of them each text has."""
-
-    def __init__(self, sets: Sets, percent: int, parts: int):
-        signatures, self.text = sets.signatures(percent)
-        keys, which = np.unique(signatures, return_inverse=True)
+    def __init__(self, sets: Sets, parts: int):
+        use = sets.leads[sets.owner]
+        self.text, self.shingles = sets.owner[use], sets.shingles[use]
+        keys, which, count = np.unique(self.shingles >> KEY_DROPS, return_inverse=True, return_counts=True)
         order, self.at = by_part(keys, parts)
-        self.keys = keys[order]
+        self.keys, self.count = keys[order], count[order].astype(np.uint32)
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
         self.which = back[which]
 
 
-def send_signatures(how: Likeness, parts: int):
+def send_keys(how: Likeness, parts: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 run = Run(row)
-                sets = Sets(run, how)
-                own = Parts(sets, how.percent, parts)
-                low = np.full(len(own.keys), np.iinfo(np.int64).max)
-                high = np.full(len(own.keys), np.iinfo(np.int64).min)
-                np.minimum.at(low, own.which, sets.node[own.text])
-                np.maximum.at(high, own.which, sets.node[own.text])
-                here, at = low != high, own.at
+                own = Keys(Sets(run, how), parts)
+                spans = list(zip(own.at, own.at[1:]))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(range(parts), pa.int32()), pa.array([run.number] * parts, pa.int64()),
-                     pa.array([packed_keys(own.keys[a:b]) for a, b in zip(at, at[1:])], pa.binary()),
-                     pa.array([np.packbits(here[a:b]).tobytes() for a, b in zip(at, at[1:])], pa.binary())],
-                    names=["part", "run", "keys", "here"])
+                     pa.array([packed_keys(own.keys[a:b]) for a, b in spans], pa.binary()),
+                     pa.array([packed(own.count[a:b]) for a, b in spans], pa.binary())],
+                    names=["part", "run", "keys", "counts"])
     return send
 
 
-NODES = "doc_id long, size long, node long, signatures array<long>, shingles binary"
+def add_counts(table: pa.Table) -> pa.Table:
+    """For the keys that each run sent, their number of texts in all runs."""
+    keys = [unpacked_keys(b) for b in table["keys"].to_pylist()]
+    counts = np.concatenate([unpacked(b, np.uint32) for b in table["counts"].to_pylist()])
+    distinct, where = np.unique(np.concatenate(keys), return_inverse=True)
+    total = np.bincount(where, weights=counts, minlength=len(distinct)).astype(np.uint64)[where]
+    at = np.cumsum([0, *map(len, keys)])
+    return pa.table([table["part"], table["run"], pa.array([packed(total[a:b]) for a, b in zip(at, at[1:])], pa.binary())],
+                    names=["part", "run", "counts"])
+
+
+def shared_prefixes(own: Keys, count: np.ndarray, sets: Sets, how: Likeness) -> tuple[np.ndarray, np.ndarray]:
+    """(text, shingle), by text, of each shingle in the prefix of its text that other texts have too."""
+    single = count == 1
+    room = how.prefix(sets.size) - np.bincount(own.text[single], minlength=len(sets.size))
+    use = ~single & (room[own.text] > 0)
+    text, shingles, count = own.text[use], own.shingles[use], count[use]
+    order = np.lexsort((shingles, count, text))
+    text, shingles = text[order], shingles[order]
+    kept = np.arange(len(text)) - np.searchsorted(text, text) < room[text]
+    return text[kept], shingles[kept]
+
+
+NODES = "doc_id long, size long, node long, prefix array<long>, shingles binary"
 
 
 def list_nodes(how: Likeness, parts: int):
-    """Every document with its node; the first of each node in a run also has its shared signatures and its shingles."""
-    def work(runs: pa.Table, shared: pa.Table) -> pa.Table:
-        back = {r["part"]: r["shared"] for r in shared.to_pylist()}
+    """Every document with its node; the first of each node in a run also has its shared prefix and its shingles."""
+    def work(runs: pa.Table, counts: pa.Table) -> pa.Table:
+        back = {r["part"]: r["counts"] for r in counts.to_pylist()}
         out = []
         for row in runs.to_pylist():
             run = Run(row)
             sets = Sets(run, how)
-            own = Parts(sets, how.percent, parts)
-            known = np.concatenate([np.unpackbits(np.frombuffer(back[p], dtype=np.uint8), count=n)
-                                    for p, n in enumerate(np.diff(own.at))]).astype(bool)
-            use = known[own.which]
-            order = np.argsort(own.text[use], kind="stable")
-            text, keys = own.text[use][order], own.keys[own.which[use]][order].view(np.int64)
+            own = Keys(sets, parts)
+            count = np.concatenate([unpacked(back[p], np.uint64) for p in range(parts)])[own.which]
+            text, prefix = shared_prefixes(own, count, sets, how)
             at = np.searchsorted(text, np.arange(len(run.ids) + 1))
-            _, first = np.unique(sets.node, return_index=True)
-            leads = np.zeros(len(run.ids), dtype=bool)
-            leads[first] = True
-            sent = leads & (np.diff(at) > 0)
+            sent, prefix = np.diff(at) > 0, prefix.view(np.int64)
             out.append(pa.table([
                 run.id_column(), pa.array(sets.size), pa.array(sets.node),
-                pa.array([keys[a:b] if s else None for a, b, s in zip(at, at[1:], sent)], pa.list_(pa.int64())),
+                pa.array([prefix[a:b] if s else None for a, b, s in zip(at, at[1:], sent)], pa.list_(pa.int64())),
                 pa.array([packed_keys(np.unique(x >> SHORTER)) if s else None for x, s in zip(sets.sets, sent)], pa.binary())],
                 names=[c.split()[0] for c in NODES.split(", ")]))
         return pa.concat_tables(out)
@@ -215,6 +195,8 @@ def linked_groups(sets: list[np.ndarray], how: Likeness) -> np.ndarray:
                 waiting += cells
                 continue
         for k in range(len(members) - 1):
+            if k % SMALL == 0 and len({root(i) for i in members.tolist()}) < 2:
+                break
             begin = int(np.searchsorted(owner, k + 1))
             distances(int(members[k]), members[k + 1:], elements[begin:], owner[begin:] - k - 1)
     return np.array([root(i) for i in range(len(sets))])
@@ -267,12 +249,12 @@ def near_copies(docs: DataFrame, how: Likeness = Likeness()) -> DataFrame:
     """
     runs = store_runs(docs)
     parts = key_parts(runs)
-    shared = (runs.mapInArrow(send_signatures(how, parts), "part int, run long, keys binary, here binary")
-              .groupBy("part").applyInArrow(find_shared, "part int, run long, shared binary"))
-    nodes = stored(runs.groupBy("run").cogroup(shared.groupBy("run")).applyInArrow(list_nodes(how, parts), NODES))
-    parts_of = nodes.where("signatures is not null").select("node", F.explode("signatures").alias("signature")).distinct()
-    lowest = parts_of.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    regions = components(parts_of.join(lowest, "signature").where("node <> low")
+    counts = (runs.mapInArrow(send_keys(how, parts), "part int, run long, keys binary, counts binary")
+              .groupBy("part").applyInArrow(add_counts, "part int, run long, counts binary"))
+    nodes = stored(runs.groupBy("run").cogroup(counts.groupBy("run")).applyInArrow(list_nodes(how, parts), NODES))
+    prefixes = nodes.where("prefix is not null").select("node", F.explode("prefix").alias("shingle")).distinct()
+    lowest = prefixes.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    regions = components(prefixes.join(lowest, "shingle").where("node <> low")
                          .select(F.col("node").alias("a"), F.col("low").alias("b")).distinct())
     members = stored(nodes.where("shingles is not null").select("node", "shingles").dropDuplicates(["node"])
                      .join(regions, "node").select(F.col("label").alias("region"), "node", "shingles"))

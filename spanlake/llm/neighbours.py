@@ -28,8 +28,9 @@ DEGREE = 20            # neighbours kept for each node
 TOGETHER = 20          # of the nodes that name a node as neighbour, as many count as its neighbours too
 NEARBY = 400           # nodes compared at once for the rough graph
 ORDERS = 3             # orders of the nodes that the rough graph comes from
-SETTLED = 0.08         # rounds, and steps of the search, end when fewer neighbours than this share are new
-BEAM = 96              # nodes that a search keeps
+SETTLED = 0.2          # rounds end when fewer neighbours than this share are new; a wide search makes up for the rest
+BEAM = 320             # nodes that a search keeps
+ARRIVED = 0.03         # steps of the search end when fewer of the nodes kept than this share are new
 
 GRAPH = "node long, near array<long>, likeness array<float>"
 
@@ -240,7 +241,7 @@ def search(graph: DataFrame, nodes: DataFrame, starts: DataFrame, beam: int = BE
         state = stored(state.withColumn("seen", F.lit(True)).unionByName(met).withColumn("_n", F.row_number().over(best_first))
                        .where(F.col("_n") <= beam).drop("_n"))
         found, new = state.agg(F.count("*"), F.count_if(~F.col("seen"))).first()
-        if new <= SETTLED * found:
+        if new <= ARRIVED * found:
             return state.select("origin", "node")
 
 

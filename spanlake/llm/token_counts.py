@@ -1,7 +1,8 @@
 """Count the tokens of texts under a unigram vocabulary, by dynamic programming over a trie of pre-tokens.
 
-A text is cut into pre-tokens (words, each with the space before it).  The distinct pre-tokens of a batch form a
-trie, and the best score of each node, the beginning of a pre-token, is computed once for all pre-tokens
+A text, with one space put before it as sentencepiece does, is cut into pre-tokens that cover all its bytes: before each run of
+spaces, and wherever no vocabulary piece holds the two bytes side by side (so at line breaks and tabs, as a rule).  The distinct
+pre-tokens of a batch form a trie, and the best score of each node, the beginning of a pre-token, is computed once for all pre-tokens
 that begin so.  A node's best split ends in some vocabulary piece, which leads back to an ancestor; the
 number of tokens is stored at each node, and pre-tokens read it where they end.
 """
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from spanlake.llm.words import joined, per_text, word_hashes
+from spanlake.llm.words import CHUNK, joined, per_text, span_hashes
 from spanlake.sources.tables import read_table
 
 SPACE = "▁"
@@ -38,16 +39,21 @@ def read_vocabulary(path: str) -> dict[bytes, float]:
 
 
 class Vocabulary:
-    """Pieces by length, each length with its hashes in order; single bytes always have a score."""
+    """Pieces by length, each length with its hashes in order; single bytes always have a score.
+
+    ``together`` tells for each two bytes whether a piece holds them side by side.
+    """
 
     def __init__(self, pieces: dict[bytes, float]):
         lowest = min(pieces.values(), default=0.0)
         self.byte = np.full(256, lowest - 10.0)
+        self.together = np.zeros((256, 256), dtype=bool)
         by_length: dict[int, list] = {}
         for piece, score in pieces.items():
             if len(piece) == 1:
                 self.byte[piece[0]] = score
             elif piece:
+                self.together[list(piece[:-1]), list(piece[1:])] = True
                 value = 0
                 for b in piece:
                     value = (value * int(_PRIME) + b + 1) % (1 << 64)
@@ -99,18 +105,31 @@ def best_counts(data: np.ndarray, first: np.ndarray, last: np.ndarray, words: Vo
     return result
 
 
+def pre_tokens(data: np.ndarray, starts: np.ndarray, words: Vocabulary) -> np.ndarray:
+    """Where each pre-token of ``data`` begins; texts begin at ``starts``."""
+    begins = np.zeros(len(data), dtype=bool)
+    for at in range(1, len(data), CHUNK):
+        before, byte = data[at - 1:at - 1 + CHUNK], data[at:at + CHUNK]
+        before = before[:len(byte)]
+        begins[at:at + CHUNK] = (byte == 32) & (before != 32) | ~words.together[before, byte]
+    begins[starts] = True
+    return np.flatnonzero(begins)
+
+
 def text_counts(texts: pa.Array, words: Vocabulary) -> np.ndarray:
-    """Tokens of each text; 0 for null and for texts of white space alone."""
+    """Tokens of each text, white space included; 0 for null and empty texts."""
     data, starts = joined(texts)
-    hashes, first, last = word_hashes(data, fold=False)
-    _, at, which = np.unique(hashes, return_index=True, return_inverse=True)
-    # One byte later each word has room for the space before it, whatever white space the text has there.
-    spaced = np.concatenate([np.frombuffer(b" ", dtype=np.uint8), data])
-    spaced[first[at]] = 32
-    counts = best_counts(spaced, first[at], last[at] + 1, words)[which]
-    total = np.concatenate([[0], np.cumsum(counts)])
+    if not len(data):
+        return np.zeros(0, dtype=np.int64)
+    # One byte later, the line feed after each text has room for the space before the next.
+    spaced = np.concatenate([np.frombuffer(b" ", dtype=np.uint8), data[:-1]])
+    spaced[starts[:-1]] = 32
+    first = pre_tokens(spaced, starts[:-1], words)
+    last = np.append(first[1:], len(spaced))
+    _, at, which = np.unique(span_hashes(spaced, first, last, fold=False), return_index=True, return_inverse=True)
+    total = np.concatenate([[0], np.cumsum(best_counts(spaced, first[at], last[at], words)[which])])
     place = per_text(first, starts)
-    return total[place[1:]] - total[place[:-1]]
+    return np.where(np.diff(starts) > 1, total[place[1:]] - total[place[:-1]], 0)
 
 
 def count_tokens(docs: DataFrame, vocabulary: dict[bytes, float]) -> DataFrame:

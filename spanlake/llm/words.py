@@ -61,10 +61,15 @@ def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[0::2], edges[1::2]
 
 
-def word_hashes(data: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, start, end) of every word of ``data``, in order; without ``fold``, capitals differ from small letters."""
-    values = _FOLDED if fold else _EXACT
+def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, start, end) of every word of ``data``, in order."""
     first, last = word_spans(data)
+    return span_hashes(data, first, last), first, last
+
+
+def span_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray, fold: bool = True) -> np.ndarray:
+    """A hash of each span ``data[first:last]``; spans are in order and apart.  Without ``fold``, capitals differ from small letters."""
+    values = _FOLDED if fold else _EXACT
     out = np.empty(len(first), dtype=np.uint64)
     k = 0
     while k < len(first):
@@ -76,7 +81,7 @@ def word_hashes(data: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.nda
         a, b = first[k:stop] - at, last[k:stop] - at
         out[k:stop] = mix((sums[b] - sums[a]) * _power("down", _BACK, n)[a] + (b - a).astype(np.uint64))
         k = stop
-    return out, first, last
+    return out
 
 
 def per_text(positions: np.ndarray, starts: np.ndarray) -> np.ndarray:

@@ -268,9 +268,22 @@ def near_copies(docs: DataFrame, how: Likeness = Likeness()) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame, how: Likeness = Likeness()) -> DataFrame:
-    """The rows of ``docs`` with the smallest doc_id of their component, in the same columns; rows without doc_id stay."""
-    copies = near_copies(docs, how).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    """The rows of ``docs`` without those whose text is linked to that of an earlier row, in the same columns.
+
+    Rows go by doc_id, then by a hash of the text.  Rows without doc_id stay, and so do texts without words.  Rows that repeat both
+    a doc_id and its text are one.
+    """
+    key = F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text")
+    keyed = docs.select(key.alias("key"), F.col("doc_id").cast("long").alias("id"), "text")
+    groups = near_copies(keyed.select(F.col("key").alias("doc_id"), "text"), how).select(F.col("doc_id").alias("key"), F.col("component_id").alias("group"))
+    placed = stored(groups.distinct().join(keyed.where("id is not null").select("key", "id").distinct(), "key"))
+    first = placed.groupBy("group").agg(F.min(F.struct("id", "key")).alias("first"))
+    copies = placed.join(first, "group").where(F.col("key") != F.col("first.key")).select(F.col("key").alias("_copy"))
+    kept = docs.join(copies, key == copies["_copy"], "left_anti")
+    apart = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    names = [f"_{i}" for i in range(len(docs.columns))]
+    return (kept.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(docs.columns, names)], key.alias("key"), apart.alias("apart"))
+            .dropDuplicates(["key", "apart"]).select(*[F.col(n).alias(c) for c, n in zip(docs.columns, names)]))
 
 
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:

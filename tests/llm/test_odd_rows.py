@@ -53,6 +53,13 @@ def test_near_copies(docs):
     assert sorted(r.doc_id or 0 for r in one.collect()) == [0, 1, 3, 4, 5, 6, 8, 10]
 
 
+def test_one_copy_keeps_rows_with_missing_or_shared_ids(spark):
+    texts = [sentence(i, 50) for i in range(20, 26)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[2]), (1, texts[3]), (1, texts[4]), (2, texts[4]), (2, texts[5]), (2, texts[5]), (3, texts[5])]
+    kept = near_copies.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted({(i or 0, t) for i, t in rows} - {(2, texts[4]), (3, texts[5])})
+
+
 def test_language_model(docs):
     rows = language_model.score_texts(docs).collect()
     assert len(rows) == 12 and all(r.score < 0 and r.n_known <= r.n_tokens for r in rows)

@@ -116,10 +116,12 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, block
              .groupBy(*key).agg(names.alias("items")))
     sizes = docs.select("doc_id", F.xxhash64("text").alias("text_key"),
                         F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), BETWEEN_WORDS), "")).cast("long").alias("n_words"))
-    both = spans.join(found, key)
+    found = found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "items")
+    both = (spans.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")))
+            .select("_id", "_key", "n_hit", "items"))
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     items_found = F.coalesce("items", F.array().cast("array<string>"))
-    return (sizes.join(both, key, "left")
+    return (sizes.join(both, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left")
             .select("doc_id", "n_words", n_hit.alias("n_hit"), F.size(items_found).cast("long").alias("n_items"),
                     F.sha2(F.array_join(items_found, ",").cast("binary"), 256).alias("items_sha256"),
                     (n_hit > 0).alias("contaminated")))

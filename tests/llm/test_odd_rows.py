@@ -80,7 +80,7 @@ def test_benchmark_windows(spark, docs):
                                   "item_id long, text string, words string")
     rows = decontaminate.contamination(docs, items).collect()
     got = {r.doc_id: (r.n_words, r.n_hit, r.n_items) for r in rows}
-    assert len(rows) == 12 and got[1] == (80, 14, 1) and got[6] == (2, 2, 1) and got[7] == (2, 2, 1) and got[3] == (0, 0, 0)
+    assert len(rows) == 12 and got[1] == got[None] == (80, 14, 1) and got[6] == (2, 2, 1) and got[7] == (2, 2, 1) and got[3] == (0, 0, 0)
     assert sorted(map(str, decontaminate.contamination(docs, items, block_rows=5).collect())) == sorted(map(str, rows))
     assert {r.n_hit for r in decontaminate.contamination(docs, items.limit(0)).collect()} == {0}
     clean = decontaminate.clean_documents(docs, items)

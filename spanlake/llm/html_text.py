@@ -2,7 +2,8 @@
 
 A page is cut into blocks at its block elements.  The first pass decides blocks by length,
 link density and stop-word density, and by where they stand (menus, forms, notices and the like never
-count).  The second pass gives each undecided short block the label of its nearest decided neighbours.
+count).  Stop words speak only for a block: names, figures, code and other languages have few, so there length and links decide.
+The second pass gives each undecided block the label of its nearest decided neighbours.
 """
 
 from __future__ import annotations
@@ -48,6 +49,8 @@ MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)
 SHORT, LONG = 70, 200
 FEW_STOPS, MANY_STOPS = 0.15, 0.3
 MANY_LINKS = 0.3
+UNKNOWN = 0.1          # a page with a smaller share of stop words is in another language, or not prose
+DENSE = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\U00020000-\U0003ffff]")   # say more per character, or have no spaces
 
 
 @dataclass
@@ -133,8 +136,18 @@ def blocks(page: str) -> list[Block]:
     return out
 
 
-def decide(block: Block, has_article: bool) -> bool | None:
-    """First pass: main text, not main text, or undecided."""
+def length(text: str) -> int:
+    """Characters, as if the text were in an alphabet."""
+    return len(text) + 2 * len(DENSE.findall(text))
+
+
+def stop_share(text: str) -> float:
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
+
+
+def decide(block: Block, has_article: bool, known: bool = True) -> bool | None:
+    """First pass: main text, not main text, or undecided.  ``known`` tells whether the page's language has stop words here."""
     size = len(block.text)
     links = block.linked / size
     if block.place == "outside" or has_article and block.place != "article":
@@ -143,22 +156,24 @@ def decide(block: Block, has_article: bool) -> bool | None:
         return None if has_article and size < SHORT else False
     if has_article and size >= SHORT:
         return True
-    words = block.text.lower().split()
-    stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
     if has_article:
-        return True if stops >= FEW_STOPS else None
+        return True if stop_share(block.text) >= FEW_STOPS else None
+    size = length(block.text)
     if size < SHORT or block.heading:
         return None if not links else False
-    if stops >= MANY_STOPS or size > LONG and stops >= FEW_STOPS:
+    stops = stop_share(block.text)
+    if not known or stops >= MANY_STOPS or size > LONG and (stops >= FEW_STOPS or not links):
         return True
-    return None if stops >= FEW_STOPS else False
+    return None if stops >= FEW_STOPS or not links else False
 
 
 def main_text(page: str | None) -> str:
     """The main text: blocks in page order with an empty line between them; empty for null or where there is none."""
     found = blocks(page or "")
     has_article = any(b.place == "article" for b in found)
-    labels = [decide(b, has_article) for b in found]
+    prose = " ".join(b.text for b in found if b.place == "page" and b.linked <= MANY_LINKS * len(b.text))
+    known = has_article or bool(prose) and stop_share(prose) >= UNKNOWN
+    labels = [decide(b, has_article, known) for b in found]
     inside = [i for i, b in enumerate(found) if b.place != "outside" and (b.place == "article") == has_article]
     before: dict[int, bool | None] = {}
     last: bool | None = None
@@ -176,6 +191,8 @@ def main_text(page: str | None) -> str:
             near = [x for x in (before[i], after[i]) if x is not None]
             if found[i].heading and after[i] is not None:
                 label = after[i]
+            elif length(found[i].text) >= SHORT and not found[i].linked:
+                label = any(near) or not near
             else:
                 label = all(near)     # where nothing is decided, everything stays
         if label:

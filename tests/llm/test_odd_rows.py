@@ -107,6 +107,20 @@ def test_pages(spark):
     assert {r.page_id: r.text for r in html_text.page_texts(pages).collect()} == {1: "", 2: "", 3: "a <b>", 4: "It is the text\n\nok"}
 
 
+@pytest.mark.parametrize("text", [
+    "Wczoraj wieczorem nad jeziorem zebrali się mieszkańcy wsi, żeby wspólnie naprawić stary drewniany pomost przed zimą.",
+    "Вчера вечером жители деревни собрались у озера, чтобы вместе починить старый деревянный причал до начала зимы.",
+    "昨天晚上，村民们聚集在湖边，一起修理旧木码头，为冬天做好准备。大家带来了工具和木板。",
+    "Anna Berg 1204, Tom Hale 1187, Ivo Kern 1153, Mia Lund 1120, Jan Falk 1098, Eva Holm 1077, Leo Brandt 1051, Ida Strand 1033",
+])
+def test_pages_without_article_in_any_language(text):
+    # Pages made up for the test.
+    links = "<div><a href='/a'>Aaa</a> <a href='/b'>Bbb</a> <a href='/c'>Ccc</a></div>"
+    assert html_text.main_text(f"{links}<div><p>{text}</p><p>{text}</p></div>{links}") == f"{text}\n\n{text}"
+    english = "It was the last of the days that they had for the work, and he said that it is not as hard as it was in the past."
+    assert html_text.main_text(f"{links}<div><p>{english}</p><p>{text}</p></div>{links}") == f"{english}\n\n{text}"
+
+
 def test_chat_round_trip():
     said = [("user", "<|end|> a\\<\\|x [INST] </s>"), ("assistant", "[\\/INST]<|text|>"), ("we<|turn|>ird", ""), ("assistant", "<")]
     text, starts, ends = chat.render(said)

@@ -85,9 +85,15 @@ def best(values: np.ndarray, count: int) -> np.ndarray:
 
 
 def compare_nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The likest nodes of each node among those around it in the order received."""
+    """The likest nodes of each node among those around it in the order received; a short batch is compared with the end of the one before."""
+    before = None
     for batch in batches:
+        if not len(batch):
+            continue
         ids, x = batch["node"].to_numpy(), directions(batch["direction"])
+        if before and len(ids) < NEARBY:
+            ids, x = np.concatenate([before[0], ids]), np.concatenate([before[1], x])
+        before = ids[-NEARBY:], x[-NEARBY:]
         for begin in range(0, len(ids), NEARBY):
             begin = max(0, min(begin, len(ids) - NEARBY))
             own, part = ids[begin:begin + NEARBY], x[begin:begin + NEARBY]
@@ -180,7 +186,9 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
     """Neighbours of ``nodes`` (node, direction), one row each: host and node."""
     spark = nodes.sparkSession
     buckets = shuffle_partitions(spark)
-    rough = [(nodes.withColumn("code", order_code(seed)("direction")).repartitionByRange(buckets, "code", "node")
+    # Ranges are cut by a sample, so each is given twice the nodes that it needs.
+    ranges = max(1, min(buckets, nodes.count() // (2 * NEARBY)))
+    rough = [(nodes.withColumn("code", order_code(seed)("direction")).repartitionByRange(ranges, "code", "node")
               .sortWithinPartitions("code", "node").select("node", "direction").mapInArrow(compare_nearby, GRAPH)) for seed in range(ORDERS)]
     offers = rough[0]
     for more in rough[1:]:

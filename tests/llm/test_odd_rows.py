@@ -147,3 +147,15 @@ def test_neighbours(spark):
     assert [r.vec_id for r in got if r.query_id == 0] == [100, 101, 102, 103, 104]
     assert [r.vec_id for r in got if r.query_id == 100] == [0, 101, 102, 103, 104]
     assert neighbours.nearest(vectors.limit(0), F.lit(True)).count() == 0
+
+
+def test_few_neighbours_in_many_partitions(spark):
+    rng = random.Random(6)
+    vectors = spark.createDataFrame([(i, [rng.gauss(0, 1) for _ in range(8)]) for i in range(12)], "vec_id long, embedding array<float>")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        got = neighbours.nearest(vectors, F.col("vec_id") < 2, 20).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted((r.query_id, r.vec_id) for r in got) == [(q, i) for q in (0, 1) for i in range(12) if i != q]

@@ -1,7 +1,7 @@
 """Bring conversations of different layouts into one list of turns, and format them for training.
 
-The layout of a table is known by a fingerprint: a hash of those of its nested field paths that
-any known layout uses.  The fingerprint selects a declarative mapping to canonical
+The layout of a row is known by a fingerprint: a hash of those nested field paths filled in it that
+any known layout uses, so one table can hold rows of several layouts.  The fingerprint selects a declarative mapping to canonical
 turns (role, text).  Formatting marks every turn, escapes control strings inside texts so that they can be read
 back, and records where the assistant's words are (the loss mask).
 """
@@ -42,7 +42,7 @@ def _asked(*question: str, answer: str) -> Column:
     return F.array(_turn("user", asked), _turn("assistant", F.col(answer)))
 
 
-# Field paths of each layout, and its turns.  Where a table fits none exactly, the layout with most of its paths present is taken.
+# Field paths of each layout, and its turns.  Where a row fits none exactly, the layout with most of its paths filled is taken.
 LAYOUTS = {
     ("messages[].content", "messages[].role"): lambda: _listed("messages", "role", "content"),
     ("conversations[].from", "conversations[].value"): lambda: _listed("conversations", "from", "value"),
@@ -51,6 +51,7 @@ LAYOUTS = {
     ("completion", "prompt"): lambda: _asked("prompt", answer="completion"),
     ("prompt", "response"): lambda: _asked("prompt", answer="response"),
     ("answer", "question"): lambda: _asked("question", answer="answer"),
+    ("role", "text"): lambda: F.array(_turn(F.col("role"), F.col("text"))),
 }
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
@@ -71,20 +72,37 @@ def fingerprint(paths: Iterable[str]) -> str:
 MAPPINGS = {fingerprint(paths): turns for paths, turns in LAYOUTS.items()}
 
 
+def _filled(path: str) -> Column:
+    """Whether a row has a value, or a list with entries, where ``path`` begins."""
+    column = F.col(path.split("[]")[0])
+    return F.coalesce(F.size(column) > 0, F.lit(False)) if "[]" in path else column.isNotNull()
+
+
 def canonical_turns(records: DataFrame) -> DataFrame:
-    """Add ``turns`` to ``records`` by the mapping that their layout selects; raises for an unknown layout.
+    """Add ``turns`` to ``records``, for each row by the mapping that its layout selects; raises if no layout fits the table.
 
-    Fields that no layout uses don't matter.  Roles go by their common names; a null list has no turns.
+    Fields that no layout uses don't matter.  Roles go by their common names; a row with nothing filled has no turns where several
+    layouts fit the table.
     """
-    present = set(field_paths(records.schema)) & {p for paths in LAYOUTS for p in paths}
-    turns = MAPPINGS.get(fingerprint(present))
-    if turns is None:
-        fitting = [paths for paths in LAYOUTS if present.issuperset(paths)]
-        if not fitting:
-            raise ValueError(f"no layout has the fields {sorted(field_paths(records.schema))}")
-        turns = MAPPINGS[fingerprint(max(fitting, key=len))]
+    present = set(field_paths(records.schema))
+    fitting = [paths for paths in LAYOUTS if present.issuperset(paths)]
+    if not fitting:
+        raise ValueError(f"no layout has the fields {sorted(present)}")
+    used = sorted({p for paths in fitting for p in paths})
+    filled = F.array_compact(F.array(*[F.when(_filled(p), F.lit(p)) for p in used]))
+    # Of layouts with as many paths filled, the one with fewer paths.
+    nearest = F.greatest(*[F.struct(sum(_filled(p).cast("int") for p in paths).alias("held"), F.lit(-len(paths)).alias("paths"), F.lit(-i).alias("at"))
+                           for i, paths in enumerate(fitting)]) if len(fitting) > 1 else F.struct(F.lit(1).alias("held"), F.lit(0).alias("at"))
+    marked = records.withColumns({"_layout": F.sha2(F.array_join(filled, "\n"), 256), "_nearest": nearest})
+    turns = F.lit(None).cast(TURNS)
+    for i, paths in enumerate(fitting):
+        turns = F.when((F.col("_nearest.at") == -i) & (F.col("_nearest.held") > 0), LAYOUTS[paths]().cast(TURNS)).otherwise(turns)
+    for paths in fitting:
+        key = fingerprint(paths)
+        turns = F.when(F.col("_layout") == key, MAPPINGS[key]().cast(TURNS)).otherwise(turns)
     names = F.create_map(*[F.lit(x) for pair in ROLES.items() for x in pair])
-    return records.withColumn("turns", F.transform(turns(), lambda t: _turn(F.coalesce(names[t["role"]], t["role"]), t["text"])))
+    named = F.transform(F.coalesce(turns, F.array().cast(TURNS)), lambda t: _turn(F.coalesce(names[t["role"]], t["role"]), t["text"]))
+    return marked.withColumn("turns", named).drop("_layout", "_nearest")
 
 
 def gathered_turns(rows: DataFrame) -> DataFrame:
@@ -92,9 +110,10 @@ def gathered_turns(rows: DataFrame) -> DataFrame:
 
     Rows go by turn, then role, then text, nulls first; repeated rows stay.  A null text or role counts as empty.
     """
-    row = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    return rows.groupBy("conv_id").agg(F.transform(F.sort_array(F.collect_list(row)), lambda t: _turn(t["role"], t["text"]))
-                                       .alias("turns"))
+    said = F.transform("turns", lambda t: _turn(F.coalesce(t["role"], F.lit("")), F.coalesce(t["text"], F.lit(""))))
+    row = F.struct("turn", said.alias("said"))
+    return (canonical_turns(rows).groupBy("conv_id")
+            .agg(F.flatten(F.transform(F.sort_array(F.collect_list(row)), lambda r: r["said"])).alias("turns")))
 
 
 def escape(text: str) -> str:

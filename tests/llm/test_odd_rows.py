@@ -138,6 +138,19 @@ def test_layouts(spark):
         chat.canonical_turns(spark.range(1))
 
 
+def test_layouts_of_one_table(spark):
+    # Conversations made up for the test, each in another layout; the last is two rows of one turn each.
+    rows = [(1, [("human", "a"), ("gpt", "b")], None, None, None, None, None, None, None), (2, None, "c", "d", None, None, None, None, None),
+            (3, None, None, None, "e", "f", None, None, None), (4, None, None, None, None, None, 1, "assistant", "h"),
+            (4, None, None, None, None, None, 0, "user", "g"), (5, None, "i", None, None, None, None, None, None)]
+    table = spark.createDataFrame(rows, "conv_id long, messages array<struct<role:string,content:string>>, prompt string, completion string, "
+                                        "instruction string, output string, turn int, role string, text string")
+    said = [[tuple(t) for t in r.turns] for r in chat.canonical_turns(table).collect()]
+    assert said == [[("user", "a"), ("assistant", "b")], [("user", "c"), ("assistant", "d")], [("user", "e"), ("assistant", "f")],
+                    [("assistant", "h")], [("user", "g")], [("user", "i"), ("assistant", None)]]
+    assert {r.conv_id: [tuple(t) for t in r.turns] for r in chat.gathered_turns(table).collect()}[4] == [("user", "g"), ("assistant", "h")]
+
+
 def test_neighbours(spark):
     rng = random.Random(3)
     rows = [(i, [rng.gauss(0, 1) for _ in range(8)]) for i in range(60)]

@@ -12,7 +12,6 @@ A is a byte-level tokenizer (content of its ``tokenizers`` JSON file) and reads
 from __future__ import annotations
 
 import functools
-import hashlib
 import json
 import os
 import re
@@ -29,13 +28,12 @@ from pyspark.sql import functions as F
 from spanlake.session import scratch_path
 from spanlake.sources.tables import read_table
 
-STRETCH = 1 << 18        # bytes of a long text that are aligned at a time
+STRETCH = 1 << 17        # characters of a long text that are aligned at a time
+WORD_END = re.compile(r"(?<=\S)(?= )")
 
 # How byte-level tokenizers cut a text before they merge bytes.
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-ALIGNED = ("doc_id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>, "
-           "a_links array<int>, b_links array<int>")
 LINKS = ("ends", "overlap", "group")
 
 
@@ -57,9 +55,12 @@ def product(left: Rows, right: Rows) -> tuple[np.ndarray, np.ndarray, np.ndarray
     called = np.arange(len(row)) + np.repeat(first - np.cumsum(count) + count, count)
     column = right.columns[called]
     key = row * (int(right.columns.max(initial=0)) + 1) + column
-    order = np.argsort(key, kind="stable")
-    at = np.flatnonzero(np.diff(key[order], prepend=-1))
-    return row[order[at]], column[order[at]], np.diff(at, append=len(key))
+    step = np.diff(key, prepend=-1)
+    if (step < 0).any():
+        order = np.argsort(key, kind="stable")
+        row, column, step = row[order], column[order], np.diff(key[order], prepend=-1)
+    at = np.flatnonzero(step)
+    return row[at], column[at], np.diff(at, append=len(key))
 
 
 def spans(sizes: np.ndarray) -> Rows:
@@ -90,11 +91,21 @@ def aligned(a_bytes: np.ndarray, b_bytes: np.ndarray, links: str = "ends") -> tu
 
 
 class Tokens(NamedTuple):
-    """A tokenizer: ``encode`` takes a text that begins with a space; ``texts`` and ``lengths`` tell the bytes of each id."""
+    """A tokenizer: ``encode`` takes a text that begins with a space; ``texts`` and ``lengths`` tell the bytes of each id.
+
+    ``names`` has each id as text with a comma after it, and ``last`` with the sign that ends a group's tokens.
+    """
 
     encode: Callable[[str], list[int]]
     texts: list[bytes]
     lengths: np.ndarray
+    names: np.ndarray
+    last: np.ndarray
+
+
+def _tokens(encode: Callable[[str], list[int]], texts: list[bytes], sign: str) -> Tokens:
+    names, last = (np.array([f"{i}{end}" for i in range(len(texts))], dtype=object) for end in (",", sign))
+    return Tokens(encode, texts, np.array([len(t) for t in texts]), names, last)
 
 
 @functools.lru_cache(maxsize=2)
@@ -111,7 +122,7 @@ def byte_level(tokenizer: str) -> Tokens:
     for text, i in ranks.items():
         texts[i] = text
     merges = tiktoken.Encoding("a", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
-    return Tokens(merges.encode_ordinary, texts, np.array([len(t) for t in texts]))
+    return _tokens(merges.encode_ordinary, texts, "|")
 
 
 @functools.lru_cache(maxsize=2)
@@ -122,147 +133,112 @@ def pieces(model: bytes) -> Tokens:
     if any(re.search("[^▁]▁", name) for name in names):
         raise ValueError("a piece goes on after a word's end, so texts can't be cut between words")
     texts = [bytes([int(name[3:5], 16)]) if library.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)]
-    return Tokens(lambda text: library.encode(text[1:], num_threads=1), texts, np.array([len(t) for t in texts]))
+    return _tokens(lambda text: library.encode(text[1:], num_threads=1), texts, ";")
 
 
 def stretches(text: str) -> Iterator[str]:
-    """A space and ``text``, cut before spaces that follow a word into parts of little more than ``STRETCH`` characters.
+    """A space and ``text``, cut before spaces that follow a visible character into parts of little more than ``STRETCH`` characters.
 
     No token of either tokenizer reaches over such a place.
     """
     text, at = f" {text}", 0
     while at < len(text):
-        space = re.compile(r"(?<=\S) ").search(text, at + STRETCH)
+        space = WORD_END.search(text, at + STRETCH)
         end = space.start() if space else len(text)
         yield text[at:end]
         at = end
 
 
-def align_text(text: str | None, a: Tokens, b: Tokens, links: str = "ends") -> list[np.ndarray]:
-    """a_ids, b_ids, a_sizes, b_sizes, a_links and b_links of a text; all empty where the tokens don't hold its exact bytes."""
-    parts: list[list[np.ndarray]] = []
-    a_count = b_count = 0
+def written(a: Tokens, b: Tokens, a_ids: np.ndarray, b_ids: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> str:
+    """Group by group, A's tokens, the last with a bar, then B's, the last with a semicolon."""
+    a_last, b_last = np.cumsum(a_sizes) - 1, np.cumsum(b_sizes) - 1
+    # A token's place counts the tokens of the other tokenizer that are written before it.
+    a_place = np.arange(len(a_ids)) + np.repeat(b_last - b_sizes + 1, a_sizes)
+    b_place = np.arange(len(b_ids)) + np.repeat(a_last + 1, b_sizes)
+    out = np.empty(len(a_ids) + len(b_ids), dtype=object)
+    out[a_place], out[b_place] = a.names[a_ids], b.names[b_ids]
+    out[a_place[a_last]], out[b_place[b_last]] = a.last[a_ids[a_last]], b.last[b_ids[b_last]]
+    return "".join(out.tolist())
+
+
+def align_text(text: str | None, a: Tokens, b: Tokens, links: str = "ends") -> tuple[int, int, int, str, np.ndarray]:
+    """Tokens of A, tokens of B, groups, the groups as text, and links; nothing where the tokens don't hold the text's exact bytes."""
+    parts = []
     for stretch in stretches(text) if text else ():
-        ids = [np.array(t.encode(stretch), dtype=np.int32) for t in (a, b)]
-        if any(b"".join(map(t.texts.__getitem__, i.tolist())) != stretch.encode() for t, i in zip((a, b), ids)):
+        exact, a_list, b_list = stretch.encode(), a.encode(stretch), b.encode(stretch)
+        if not b"".join([a.texts[i] for i in a_list]) == exact == b"".join([b.texts[i] for i in b_list]):
             parts = []
             break
-        a_sizes, b_sizes, a_links, b_links = aligned(a.lengths[ids[0]], b.lengths[ids[1]], links)
-        parts.append([*ids, a_sizes, b_sizes, a_links + a_count, b_links + b_count])
-        a_count, b_count = a_count + len(ids[0]), b_count + len(ids[1])
-    return [np.concatenate(column).astype(np.int32) for column in zip(*parts)] or [np.zeros(0, dtype=np.int32)] * 6
-
-
-def _lists(arrays: list[np.ndarray]) -> pa.Array:
-    ends = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(arrays)))
+        a_ids, b_ids = np.array(a_list), np.array(b_list)
+        a_sizes, b_sizes, i, j = aligned(a.lengths[a_ids], b.lengths[b_ids], links)
+        parts.append((len(a_ids), len(b_ids), len(a_sizes), written(a, b, a_ids, b_ids, a_sizes, b_sizes), a_ids[i] << 32 | b_ids[j]))
+    if not parts:
+        return 0, 0, 0, "", np.zeros(0, dtype=np.int64)
+    n_a, n_b, n_groups, shown, pairs = zip(*parts)
+    return sum(n_a), sum(n_b), sum(n_groups), "".join(shown)[:-1], np.concatenate(pairs)
 
 
 def align(docs: DataFrame, tokenizer: str, model: bytes, links: str = "ends") -> DataFrame:
     """Tokens of every text under both tokenizers, in groups, with links between them.
 
-    Returns doc_id, a_ids and b_ids, a_sizes and b_sizes (tokens of each group), a_links and b_links (positions of linked
-    tokens, pair by pair; see ``aligned`` for ``links``).  All arrays are empty for texts that are null or empty or whose bytes a tokenizer
-    doesn't keep.  Every row stays, also one with a null or repeated doc_id.
+    Returns doc_id, n_a, n_b and n_groups; groups, as text: ids of A with commas, a bar, ids of B with commas, and a semicolon between
+    groups; and links, each as A's id times 2^32 plus B's id (see ``aligned`` for the kinds of ``links``).  Texts that are null or empty or whose
+    bytes a tokenizer doesn't keep have no tokens.  Every row stays, also one with a null or repeated doc_id.
     """
     if links not in LINKS:
         raise ValueError(f"links must be one of {LINKS}")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = byte_level(tokenizer), pieces(model)
-        names = ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes", "a_links", "b_links"]
 
-        def batch(rows: list) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([i for i, _ in rows], pa.int64()), *(_lists(list(c)) for c in zip(*(r for _, r in rows)))], names)
+        def batch(rows: list[tuple]) -> pa.RecordBatch:
+            doc_id, n_a, n_b, groups, shown, pairs = zip(*rows)
+            ends = pa.array(np.cumsum([0, *map(len, pairs)], dtype=np.int32))
+            return pa.RecordBatch.from_arrays([pa.array(doc_id, pa.int64()), pa.array(n_a), pa.array(n_b), pa.array(groups), pa.array(shown),
+                                               pa.ListArray.from_arrays(ends, pa.array(np.concatenate(pairs)))],
+                                              ["doc_id", "n_a", "n_b", "n_groups", "groups", "links"])
 
         rows, size = [], 0
         for given in batches:
             for i, text in zip(given.column(0), given.column(1)):
-                rows.append((i.as_py(), align_text(text.as_py(), a, b, links)))
-                size += sum(map(len, rows[-1][1]))
-                if size > 4 * STRETCH:
+                rows.append((i.as_py(), *align_text(text.as_py(), a, b, links)))
+                size += len(rows[-1][4])
+                if size > 8 * STRETCH:
                     yield batch(rows)
                     rows, size = [], 0
         if rows:
             yield batch(rows)
 
-    return docs.select("doc_id", "text").mapInArrow(run, ALIGNED)
-
-
-def _flat(batch: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray]:
-    """All values of a list column, and where each row's begin (one more at the end)."""
-    column = batch.column(batch.schema.get_field_index(name))
-    starts = np.concatenate([[0], np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
-    return column.flatten().to_numpy(), starts
-
-
-def _linked_ids(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ids of both tokens of every link, and the row each link belongs to."""
-    found = []
-    for side in "ab":
-        (ids, starts), (links, ends) = _flat(batch, f"{side}_ids"), _flat(batch, f"{side}_links")
-        row = np.repeat(np.arange(len(batch)), np.diff(ends))
-        found.append(ids[links + starts[row]].astype(np.int64))
-    return *found, row
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_a long, n_b long, n_groups long, groups string, links array<long>")
 
 
 def pair_counts(links: DataFrame) -> DataFrame:
-    """a_id, b_id and count: how often tokens with these ids are linked.  Each batch of rows sends a pair once."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b, _ = _linked_ids(batch)
-            keys, counts = np.unique(a << 32 | b, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys >> 32), pa.array(keys & 0xFFFFFFFF), pa.array(counts)], ["a_id", "b_id", "count"])
+    """link and count: how often tokens with these two ids are linked in the whole corpus."""
+    return links.select(F.explode("links").alias("link")).groupBy("link").count()
 
-    found = links.select("a_ids", "b_ids", "a_links", "b_links").mapInArrow(run, "a_id long, b_id long, count long")
-    return found.groupBy("a_id", "b_id").agg(F.sum("count").alias("count"))
 
+def with_counts(links: DataFrame) -> DataFrame:
+    """``links`` with n_best and count_sum in place of links.
 
-def group_text(a_ids: np.ndarray, b_ids: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> str:
-    """Groups as text: ids of A with commas, a bar, ids of B with commas; groups are set apart by semicolons."""
-    a_last, b_last = np.cumsum(a_sizes) - 1, np.cumsum(b_sizes) - 1
-    signs = np.full((2, max(len(a_ids), len(b_ids))), ",")
-    signs[0, a_last], signs[1, b_last] = "|", ";"
-    # A token's place counts the tokens of the other tokenizer that are written before it.
-    places = [np.arange(len(a_ids)) + np.repeat(b_last - b_sizes + 1, a_sizes), np.arange(len(b_ids)) + np.repeat(a_last + 1, b_sizes)]
-    ids, ends = np.empty(len(a_ids) + len(b_ids), dtype=np.int64), np.empty(len(a_ids) + len(b_ids), dtype="U1")
-    for place, side, sign in zip(places, (a_ids, b_ids), signs):
-        ids[place], ends[place] = side, sign[:len(side)]
-    return "".join([f"{i}{s}" for i, s in zip(ids.tolist(), ends.tolist())])[:-1]
-
-
-def alignment_digests(links: DataFrame) -> DataFrame:
-    """Per row of ``align``: n_a, n_b, n_groups, n_links, n_best, count_sum and groups_sha256.
-
-    A link's count is that of its two ids in all of ``links``; n_best counts the links whose count is the highest that its B id has.
+    A link's count is that of its two ids in the whole corpus; n_best counts the links whose count is the highest that its B id has.
     Of two tokens that end together, one is the end of the other.  So there are no more pairs than
     both vocabularies have ends of tokens (some hundred thousand), whatever the corpus, and their counts can go to every task.
     """
-    counts = pair_counts(links).toArrow()
-    a, b, count = (counts[name].to_numpy() for name in ("a_id", "b_id", "count"))
-    order = np.argsort(a << 32 | b)
-    keys, count = (a << 32 | b)[order], count[order]
-    best = np.zeros(int(b.max(initial=0)) + 1, dtype=np.int64)
+    counts = pair_counts(links).orderBy("link").toArrow()
+    keys, count = counts["link"].to_numpy(), counts["count"].to_numpy()
+    best = np.zeros(int((keys & 0xFFFFFFFF).max(initial=0)) + 1, dtype=np.int64)
     np.maximum.at(best, keys & 0xFFFFFFFF, count)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b, row = _linked_ids(batch)
-            own = count[np.searchsorted(keys, a << 32 | b)] if len(a) else np.zeros(0, dtype=np.int64)
-            sums = np.zeros((2, len(batch)), dtype=np.int64)
-            np.add.at(sums[0], row, own == best[b])
-            np.add.at(sums[1], row, own)
-            columns = [_flat(batch, name) for name in ("a_ids", "b_ids", "a_sizes", "b_sizes")]
-            digests = []
-            for i in range(len(batch)):
-                parts = [values[starts[i]:starts[i + 1]] for values, starts in columns]
-                digests.append(hashlib.sha256(group_text(*parts).encode()).hexdigest() if len(parts[0]) else "")
-            sizes = [np.diff(starts) for _, starts in (columns[0], columns[1], columns[2], _flat(batch, "a_links"))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(v.astype(np.int64)) for v in (*sizes, *sums)), pa.array(digests, pa.string())],
-                                             ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
-
-    return links.mapInArrow(run, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
+    @F.arrow_udf("struct<n_best:long,count_sum:long>")
+    def sums(links: pa.Array) -> pa.Array:
+        out = np.zeros((2, len(links)), dtype=np.int64)
+        for row, pairs in enumerate(links):
+            link = pairs.values.to_numpy()
+            own = count[np.searchsorted(keys, link)] if len(link) else link
+            out[:, row] = np.sum(own == best[link & 0xFFFFFFFF]), np.sum(own)
+        return pa.StructArray.from_arrays([pa.array(out[0]), pa.array(out[1])], ["n_best", "count_sum"])
+
+    return links.withColumn("_sums", sums("links")).select(*[c for c in links.columns if c != "links"], "_sums.n_best", "_sums.count_sum")
 
 
 def document_alignment(spark: SparkSession, folder: str, tokenizer: str | None = None, model: str | None = None) -> DataFrame:
@@ -275,5 +251,8 @@ def document_alignment(spark: SparkSession, folder: str, tokenizer: str | None =
     with open(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         b = file.read()
     path = scratch_path(spark, "token-links")
-    align(read_table(spark, folder, "documents"), a, b).write.option("compression", "zstd").parquet(path)
-    return alignment_digests(spark.read.parquet(path))
+    links = align(read_table(spark, folder, "documents"), a, b)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    (links.select("doc_id", "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"), digest.alias("groups_sha256"), "links")
+     .write.option("compression", "zstd").parquet(path))
+    return with_counts(spark.read.parquet(path)).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 import random
 from collections import Counter
@@ -48,31 +47,34 @@ def test_links_equal_plain_loops():
             assert b_sizes.tolist() == np.bincount(np.searchsorted(common, b_ends)).tolist()
 
 
+def token_ids(groups: str, side: int) -> list[int]:
+    return [int(i) for g in groups.split(";") for i in g.split("|")[side].split(",")]
+
+
 def test_long_texts_are_cut_where_no_token_goes_on(files):
     a, b = alignment.byte_level(files[0]), alignment.pieces(files[1])
     text = "".join(random.Random(1).choices(["word", "Über", " ", "  ", "\n", ".", "7", " ja"], k=200_000))
-    a_ids, b_ids, *_ = alignment.align_text(text, a, b)
-    library = Tokenizer.from_str(files[0])
-    assert a_ids.tolist() == library.encode(" " + text, add_special_tokens=False).ids
-    assert b_ids.tolist() == sentencepiece.SentencePieceProcessor(model_proto=files[1]).encode(text)
+    n_a, n_b, _, groups, _ = alignment.align_text(text, a, b)
+    ids = Tokenizer.from_str(files[0]).encode(" " + text, add_special_tokens=False).ids
+    assert token_ids(groups, 0) == ids and n_a == len(ids)
+    assert token_ids(groups, 1) == sentencepiece.SentencePieceProcessor(model_proto=files[1]).encode(text)
 
 
-def test_digests_of_odd_rows(spark, files):
+def test_odd_rows(spark, files):
+    a, b = alignment.byte_level(files[0]), alignment.pieces(files[1])
     texts = ["Straße <|endoftext|> und so", "the 'unaligned' tokenization", "a▁b", None, "", " ", "the", "the"]
     docs = spark.createDataFrame([(i if i != 7 else None, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, n_a int")
-    links = alignment.align(docs, *files).cache()
-    rows = {r.doc_id: r for r in links.collect()}
-    counts, shown = Counter(), {}
-    for i, r in rows.items():
-        counts.update((r.a_ids[x], r.b_ids[y]) for x, y in zip(r.a_links, r.b_links))
-        a, b = iter(r.a_ids), iter(r.b_ids)
-        groups = [",".join(str(next(a)) for _ in range(n)) + "|" + ",".join(str(next(b)) for _ in range(m)) for n, m in zip(r.a_sizes, r.b_sizes)]
-        shown[i] = hashlib.sha256(";".join(groups).encode()).hexdigest() if groups else ""
-    best = {b: max(n for (_, y), n in counts.items() if y == b) for _, b in counts}
-    got = {r.doc_id: r for r in alignment.alignment_digests(links).collect()}
-    assert len(got) == 8 and all(got[i].n_a == 0 and got[i].groups_sha256 == "" for i in (2, 3, 4)) and got[5].n_a > 0
-    for i, r in rows.items():
-        pairs = [(r.a_ids[x], r.b_ids[y]) for x, y in zip(r.a_links, r.b_links)]
-        assert (got[i].n_groups, got[i].n_links, got[i].groups_sha256) == (len(r.a_sizes), len(pairs), shown[i])
-        assert (got[i].n_best, got[i].count_sum) == (sum(counts[p] == best[p[1]] for p in pairs), sum(counts[p] for p in pairs))
-    assert alignment.alignment_digests(alignment.align(docs.limit(0), *files)).count() == 0
+    rows = {r.doc_id: r for r in alignment.align(docs, *files).collect()}
+    assert len(rows) == 8 and all(rows[i].n_a == 0 and rows[i].groups == "" and not rows[i].links for i in (2, 3, 4))
+    counts = Counter(link for r in rows.values() for link in r.links)
+    best = {link & 0xFFFFFFFF: max(n for other, n in counts.items() if (other ^ link) & 0xFFFFFFFF == 0) for link in counts}
+    for i in (0, 1, 5, 6, None):
+        ends = [[], []]
+        for side, tokens in enumerate((a, b)):
+            ids = token_ids(rows[i].groups, side)
+            assert b"".join(tokens.texts[t] for t in ids) == f" {texts[7 if i is None else i]}".encode()
+            ends[side] = dict(zip(accumulate(len(tokens.texts[t]) for t in ids), ids))
+        assert rows[i].links == [t << 32 | ends[1][at] for at, t in ends[0].items() if at in ends[1]] and len(rows[i].links) == rows[i].n_groups
+    got = {r.doc_id: (r.n_best, r.count_sum) for r in alignment.with_counts(alignment.align(docs, *files)).collect()}
+    assert got == {i: (sum(counts[x] == best[x & 0xFFFFFFFF] for x in r.links), sum(counts[x] for x in r.links)) for i, r in rows.items()}
+    assert alignment.with_counts(alignment.align(docs.limit(0), *files)).count() == 0

@@ -22,6 +22,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
@@ -30,7 +31,7 @@ from tokenizers import Tokenizer
 from spanlake.sources.tables import read_table
 
 SLAB = 1 << 20           # bytes of text whose words are looked at together
-REMEMBERED = 48 << 20    # bytes of words that a task remembers before it starts anew
+REMEMBERED = 200_000     # distinct words that a task remembers before it starts anew
 SIDE_BY_SIDE = 64        # words of up to so many symbols are merged many at a time
 _NONE = 1 << 62
 _SPACE = re.compile(rb"\s")
@@ -140,6 +141,20 @@ def merged_side_by_side(words: np.ndarray, merges: Merges) -> np.ndarray:
     return symbols[:, :size]
 
 
+def _plain_pattern(rules: dict) -> regex.Pattern | None:
+    """The file's pattern of words, if lower case and this pattern are all that its rules do to words of plain letters and signs.
+
+    Such words then need no detour through the library, which gives the same.
+    """
+    normal = (rules["normalizer"] or {}).get("normalizers", [])
+    split = (rules["pre_tokenizer"] or {}).get("pretokenizers", [])
+    if ([n["type"] for n in normal] == ["NFC", "Replace", "Lowercase"] and normal[1]["pattern"] == {"Regex": r"\s+"}
+            and [p["type"] for p in split] == ["Split", "ByteLevel"] and "Regex" in split[0]["pattern"] and split[0]["invert"]
+            and split[0]["behavior"] == "Removed" and not split[1]["use_regex"] and not split[1]["add_prefix_space"]):
+        return regex.compile(split[0]["pattern"]["Regex"])
+    return None
+
+
 class WordEncoder:
     """Ids of words; special tokens are found inside words, as they stand in the text."""
 
@@ -155,9 +170,9 @@ class WordEncoder:
         self.special = {t["content"]: t["id"] for t in added}
         longest_first = sorted(self.special, key=len, reverse=True)
         self.cut = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if added else None
+        self.plain = _plain_pattern(rules)
         self.words: dict[bytes, tuple] = {}
         self.pieces: dict[str, tuple] = {}
-        self.held = 0
 
     def _learn_pieces(self, pieces: set[str]) -> None:
         sizes = defaultdict(list)
@@ -182,6 +197,8 @@ class WordEncoder:
         for part in self.cut.split(text) if self.cut else [text]:
             if part in self.special:
                 out.append(self.special[part])
+            elif self.plain and part.isascii() and part.isprintable():
+                out += self.plain.findall(part.lower())
             elif part:
                 normal = self.library.normalizer.normalize_str(part) if self.library.normalizer else part
                 out += [piece for piece, _ in self.library.pre_tokenizer.pre_tokenize_str(normal)]
@@ -189,10 +206,7 @@ class WordEncoder:
 
     def learn(self, words: set[bytes]) -> None:
         """Work out the ids of all new ``words``, without white space of plain ASCII in them."""
-        if self.held > REMEMBERED:
-            self.words, self.pieces, self.held = {}, {}, 0
         parts = {word: self._parts(word) for word in words if word not in self.words}
-        self.held += sum(map(len, parts))
         self._learn_pieces({p for found in parts.values() for p in found if isinstance(p, str) and p not in self.pieces})
         for word, found in parts.items():
             self.words[word] = tuple(chain.from_iterable(self.pieces[p] if isinstance(p, str) else (p,) for p in found))
@@ -202,6 +216,8 @@ class WordEncoder:
         out, waiting, size = [], [], 0
 
         def finish() -> None:
+            if len(self.words) > REMEMBERED:
+                self.words, self.pieces = {}, {}
             self.learn(set(chain.from_iterable(words for _, words in waiting)))
             for number, words in waiting:
                 out[number].append(np.fromiter(chain.from_iterable(map(self.words.__getitem__, words)), dtype=np.int32))
@@ -258,7 +274,7 @@ def decoded(ids: Column, tokenizer: str) -> Column:
         names, decoder = encoder.names, encoder.library.decoder
         join = decoder.decode if decoder else " ".join
         return pa.array([None if ids is None else join([names[i] for i in ids if i in names])
-                         for ids in (a.as_py() for a in arrays)], pa.string())
+                         for ids in (a.values.to_numpy().tolist() if a.is_valid else None for a in arrays)], pa.string())
 
     return text(ids)
 

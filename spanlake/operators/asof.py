@@ -47,6 +47,33 @@ def asof_best(queries: DataFrame, candidates: DataFrame, keys: Sequence[str],
                       *[F.col(f"_best._c_{c}").alias(prefix + c) for c in carry])
 
 
+def newest_other_ended(spans: DataFrame, key: str, start: str, end: str, quality: Sequence[str], carry: Sequence[str],
+                       prefix: str = "prev_") -> DataFrame:
+    """For each span, the greatest by ``quality`` among the other spans of its ``key`` that ended by its start.
+
+    Returns the rows of ``spans`` with ``prefix + c`` for every ``c`` in ``carry`` (null when there is none).  ``quality`` must end in
+    a column that no two spans of a key share.  Every span appears twice in one time order per key: at its end as a candidate, at
+    its start as a question.  The two greatest candidates so far are kept, as the greatest may be the span itself.
+    """
+    packed = F.struct(*[F.col(c).alias(f"_q{i}") for i, c in enumerate(quality)], *[F.col(c).alias(f"_c_{c}") for c in carry])
+    own = F.struct(*spans.columns)
+    twice = spans.select(F.explode(F.array(
+        F.struct(F.col(key).alias("_key"), F.col(end).alias("_t"), F.lit(0).alias("_side"), packed.alias("_cand"), own.alias("_row")),
+        F.struct(F.col(key).alias("_key"), F.col(start).alias("_t"), F.lit(1).alias("_side"), packed.alias("_cand"), own.alias("_row")))
+    ).alias("_e")).select("_e.*")
+    order = Window.partitionBy("_key").orderBy("_t", "_side")
+    so_far, before = order.rowsBetween(Window.unboundedPreceding, 0), order.rowsBetween(Window.unboundedPreceding, -1)
+    candidate = F.when(F.col("_side") == 0, F.col("_cand"))
+    best = (twice.withColumn("_best", F.max(candidate).over(so_far)).withColumn("_earlier", F.max(candidate).over(before))
+            # Of a new candidate and the greatest before it, the lesser may be the second greatest.
+            .withColumn("_second", F.max(F.when((F.col("_side") == 0) & F.col("_earlier").isNotNull(),
+                                               F.least("_cand", "_earlier"))).over(so_far)))
+    last = f"_q{len(quality) - 1}"
+    found = F.when(F.col("_best")[last] == F.col("_cand")[last], F.col("_second")).otherwise(F.col("_best"))
+    return (best.where("_side = 1").withColumn("_found", found)
+            .select("_row.*", *[F.col("_found")[f"_c_{c}"].alias(prefix + c) for c in carry]))
+
+
 def valid_at(df: DataFrame, spans: DataFrame, keys: Sequence[str], point: str,
              eff: str = "eff_ts", term: str = "term_ts") -> DataFrame:
     """Rows of ``df`` joined to the spans of the same keys holding ``point``, half-open."""

@@ -1,42 +1,46 @@
 """Gaps between consecutive rows of a time-ordered sequence.
 
 A global ``lead`` over an unpartitioned window moves every row into one task.
-Here the sequence is cut into time buckets: ``lead`` runs inside each
-(partition, bucket), and the last row of a bucket takes the first time of
-the next non-empty bucket from a small per-bucket summary (a partial
-aggregate, one row per bucket).  The result equals the global ``lead``.
+Here the rows are cut into time ranges of about equal size, whatever their times: ``lead`` runs
+inside each range, and the last row of a range takes the first time of the
+next range from a summary with one row per range.  The result equals the global ``lead``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanlake.functions.timefns import epoch_micros, micros_between
+from spanlake.functions.timefns import micros_between
+from spanlake.session import checkpointed
 
-DEFAULT_BUCKET_MICROS = 3_600 * 1_000_000
 
+def in_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``df`` with ``_range``, the number of the range of ``order`` that a row lies in; ranges hold about as many rows each.
 
-def with_next_time(df: DataFrame, ts: str, tiebreak: str, partition_by: Sequence[str] = (),
-                   bucket_micros: int = DEFAULT_BUCKET_MICROS) -> DataFrame:
+    The result is stored: range bounds are sampled anew on each evaluation, so everything that uses ``_range`` must start from one.
+    """
+    return checkpointed(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+
+
+def with_next_time(df: DataFrame, ts: str, tiebreak: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Adds ``next_ts`` (the next row's ``ts`` in (``ts``, ``tiebreak``) order within
     ``partition_by``; null on the last row) and ``first_ts`` (the partition's first ``ts``)."""
     parts = list(partition_by)
-    bucketed = df.withColumn("_bucket", F.floor(epoch_micros(ts) / F.lit(bucket_micros)))
-    inner = Window.partitionBy(*parts, "_bucket").orderBy(F.col(ts), F.col(tiebreak))
-    stepped = bucketed.withColumn("_lead", F.lead(F.col(ts)).over(inner))
+    ranged = in_ranges(df, [*parts, ts, tiebreak])
+    inner = Window.partitionBy(*parts, "_range").orderBy(ts, tiebreak)
+    stepped = ranged.withColumn("_lead", F.lead(ts).over(inner))
 
-    summary = bucketed.groupBy(*parts, "_bucket").agg(F.min(F.col(ts)).alias("_bucket_first"))
-    across = Window.partitionBy(*parts).orderBy("_bucket")
     whole = Window.partitionBy(*parts)
-    summary = summary.select(*parts, "_bucket",
-                             F.lead("_bucket_first").over(across).alias("_next_bucket_first"),
-                             F.min("_bucket_first").over(whole).alias("first_ts"))
-    joined = stepped.join(summary, [*parts, "_bucket"], "inner")
-    return (joined.withColumn("next_ts", F.coalesce(F.col("_lead"), F.col("_next_bucket_first")))
-            .drop("_bucket", "_lead", "_next_bucket_first"))
+    summary = (ranged.groupBy(*parts, "_range").agg(F.min(ts).alias("_first"))
+               .select(F.struct(*parts, "_range").alias("_key"), F.lead("_first").over(whole.orderBy("_range")).alias("_next"),
+                       F.min("_first").over(whole).alias("first_ts")))
+    same = reduce(lambda a, b: a & b, [stepped[c].eqNullSafe(summary["_key"][c]) for c in [*parts, "_range"]])
+    return (stepped.join(summary, same).withColumn("next_ts", F.coalesce("_lead", "_next"))
+            .select(*df.columns, "first_ts", "next_ts"))
 
 
 def runtime_micros(ts: str = "log_ts") -> "F.Column":

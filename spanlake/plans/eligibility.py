@@ -11,13 +11,10 @@ termination has had no letter, spouses whose latest separation has had no
 letter, and dependants who reach the age limit.  ``termination_letters``
 unions them and removes members still covered or never eligible.
 
-Plan shape: every lookup that is a "latest / first event" is a partial
-aggregate per subscriber or member; span tests are reduced to per
-(member, group, category) flags before joining; attribute tests are applied
-to the distinct (group, date) pairs that need them, so the large group never
-concentrates a join on one key.  Repeated event rows (same ``row_id``) are
-identical, so no step depends on their multiplicity and none is removed
-before the populations are built.
+Plan shape: each population reads a table once per kind of question.  A group is one row with its flag spans in an array; a person's
+events are gathered in one aggregate, and "latest", "first" and "previous" are picked from the array; span tests are reduced to
+per (member, group, category) flags before joining.  Repeated event rows (same ``row_id``) are
+identical and fall together when gathered.
 """
 
 from __future__ import annotations
@@ -30,8 +27,7 @@ from pyspark.sql import functions as F
 
 from spanlake.functions.codes import as_int, code, never, ts_lit
 from spanlake.functions.timefns import age_month_bounds
-from spanlake.operators.asof import asof_best
-from spanlake.operators.keyed import dense_rank_by_day, latest_per_key
+from spanlake.operators.keyed import latest_per_key
 from spanlake.sources.tables import Tables
 
 OUTPUT = ["subscriber_id", "member_id", "group_id", "term_ts", "source_id"]
@@ -96,35 +92,27 @@ def _not_reason(reasons) -> Column:
     return ~F.col("rsn").isin(list(reasons))
 
 
-def require_group_attributes(groups: DataFrame, attrs: DataFrame, rules: LetterRules = LetterRules()) -> DataFrame:
-    """Groups not terminated, of an allowed size, in the target state, with both
-    attribute rows (and the group) unexpired at the run time."""
-    live = attrs.filter((F.col("term_ts") > rules.run) & (F.col("group_term_ts") > rules.run))
-    sized = live.filter((code("element") == "GRSZ") & as_int("value").isin(list(rules.group_sizes)))
-    stated = live.filter((code("element") == "CTST") & (code("value") == rules.state))
-    return (groups.filter(code("status") != "TM")
-            .join(sized.select("group_key"), "group_key", "left_semi")
-            .join(stated.select("group_key"), "group_key", "left_semi")
-            .select("group_key", "group_id"))
-
+def letter_groups(groups: DataFrame, attrs: DataFrame, rules: LetterRules = LetterRules()) -> DataFrame:
+    """Groups that letters are for, one row each: not terminated, of an allowed size, in the target state, with both
+    attribute rows (and the group) unexpired at the run time.  ``flagged`` holds the spans in which a group carries the ORCN flag."""
+    element, value = code("element"), code("value")
+    live = (F.col("term_ts") > rules.run) & (F.col("group_term_ts") > rules.run)
+    facts = attrs.groupBy("group_key").agg(
+        F.max(live & (element == "GRSZ") & as_int("value").isin(list(rules.group_sizes))).alias("_sized"),
+        F.max(live & (element == "CTST") & (value == rules.state)).alias("_stated"),
+        F.collect_set(F.when((element == "ORCN") & (value == "Y"), F.struct("eff_ts", "term_ts"))).alias("flagged"))
+    return (groups.filter(code("status") != "TM").join(facts.filter("_sized AND _stated"), "group_key")
+            .select("group_key", "group_id", "flagged"))
 
-def orcn_rows(attrs: DataFrame) -> DataFrame:
-    """Attribute spans during which a group carries the ORCN flag."""
-    return (attrs.filter((code("element") == "ORCN") & (code("value") == "Y"))
-            .select("group_key", F.col("eff_ts").alias("_a_eff"), F.col("term_ts").alias("_a_term")))
 
+def require_group_attributes(groups: DataFrame, attrs: DataFrame, rules: LetterRules = LetterRules()) -> DataFrame:
+    """Key and id of the groups that letters are for."""
+    return letter_groups(groups, attrs, rules).select("group_key", "group_id")
 
-def with_orcn_at(df: DataFrame, attrs: DataFrame, point: str) -> DataFrame:
-    """Rows of ``df`` whose group has ORCN = Y valid (half-open) at ``point``.
 
-    The interval test runs on the distinct (group, date) pairs only, which are
-    then semi-joined back on both columns.
-    """
-    pairs = df.select("group_key", F.col(point).alias("_p")).distinct()
-    ok = (pairs.join(orcn_rows(attrs), "group_key")
-          .filter((F.col("_a_eff") <= F.col("_p")) & (F.col("_p") < F.col("_a_term")))
-          .select("group_key", "_p").distinct())
-    return df.join(ok.withColumnRenamed("_p", point), ["group_key", point], "left_semi")
+def flagged_on(point: str) -> Column:
+    """Whether one of the group's flag spans holds ``point`` (half-open)."""
+    return F.exists("flagged", lambda span: (span["eff_ts"] <= F.col(point)) & (F.col(point) < span["term_ts"]))
 
 
 def letter_high_water(history: DataFrame, letter_id: str | None = None) -> DataFrame:
@@ -161,64 +149,66 @@ def span_flags(spans: DataFrame, rules: LetterRules, nonzero: bool) -> DataFrame
         F.max(F.coalesce(F.col("elig") == "N", F.lit(False))).alias("any_n"))
 
 
-def _population(members: DataFrame, groups_q: DataFrame, relations) -> DataFrame:
+def _population(members: DataFrame, groups: DataFrame, relations) -> DataFrame:
     return (members.filter(code("relation").isin(list(relations)))
-            .join(groups_q, "group_key")
-            .select("member_id", "subscriber_id", "group_key", "group_id", "source_id", "birth_ts"))
+            .join(groups, "group_key")
+            .select("member_id", "subscriber_id", "group_key", "group_id", "source_id", "birth_ts", "flagged"))
 
 
-# Populations.
+def _in_group(events: Column) -> Column:
+    """The events of an array that belong to the row's own group."""
+    return F.filter(events, lambda e: e["group_key"] == F.col("group_key"))
+
+
+# Populations.  A person's history is a bounded set of events, so each person's events are gathered once and all picks are
+# made from them.
 
 def subscriber_terminations(m: Membership, rules: LetterRules = LetterRules()) -> DataFrame:
     """Subscribers whose latest termination has had no letter, with the least qualifying date."""
-    groups_q = require_group_attributes(m.employer_groups, m.group_attributes, rules)
-    subs = _population(m.members, groups_q, ["M"]).drop("birth_ts")
-    ev = events(m.enrollment_events).filter((F.col("level") == "S") & (F.col("cat") != "X"))
-
-    terms = ev.filter(F.col("etype").isin("TM", "SE") & _not_reason(rules.subscriber_excluded_reasons))
-    ranked = dense_rank_by_day(terms.select("row_id", "subscriber_id", "group_key", "eff_ts", "entered_ts"),
-                               "subscriber_id", "entered_ts", max_rank=2)
-    cur = ranked.filter(F.col("day_rank") == 1).select(
-        "subscriber_id", "group_key", F.col("eff_ts").alias("cur_eff"), F.col("entered_ts").alias("cur_entered"))
-    prev = (ranked.filter(F.col("day_rank") == 2).groupBy("subscriber_id", "group_key")
-            .agg(F.min("eff_ts").alias("prev_eff")))
-
-    # First selection and latest reinstatement per subscriber in one partial aggregate.
+    subs = _population(m.members, letter_groups(m.employer_groups, m.group_attributes, rules), ["M"]).drop("birth_ts")
+    ev = events(m.enrollment_events).filter((F.col("level") == "S") & (F.col("cat") != "X") &
+                                            F.col("etype").isin("TM", "SE", "SL", "RI"))
+    ends = F.col("etype").isin("TM", "SE") & _not_reason(rules.subscriber_excluded_reasons)
     pick = F.struct("entered_ts", "row_id", "group_key", "cat", "eff_ts")
-    picks = (ev.filter(F.col("etype").isin("SL", "RI")).groupBy("subscriber_id")
-             .agg(F.min(F.when(F.col("etype") == "SL", pick)).alias("sl"),
-                  F.max(F.when(F.col("etype") == "RI", pick)).alias("ri")))
-    sel_rein = picks.select("subscriber_id", F.col("sl.group_key").alias("sl_group"), F.col("sl.cat").alias("sl_cat"),
-                            F.col("sl.eff_ts").alias("sl_eff"), F.col("ri.group_key").alias("ri_group"),
-                            F.col("ri.cat").alias("ri_cat"), F.col("ri.eff_ts").alias("ri_eff"))
-
-    cand = subs.join(cur, ["subscriber_id", "group_key"])
-    cand = with_orcn_at(cand, m.group_attributes, "cur_eff")
-    cand = _with_last_letter(cand, m.letter_history, rules)
+    picks = ev.groupBy("subscriber_id").agg(
+        F.collect_set(F.when(ends, F.struct(F.to_date("entered_ts").alias("day"), "group_key", "eff_ts", "entered_ts"))).alias("ends"),
+        F.min(F.when(F.col("etype") == "SL", pick)).alias("sl"), F.max(F.when(F.col("etype") == "RI", pick)).alias("ri"))
+    # Days are ranked over all of a subscriber's groups; the group is matched afterwards.
+    picks = picks.withColumn("last_day", F.array_max("ends")["day"])
+    picks = picks.withColumn("day_before", F.array_max(F.filter("ends", lambda e: e["day"] < F.col("last_day")))["day"])
+
+    cand = subs.join(picks, "subscriber_id").withColumn("ends", _in_group(F.col("ends")))
+    before = F.filter("ends", lambda e: e["day"] == F.col("day_before"))
+    cand = (cand.withColumn("prev_eff", F.array_min(F.transform(before, lambda e: e["eff_ts"])))
+            .withColumn("cur", F.explode(F.filter("ends", lambda e: e["day"] == F.col("last_day"))))
+            .select("subscriber_id", "member_id", "group_key", "group_id", "source_id", "flagged", "sl", "ri", "prev_eff",
+                    F.col("cur.eff_ts").alias("cur_eff"), F.col("cur.entered_ts").alias("cur_entered")))
+    cand = _with_last_letter(cand.filter(flagged_on("cur_eff")).drop("flagged"), m.letter_history, rules)
     cand = cand.filter((F.col("cur_entered") > F.col("last_created")) & (F.col("cur_entered") >= ts_lit(rules.go_live)))
     cand = cand.join(span_flags(m.coverage_spans, rules, nonzero=True), ["member_id", "group_key"])
-    cand = (cand.join(prev, ["subscriber_id", "group_key"], "left")
-            .join(sel_rein, "subscriber_id", "left"))
-    sl_eff = F.when((F.col("sl_group") == F.col("group_key")) & (F.col("sl_cat") == F.col("cat")), F.col("sl_eff"))
-    ri_eff = F.when((F.col("ri_group") == F.col("group_key")) & (F.col("ri_cat") == F.col("cat")), F.col("ri_eff"))
-    n_branch = (F.col("any_n") & (F.col("cur_eff") > sl_eff) &
-                F.coalesce(ri_eff, F.col("cur_eff")).between(F.coalesce(F.col("prev_eff"), F.col("cur_eff")),
-                                                             F.col("cur_eff")))
+
+    def own(event: str) -> Column:
+        same = (F.col(event)["group_key"] == F.col("group_key")) & (F.col(event)["cat"] == F.col("cat"))
+        return F.when(same, F.col(event)["eff_ts"])
+
+    n_branch = (F.col("any_n") & (F.col("cur_eff") > own("sl")) &
+                F.coalesce(own("ri"), F.col("cur_eff")).between(F.coalesce(F.col("prev_eff"), F.col("cur_eff")),
+                                                                F.col("cur_eff")))
     ok = cand.filter(F.col("any_y") | F.coalesce(n_branch, F.lit(False)))
     return (ok.groupBy("subscriber_id", "member_id", "group_id", "source_id")
             .agg(F.min("cur_eff").alias("term_ts")).select(*OUTPUT))
 
 
-def _subscriber_event_candidates(ev: DataFrame, etype: str, rules: LetterRules) -> DataFrame:
-    """Subscriber events of one type that apply to a spouse's family."""
-    return ev.filter((F.col("level") == "S") & (F.col("etype") == etype) & (F.col("cat") != "X") &
-                     _not_reason(rules.subscriber_excluded_reasons) & F.col("fam").isin(list(rules.family_indicators)))
+def _for_family(rules: LetterRules) -> Column:
+    """Subscriber events that apply to a spouse too."""
+    return ((F.col("level") == "S") & (F.col("cat") != "X") & _not_reason(rules.subscriber_excluded_reasons) &
+            F.col("fam").isin(list(rules.family_indicators)))
 
 
 def preferred_reinstatement(spouses: DataFrame, ev: DataFrame, rules: LetterRules) -> DataFrame:
     """Per spouse (member_id, subscriber_id, group_key): the subscriber's latest
     reinstatement in the spouse's group if any, else the spouse's own latest."""
-    sub = latest_per_key(_subscriber_event_candidates(ev, "RI", rules), ["subscriber_id", "group_key"],
+    sub = latest_per_key(ev.filter(_for_family(rules) & (F.col("etype") == "RI")), ["subscriber_id", "group_key"],
                          ["entered_ts", "row_id"], ["row_id", "eff_ts"])
     own_ev = ev.filter((F.col("level") == "M") & (F.col("etype") == "RI") & (F.col("cat") != "X") &
                        _not_reason(rules.member_excluded_reasons))
@@ -238,30 +228,28 @@ def preferred_reinstatement(spouses: DataFrame, ev: DataFrame, rules: LetterRule
 
 def spouse_terminations(m: Membership, rules: LetterRules = LetterRules()) -> DataFrame:
     """Spouses whose latest separation has had no letter; subscriber events win over the spouse's own."""
-    groups_q = require_group_attributes(m.employer_groups, m.group_attributes, rules)
-    spouses = _population(m.members, groups_q, ["H", "W"]).drop("birth_ts")
+    spouses = _population(m.members, letter_groups(m.employer_groups, m.group_attributes, rules), ["H", "W"]).drop("birth_ts")
     ev = events(m.enrollment_events)
-    own = ev.filter((F.col("level") == "M") & (F.col("cat") != "X") & _not_reason(rules.member_excluded_reasons))
-
-    cur = latest_per_key(own.filter(F.col("etype") == "SE"), ["member_id"], ["entered_ts", "row_id"],
-                         ["group_key", "eff_ts", "entered_ts"])
-    cand = spouses.join(cur.select("member_id", "group_key", F.col("eff_ts").alias("cur_eff"),
-                                   F.col("entered_ts").alias("cur_entered")), ["member_id", "group_key"])
-    cand = with_orcn_at(cand, m.group_attributes, "cur_eff")
+    event = F.struct("entered_ts", "row_id", "group_key", "eff_ts")
+    own = ev.filter((F.col("level") == "M") & (F.col("cat") != "X") & F.col("etype").isin("SE", "RI") &
+                    _not_reason(rules.member_excluded_reasons))
+    own = own.groupBy("member_id").agg(F.collect_set(F.when(F.col("etype") == "SE", event)).alias("ends"),
+                                       F.collect_set(F.when(F.col("etype") == "RI", event)).alias("returns"))
+    family = ev.filter(_for_family(rules) & F.col("etype").isin("RI", "TM")).groupBy("subscriber_id", "group_key").agg(
+        F.max(F.when(F.col("etype") == "RI", event)).alias("sub_return"), F.max(F.when(F.col("etype") == "TM", event)).alias("sub_end"))
+
+    # The latest separation counts over all groups; it must then be one of the spouse's own group.
+    cand = (spouses.join(own, "member_id").withColumn("cur", F.array_max("ends"))
+            .filter(F.col("cur.group_key") == F.col("group_key"))
+            .withColumn("cur_eff", F.col("cur.eff_ts")).withColumn("cur_entered", F.col("cur.entered_ts")))
+    earlier = F.filter(_in_group(F.col("ends")), lambda e: e["eff_ts"] < F.col("cur_eff"))
+    cand = (cand.filter(flagged_on("cur_eff")).withColumn("own_end", F.array_max(earlier))
+            .withColumn("own_return", F.array_max(_in_group(F.col("returns")))).drop("flagged", "ends", "returns", "cur"))
     cand = _with_last_letter(cand, m.letter_history, rules)
     cand = cand.filter((F.col("cur_entered") > F.col("last_created")) & (F.col("cur_entered") >= ts_lit(rules.go_live)))
-
-    rein = preferred_reinstatement(cand, ev, rules).select("member_id", F.col("eff_ts").alias("r_eff"))
-    sub_tm = latest_per_key(_subscriber_event_candidates(ev, "TM", rules), ["subscriber_id", "group_key"],
-                            ["entered_ts", "row_id"], ["eff_ts"]).withColumnRenamed("eff_ts", "p_sub_eff")
-    own_prior = asof_best(cand.select("member_id", "group_key", "cur_eff"),
-                          own.filter(F.col("etype") == "SE"), ["member_id", "group_key"],
-                          "cur_eff", "eff_ts", ["entered_ts", "row_id"], ["eff_ts"], inclusive=False,
-                          prefix="p_own_")
-    cand = (cand.join(rein, "member_id", "left")
-            .join(sub_tm, ["subscriber_id", "group_key"], "left")
-            .join(own_prior, ["member_id", "group_key", "cur_eff"], "left")
-            .withColumn("p_eff", F.coalesce("p_sub_eff", "p_own_eff_ts")))
+    cand = (cand.join(family, ["subscriber_id", "group_key"], "left")
+            .withColumn("r_eff", F.coalesce("sub_return", "own_return")["eff_ts"])
+            .withColumn("p_eff", F.coalesce("sub_end", "own_end")["eff_ts"]))
     cand = cand.join(span_flags(m.coverage_spans, rules, nonzero=True), ["member_id", "group_key"])
     n_branch = F.col("any_n") & (F.col("r_eff").between(F.col("p_eff"), F.col("cur_eff")) |
                                  (F.col("r_eff").isNull() & F.col("p_eff").isNull()))
@@ -272,37 +260,27 @@ def spouse_terminations(m: Membership, rules: LetterRules = LetterRules()) -> Da
 
 def dependent_age_outs(m: Membership, rules: LetterRules = LetterRules()) -> DataFrame:
     """Dependants reaching the age limit, terminated on the last day of that birthday month."""
-    groups_q = require_group_attributes(m.employer_groups, m.group_attributes, rules)
     start, end = age_month_bounds("birth_ts", rules.age_limit)
-    deps = (_population(m.members, groups_q, ["D", "S"]).filter(F.col("birth_ts").isNotNull())
-            .withColumn("start", start).withColumn("end", end).drop("birth_ts"))
-    deps = deps.filter((F.col("end") >= ts_lit(rules.go_live)))
-    deps = with_orcn_at(deps, m.group_attributes, "end")
+    deps = (_population(m.members, letter_groups(m.employer_groups, m.group_attributes, rules), ["D", "S"])
+            .filter(F.col("birth_ts").isNotNull()).withColumn("start", start).withColumn("end", end).drop("birth_ts"))
+    deps = deps.filter((F.col("end") >= ts_lit(rules.go_live)) & flagged_on("end")).drop("flagged")
     deps = _with_last_letter(deps, m.letter_history, rules).filter(F.col("start") > F.col("last_key"))
-    ev = events(m.enrollment_events)
-    sub_any = ev.filter(F.col("level") == "S").select("subscriber_id", "group_key").distinct()
-    deps = deps.join(sub_any, ["subscriber_id", "group_key"], "left_semi")
 
+    ev = events(m.enrollment_events)
+    # The subscriber must have some event in the group; its terminations are needed for spans that aren't eligible.
+    family = ev.filter(F.col("level") == "S").groupBy("subscriber_id", "group_key").agg(
+        F.collect_set(F.when(F.col("etype") == "TM", F.struct("eff_ts", F.to_date("entered_ts").alias("day")))).alias("sub_ends"))
     own = (ev.filter((F.col("level") == "M") & F.col("etype").isin("TM", "SE") & (F.col("cat") != "X") &
                      _not_reason(rules.member_excluded_reasons))
-           .select("member_id", "group_key", F.col("row_id").alias("e_row"), F.col("etype").alias("e_type"),
-                   F.col("eff_ts").alias("e_eff"), F.col("entered_ts").alias("e_entered")))
-    cand = deps.join(own, ["member_id", "group_key"], "left")
-    cand = cand.filter(((F.col("start") <= rules.run) |
-                        ((F.col("e_type") == "SE") & (F.col("e_eff") == F.col("end")))) &
-                       (F.to_date(F.coalesce("e_entered", rules.run)) == rules.run_day))
-    cand = cand.join(span_flags(m.coverage_spans, rules, nonzero=False), ["member_id", "group_key"])
-
-    # Not-eligible spans also need a later subscriber TM with another effective date.
-    sub_tm = ev.filter((F.col("level") == "S") & (F.col("etype") == "TM")).select(
-        "subscriber_id", "group_key", F.col("eff_ts").alias("t_eff"), F.to_date("entered_ts").alias("t_day")).distinct()
-    n_cand = cand.filter(F.col("any_n") & F.col("e_row").isNotNull()).select(
-        "subscriber_id", "group_key", "e_row", "e_eff", "e_entered").distinct()
-    n_ok = (n_cand.join(sub_tm, ["subscriber_id", "group_key"])
-            .filter((F.col("t_eff") != F.col("e_eff")) & (F.col("t_day") >= F.to_date("e_entered")))
-            .select("e_row").distinct().withColumn("n_ok", F.lit(True)))
-    cand = cand.join(n_ok, "e_row", "left")
-    ok = cand.filter(F.col("any_y") | (F.col("any_n") & F.coalesce("n_ok", F.lit(False))))
+           .groupBy("member_id", "group_key").agg(F.collect_set(F.struct("row_id", "etype", "eff_ts", "entered_ts")).alias("ends")))
+    cand = (deps.join(family, ["subscriber_id", "group_key"]).join(own, ["member_id", "group_key"], "left")
+            .withColumn("e", F.explode_outer("ends")).drop("ends"))
+    cand = cand.filter(((F.col("start") <= rules.run) | ((F.col("e.etype") == "SE") & (F.col("e.eff_ts") == F.col("end")))) &
+                       (F.to_date(F.coalesce("e.entered_ts", rules.run)) == rules.run_day))
+    other = F.exists("sub_ends", lambda t: (t["eff_ts"] != F.col("e.eff_ts")) & (t["day"] >= F.to_date("e.entered_ts")))
+    cand = (cand.withColumn("n_ok", F.coalesce(other, F.lit(False))).drop("sub_ends", "e")
+            .join(span_flags(m.coverage_spans, rules, nonzero=False), ["member_id", "group_key"]))
+    ok = cand.filter(F.col("any_y") | (F.col("any_n") & F.col("n_ok")))
     return ok.select("subscriber_id", "member_id", "group_id", F.col("end").alias("term_ts"),
                      "source_id").distinct()
 

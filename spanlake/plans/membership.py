@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spanlake.functions.codes import as_int, code, never, ts_lit
 from spanlake.functions.timefns import age_month_bounds
-from spanlake.operators.asof import asof_best
+from spanlake.operators.asof import asof_best, newest_other_ended
 from spanlake.operators.keyed import dense_rank_by_day, first_per_key, latest_per_key
 from spanlake.plans import eligibility as E
 from spanlake.sources.tables import Tables
@@ -79,41 +79,26 @@ def medical_spans(spans: DataFrame) -> DataFrame:
     return spans.filter(code("category") == "M")
 
 
+def with_previous_span(spans: DataFrame) -> DataFrame:
+    """Medical spans with prev_row_id, prev_product_id and prev_eligible: the member's newest other medical span (by
+    creation, then term date, then row id) that ended by their start."""
+    m = medical_spans(spans).select("row_id", "member_id", "eff_ts", "term_ts", "created_ts", "product_id", "eligible")
+    return newest_other_ended(m, "member_id", "eff_ts", "term_ts", ["created_ts", "term_ts", "row_id"],
+                              ["row_id", "product_id", "eligible"])
+
+
 def previous_span(spans: DataFrame) -> DataFrame:
-    """For each medical span, the member's newest medical span (by creation, then term
-    date, then row id) that ended by its start, other than itself."""
-    m = medical_spans(spans).select("row_id", "member_id", "eff_ts", "term_ts", "created_ts",
-                                    "product_id", "eligible")
-    quality = ["created_ts", "term_ts", "row_id"]
-    carry = ["row_id", "product_id", "eligible"]
-    best = asof_best(m.select("row_id", "member_id", "eff_ts"), m, ["member_id"], "eff_ts", "term_ts",
-                     quality, carry, inclusive=True)
-    # A span that ended by its own start can be its own best candidate; those
-    # rare rows take the best among the member's other spans instead.
-    own = best.filter(F.col("prev_row_id") == F.col("row_id")).select("row_id", "member_id", "eff_ts")
-    others = m.select("member_id", F.col("row_id").alias("o_row"), F.col("term_ts").alias("o_term"),
-                      F.struct(*[F.col(c).alias(f"_q{i}") for i, c in enumerate(quality)],
-                               *[F.col(c).alias(f"_c_{c}") for c in carry]).alias("_cand"))
-    fixed = (own.join(others, "member_id")
-             .filter((F.col("o_term") <= F.col("eff_ts")) & (F.col("o_row") != F.col("row_id")))
-             .groupBy("row_id").agg(F.max("_cand").alias("_best"))
-             .select("row_id", *[F.col(f"_best._c_{c}").alias("prev_" + c) for c in carry]))
-    fixed = own.select("row_id").join(fixed, "row_id", "left")
-    normal = best.filter(F.col("prev_row_id").isNull() | (F.col("prev_row_id") != F.col("row_id")))
-    cols = ["row_id", "prev_row_id", "prev_product_id", "prev_eligible"]
-    return normal.select(*cols).unionByName(fixed.select(*cols))
+    """For each medical span, the member's previous one."""
+    return with_previous_span(spans).select("row_id", "prev_row_id", "prev_product_id", "prev_eligible")
 
 
 def changed_state(spans: DataFrame) -> DataFrame:
     """Whether each medical span's product and eligibility (as stored) differ from its previous span's."""
-    prev = previous_span(spans)
-    cur = medical_spans(spans).select("row_id", F.concat("product_id", "eligible").alias("_state"))
-    j = cur.join(prev, "row_id")
-    prev_state = F.coalesce(F.concat("prev_product_id", "prev_eligible"), F.lit(""))
+    state = F.concat("product_id", "eligible")
     changed = (F.when(F.col("prev_row_id").isNull(), F.lit(True))
-               .when(F.col("_state").isNull(), F.lit(None).cast("boolean"))
-               .otherwise(F.col("_state") != prev_state))
-    return j.select("row_id", changed.alias("changed"))
+               .when(state.isNull(), F.lit(None).cast("boolean"))
+               .otherwise(state != F.coalesce(F.concat("prev_product_id", "prev_eligible"), F.lit(""))))
+    return with_previous_span(spans).select("row_id", changed.alias("changed"))
 
 
 def earlier_events(ev: DataFrame) -> DataFrame:

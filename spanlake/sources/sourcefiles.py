@@ -1,20 +1,25 @@
 """A recursive tree of source files as one row per whole file.
 
 The tree is listed through the Hadoop client, which (unlike Spark's file
-index) keeps folders whose names start with ``_`` or a dot and reports empty
-files.  The listed files are read by one ``binaryFile`` scan, spread over the
-cluster; contents are decoded by byte-order mark.
+index) keeps names that start with ``_`` or a dot and reports empty files.  The files are read by one
+``binaryFile`` scan of their folders.  A scan always passes over files with hidden names, so tasks open those themselves, by
+the paths of the listing.  Contents are decoded by byte-order mark.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fnmatch import fnmatch
+from functools import reduce
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanlake.sources.hadoopfs import HadoopFS
+from spanlake.sources.hadoopfs import HadoopFS, glob_literal
+
+FILES_PER_TASK = 64
 
 
 def decode_by_bom(content: str) -> Column:
@@ -28,35 +33,38 @@ def decode_by_bom(content: str) -> Column:
             .otherwise(F.decode(c, "UTF-8")))
 
 
+def open_listed(paths: DataFrame) -> DataFrame:
+    """(path, content) of the files named in ``path``, opened by the tasks; needs a store that pyarrow knows."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path in batch.column(0).to_pylist():
+                # Listed paths are plain text, so only the part before the name of the store is read as an address.
+                scheme, _, rest = path.partition(":")
+                store, place = (fs.LocalFileSystem(), "/" + rest.lstrip("/")) if scheme == "file" else fs.FileSystem.from_uri(path)
+                with store.open_input_stream(place) as stream:
+                    yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([stream.read()], pa.binary())], ["path", "content"])
+
+    return paths.select("path").mapInArrow(read, "path string, content binary")
+
+
 def read_source_tree(spark: SparkSession, root: str, patterns: Sequence[str] = ("*.sql", "*.sqlproj")) -> DataFrame:
-    """(path relative to ``root``, decoded content) for every file matching ``patterns``.
-
-    The folders holding matching files (hidden ones included) are handed to
-    one ``binaryFile`` scan as explicit roots; empty files, which a scan
-    skips, are added from the listing as empty texts.
-    """
-    fs = HadoopFS(spark, root)
-    base = fs.qualified(root).rstrip("/") + "/"
+    """(path relative to ``root``, decoded content) for every file matching ``patterns``, in any case."""
+    files = HadoopFS(spark, root)
+    base = files.qualified(root).rstrip("/") + "/"
     wanted = [p.lower() for p in patterns]
-    listed = [(p, n) for p, n in fs.list_files(root)
-              if any(fnmatch(p.rsplit("/", 1)[-1].lower(), pat) for pat in wanted)]
-    folders = sorted({p.rsplit("/", 1)[0] for p, n in listed if n > 0})
-    empty = [p for p, n in listed if n == 0]
-    rel = F.expr(f"substr(path, {len(base) + 1})")
+    listed = [(p, n) for p, n in files.list_files(root) if any(fnmatch(p.rsplit("/", 1)[-1].lower(), pat) for pat in wanted)]
+    hidden = [(p,) for p, n in listed if n > 0 and p.rsplit("/", 1)[-1][0] in "_."]
+    folders = sorted({p.rsplit("/", 1)[0] for p, n in listed if n > 0 and p.rsplit("/", 1)[-1][0] not in "_."})
+    empty = [(p, b"") for p, n in listed if n == 0]
     name = F.lower(F.regexp_extract("path", r"([^/]*)$", 1))
-    matches = None
-    for pat in wanted:
-        test = name.like(pat.replace("%", r"\%").replace("_", r"\_").replace("*", "%").replace("?", "_"))
-        matches = test if matches is None else matches | test
-    parts = []
+    like = [name.like(pat.replace("%", r"\%").replace("_", r"\_").replace("*", "%").replace("?", "_")) for pat in wanted]
+    parts = [spark.createDataFrame(empty, "path string, content binary")]
     if folders:
-        raw = spark.read.format("binaryFile").load(folders)
-        parts.append(raw.filter(matches).select(rel.alias("path"), decode_by_bom("content").alias("content")))
-    if empty:
-        parts.append(spark.createDataFrame([(p[len(base):], "") for p in empty], "path string, content string"))
-    if not parts:
-        return spark.createDataFrame([], "path string, content string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        scan = spark.read.format("binaryFile").load([glob_literal(f) for f in folders])
+        parts.append(scan.filter(reduce(Column.__or__, like)).select("path", "content"))
+    if hidden:
+        paths = spark.createDataFrame(hidden, "path string").repartition(-(-len(hidden) // FILES_PER_TASK))
+        parts.append(open_listed(paths))
+    return reduce(DataFrame.unionByName, parts).select(F.expr(f"substr(path, {len(base) + 1})").alias("path"),
+                                                       decode_by_bom("content").alias("content"))

@@ -35,6 +35,8 @@ REMEMBERED = 200_000     # distinct words that a task remembers before it starts
 SIDE_BY_SIDE = 64        # words of up to so many symbols are merged many at a time
 _NONE = 1 << 62
 _SPACE = re.compile(rb"\s")
+# Words of Latin letters and plain signs, "<" aside: no rule of Unicode joins or divides their characters.
+_LATIN = re.compile(r"[!-;=-~\u00a1-\u00ac\u00ae-\u024f]+").fullmatch
 
 
 def merged(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
@@ -116,8 +118,9 @@ def merged_side_by_side(words: np.ndarray, merges: Merges) -> np.ndarray:
 
     def climb(rows: np.ndarray, node: np.ndarray) -> None:
         for _ in range(size.bit_length() - 1):
-            tree[rows, node >> 1] = np.minimum(tree[rows, node], tree[rows, node ^ 1])
-            node = node >> 1
+            above = node >> 1
+            tree[rows, above] = np.minimum(tree[rows, node], tree[rows, node ^ 1])
+            node = above
 
     for at in range(size):
         set_leaves(np.arange(count), np.full(count, at))
@@ -130,19 +133,17 @@ def merged_side_by_side(words: np.ndarray, merges: Merges) -> np.ndarray:
         following = after[rows, gone]
         symbols[rows, at], symbols[rows, gone] = merges.results[rank], -1
         after[rows, at], before[rows, following] = following, at
-        tree[rows, size + gone] = _NONE
-        climb(rows, size + gone)
-        set_leaves(rows, at)
-        climb(rows, size + at)
         first = before[rows, at]
         inner = first >= 0
-        set_leaves(rows[inner], first[inner])
-        climb(rows[inner], size + first[inner])
+        tree[rows, size + gone] = _NONE
+        changed, pairs = np.concatenate([rows, rows[inner]]), np.concatenate([at, first[inner]])
+        set_leaves(changed, pairs)
+        climb(np.concatenate([rows, changed]), size + np.concatenate([gone, pairs]))
     return symbols[:, :size]
 
 
 def _plain_pattern(rules: dict) -> regex.Pattern | None:
-    """The file's pattern of words, if lower case and this pattern are all that its rules do to words of plain letters and signs.
+    """The file's pattern of words, if lower case and this pattern are all that its rules do to Latin words, and no special token is one.
 
     Such words then need no detour through the library, which gives the same.
     """
@@ -150,7 +151,7 @@ def _plain_pattern(rules: dict) -> regex.Pattern | None:
     split = (rules["pre_tokenizer"] or {}).get("pretokenizers", [])
     if ([n["type"] for n in normal] == ["NFC", "Replace", "Lowercase"] and normal[1]["pattern"] == {"Regex": r"\s+"}
             and [p["type"] for p in split] == ["Split", "ByteLevel"] and "Regex" in split[0]["pattern"] and split[0]["invert"]
-            and split[0]["behavior"] == "Removed" and not split[1]["use_regex"] and not split[1]["add_prefix_space"]):
+            and all("<" in t["content"] for t in rules["added_tokens"]) and split[0]["behavior"] == "Removed" and not split[1]["use_regex"] and not split[1]["add_prefix_space"]):
         return regex.compile(split[0]["pattern"]["Regex"])
     return None
 
@@ -171,45 +172,58 @@ class WordEncoder:
         longest_first = sorted(self.special, key=len, reverse=True)
         self.cut = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if added else None
         self.plain = _plain_pattern(rules)
+        # Bytes that print stand for themselves in the file, all others for the characters from 256 on.
+        prints = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        signs = {b: chr(b) for b in prints} | {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in prints)}
+        self.byte_of = {ord(sign): b for b, sign in signs.items()}
+        self.inner = np.array([self.vocabulary[signs[b]] for b in range(256)])
+        self.last = np.array([self.vocabulary[signs[b] + self.end] for b in range(256)])
         self.words: dict[bytes, tuple] = {}
-        self.pieces: dict[str, tuple] = {}
+        self.pieces: dict[bytes, tuple] = {}
 
-    def _learn_pieces(self, pieces: set[str]) -> None:
+    def _learn_pieces(self, pieces: set[bytes]) -> None:
         sizes = defaultdict(list)
         for piece in pieces:
-            symbols = [self.vocabulary[s] for s in (*piece[:-1], piece[-1] + self.end) if s in self.vocabulary]
-            if len(symbols) < 2:
-                self.pieces[piece] = tuple(symbols)
-            elif len(symbols) > SIDE_BY_SIDE:
-                self.pieces[piece] = tuple(merged(symbols, self.merges.by_pair))
-            else:
-                sizes[1 << (len(symbols) - 1).bit_length()].append((piece, symbols))
-        for size, group in sizes.items():
-            table = np.full((len(group), size), -1)
-            for row, (_, symbols) in enumerate(group):
-                table[row, :len(symbols)] = symbols
-            for (piece, _), ids in zip(group, merged_side_by_side(table, self.merges).tolist()):
-                self.pieces[piece] = tuple(i for i in ids if i >= 0)
+            sizes[(len(piece) - 1).bit_length()].append(piece)
+        for power, group in sizes.items():
+            lengths = np.array([len(p) for p in group])
+            ends = np.cumsum(lengths)
+            data = np.frombuffer(b"".join(group), dtype=np.uint8)
+            symbols = self.inner[data]
+            symbols[ends - 1] = self.last[data[ends - 1]]
+            if 1 << power > SIDE_BY_SIDE:
+                found = [merged(symbols[e - n:e].tolist(), self.merges.by_pair) for e, n in zip(ends.tolist(), lengths.tolist())]
+                self.pieces.update(zip(group, map(tuple, found)))
+                continue
+            table = np.full((len(group), 1 << power), -1)
+            table[np.repeat(np.arange(len(group)), lengths), np.arange(len(data)) - np.repeat(ends - lengths, lengths)] = symbols
+            if power:
+                table = merged_side_by_side(table, self.merges)
+            ids, at = table[table >= 0].tolist(), 0
+            for piece, end in zip(group, np.cumsum((table >= 0).sum(axis=1)).tolist()):
+                self.pieces[piece] = tuple(ids[at:end])
+                at = end
 
     def _parts(self, word: bytes) -> list:
-        """Ids of special tokens and the pieces between them, in order."""
+        """Ids of special tokens and the pieces between them (as bytes), in order."""
         text, out = word.decode(), []
+        if self.plain and _LATIN(text):
+            return [piece.encode() for piece in self.plain.findall(text.lower())]
         for part in self.cut.split(text) if self.cut else [text]:
             if part in self.special:
                 out.append(self.special[part])
-            elif self.plain and part.isascii() and part.isprintable():
-                out += self.plain.findall(part.lower())
             elif part:
                 normal = self.library.normalizer.normalize_str(part) if self.library.normalizer else part
-                out += [piece for piece, _ in self.library.pre_tokenizer.pre_tokenize_str(normal)]
+                out += [piece.translate(self.byte_of).encode("latin-1") for piece, _ in self.library.pre_tokenizer.pre_tokenize_str(normal)]
         return out
 
     def learn(self, words: set[bytes]) -> None:
         """Work out the ids of all new ``words``, without white space of plain ASCII in them."""
         parts = {word: self._parts(word) for word in words if word not in self.words}
-        self._learn_pieces({p for found in parts.values() for p in found if isinstance(p, str) and p not in self.pieces})
+        self._learn_pieces({p for found in parts.values() for p in found if isinstance(p, bytes) and p not in self.pieces})
         for word, found in parts.items():
-            self.words[word] = tuple(chain.from_iterable(self.pieces[p] if isinstance(p, str) else (p,) for p in found))
+            ids = [self.pieces[p] if isinstance(p, bytes) else (p,) for p in found]
+            self.words[word] = ids[0] if len(ids) == 1 else tuple(chain.from_iterable(ids))
 
     def encode(self, texts: Iterable[bytes | None]) -> list[np.ndarray]:
         """Ids of each text.  Long texts are taken in stretches, short ones together."""
@@ -273,7 +287,7 @@ def decoded(ids: Column, tokenizer: str) -> Column:
         encoder = word_encoder(tokenizer)
         names, decoder = encoder.names, encoder.library.decoder
         join = decoder.decode if decoder else " ".join
-        return pa.array([None if ids is None else join([names[i] for i in ids if i in names])
+        return pa.array([None if ids is None else join(list(filter(None, map(names.get, ids))))
                          for ids in (a.values.to_numpy().tolist() if a.is_valid else None for a in arrays)], pa.string())
 
     return text(ids)

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from spanlake.llm import word_bpe
 
-SIGNS = [*"abcABC019 '.,-\t\n\x1c\x85 ́İΣς½éß中\U0001f600", "the", "tion", "'ll", "'S", "<|endoftext|>",
+SIGNS = [*"abcABC019<ªŒſ× '.,-\t\n\x1c\x85 ́İΣς½éß中\U0001f600", "the", "tion", "'ll", "'S", "<|endoftext|>",
          "<|startoftext|>", "<|EndOfText|>", "<|"]
 
 

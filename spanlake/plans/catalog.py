@@ -128,6 +128,48 @@ def transitive_dependencies(objects: DataFrame, target: DataFrame | None = None)
                         F.col("obj").alias("object_name"), F.col("depth").cast("int").alias("depth"))
 
 
+def needed_objects(objects: DataFrame) -> DataFrame:
+    """(object, needed) pairs of different objects, each as a struct of database_id and object_id.
+
+    An element of ``references`` names what it needs by database (its own if null), schema (any if null) and object, ignoring case; on
+    another server it names nothing here.
+    """
+    named = objects.select(F.struct("database_id", "object_id").alias("needed"), F.lower("database_name").alias("_db"),
+                           F.lower("schema_name").alias("_schema"), F.lower("object_name").alias("_obj"))
+    refs = (objects.select(F.struct("database_id", "object_id").alias("object"), "database_name",
+                           F.explode("references").alias("r")).filter(F.col("r.server").isNull())
+            .select("object", F.lower(F.coalesce("r.database", "database_name")).alias("_db"), F.lower("r.schema").alias("_in"),
+                    F.lower("r.object").alias("_obj")).distinct())
+    return (refs.join(named, ["_db", "_obj"]).filter(F.coalesce(F.col("_in") == F.col("_schema"), F.lit(True)) & (F.col("object") != F.col("needed")))
+            .select("object", "needed").distinct())
+
+
+def deployment_order(objects: DataFrame) -> DataFrame:
+    """Every user object with the ``wave`` in which it can be created, after all that it refers to, and how many objects it ``needs``.
+
+    Waves are peeled off: what needs nothing that is left comes next, and the needs it meets are dropped.  What still needs something when no
+    object comes free lies on a cycle or behind one, and has no wave.  Each round reads only the needs that are left, from
+    the checkpoint folder.
+    """
+    shown = ["database_id", "object_id", "database_name", "schema_name", "object_name", "type"]
+    users = (objects.filter((code("schema_name") != "SYS") & (code("type") != "SQ")).select(*shown, "references")
+             .dropDuplicates(["database_id", "object_id"]))
+    left = checkpointed(needed_objects(users))
+    needs = left.groupBy("object").agg(F.count("*").alias("needs"))
+    waves = [left.select(F.col("needed").alias("object")).distinct().join(left, "object", "left_anti").withColumn("wave", F.lit(1))]
+    while True:
+        ready = waves[-1].select(F.col("object").alias("needed"))
+        still = checkpointed(left.join(ready, "needed", "left_anti"))
+        free = checkpointed(left.select("object").distinct().join(still, "object", "left_anti").withColumn("wave", F.lit(len(waves) + 1)))
+        if free.isEmpty():
+            break
+        waves.append(free)
+        left = still
+    placed = reduce(DataFrame.unionByName, waves[1:], waves[0])
+    keyed = users.withColumn("object", F.struct("database_id", "object_id")).join(needs, "object", "left").join(placed, "object", "left")
+    return keyed.select(*shown, F.coalesce("needs", F.lit(0).cast("long")).alias("needs"), F.when(F.col("needs").isNull(), 1).otherwise(F.col("wave")).alias("wave"))
+
+
 def last_table_usage(objects: DataFrame) -> DataFrame:
     """Per user table outside schema ``Deleted``: latest seek, scan, lookup and update (null and
     none read as 1900-01-01); last read is the latest of the three reads.  Each maximum is taken
@@ -274,6 +316,10 @@ def approx_distinct_referrers_job(spark: SparkSession, folder: str) -> DataFrame
     return approx_distinct_referrers(_objects(spark, folder))
 
 
+def deployment_order_job(spark: SparkSession, folder: str) -> DataFrame:
+    return deployment_order(_objects(spark, folder))
+
+
 def project_roots_job(spark: SparkSession, folder: str) -> DataFrame:
     return project_roots(_objects(spark, folder))
 

@@ -24,7 +24,7 @@ from spanlake.sources.tables import read_table
 
 def labelled_files(files: DataFrame) -> DataFrame:
     """(path, content, label) for audited files whose folder maps to an object type."""
-    scoped = C.with_path_parts(C.in_scope(files))
+    scoped = C.with_path_parts(C.audited(C.corpus(files), files))
     return scoped.select("path", "content", C.folder_type("folder_name").alias("label")).filter(
         F.col("label").isNotNull())
 

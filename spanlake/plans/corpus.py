@@ -40,7 +40,8 @@ FOLDER_TYPES = {
 LOG_TABLE = "audit.ProcessLog"
 LOG_PROCEDURE = "usp_LogStep"
 
-MANIFEST = r"^([^/]+_DB/([^/]+))/\2\.sqlproj$"
+# A manifest and its folder, in any case.
+MANIFEST = r"(?i)^([^/]+_DB/([^/]+))/\2\.sqlproj$"
 
 
 @dataclass(frozen=True)
@@ -103,33 +104,42 @@ def path_parts(files: DataFrame) -> DataFrame:
 
 
 def manifests(files: DataFrame) -> DataFrame:
-    """One row per project root with its manifest text."""
-    m = corpus(files).filter(F.col("path").rlike(MANIFEST))
-    return m.select(F.regexp_extract("path", MANIFEST, 1).alias("root"), F.col("content").alias("manifest"))
+    """The lower-cased root folder of every project manifest, with the manifest's text in lower case."""
+    return files.filter(F.col("path").rlike(MANIFEST)).select(F.lower(F.regexp_extract("path", MANIFEST, 1)).alias("_root"),
+                                                              F.lower("content").alias("manifest"))
 
 
-def in_scope(files: DataFrame) -> DataFrame:
-    """Distinct audited .sql files with their project root (``A_DB/B`` as written)."""
-    roots = manifests(files).select(F.lower("root").alias("_root"))
-    c = corpus(files)
-    segs = F.split("path", "/")
-    cand = c.filter(F.lower("path").endswith(".sql") & (F.size(segs) >= 4)).withColumn(
-        "root", F.concat_ws("/", F.get(segs, 0), F.get(segs, 1)))
-    first = F.lower(F.get(segs, 2))
-    excluded = first.isin([f.lower() for f in EXCLUDED_FOLDERS])
-    marked = F.array_contains(F.split(F.lower("path"), "/"), EXCLUSION_SEGMENT.lower())
-    return (cand.filter(~excluded & ~marked).withColumn("_root", F.lower("root"))
-            .join(roots, "_root", "left_semi").drop("_root"))
+def in_audited_folders(files: DataFrame) -> DataFrame:
+    """``files`` less those that no project's audit covers, judged by the path alone, with the ``root`` they would belong to.
+
+    ``root`` is as written, ``_root`` in lower case; it is a project only if it holds a manifest.
+    """
+    segs, lower = F.split("path", "/"), F.split(F.lower("path"), "/")
+    return (files.filter(F.lower("path").endswith(".sql") & (F.size(segs) >= 4) &
+                         ~F.get(lower, 2).isin([f.lower() for f in EXCLUDED_FOLDERS]) &
+                         ~F.array_contains(lower, EXCLUSION_SEGMENT.lower()))
+            .withColumn("root", F.concat_ws("/", F.get(segs, 0), F.get(segs, 1))).withColumn("_root", F.lower("root")))
+
+
+def audited(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The ``rows`` (one per path) that belong to a project of ``files``, with their ``root``."""
+    return in_audited_folders(rows).join(manifests(files).select("_root"), "_root", "left_semi").drop("_root")
 
 
 def path_filter(files: DataFrame) -> DataFrame:
-    return in_scope(files).select("path", "root")
+    """Distinct audited .sql files with their project root."""
+    return audited(files.select("path").distinct(), files)
 
 
 def masked(files: DataFrame) -> DataFrame:
     return corpus(files).select("path", mask_comments("content").alias("masked"))
 
 
+def once_per_path(rows: DataFrame) -> DataFrame:
+    """Rows worked out file by file, each file once.  A path that is listed twice has the same content, so only results are compared, not texts."""
+    return rows.dropDuplicates([rows.columns[0]])
+
+
 def yn(test: Column) -> Column:
     return F.when(F.coalesce(test, F.lit(False)), F.lit("Y")).otherwise(F.lit("N"))
 
@@ -159,28 +169,29 @@ def mentions_test(masked_text: Column, literal: str) -> Column:
 
 
 def _sql_paths(files: DataFrame) -> DataFrame:
-    return with_path_parts(masked(files).filter(F.lower("path").endswith(".sql")))
+    sql = files.filter(F.lower("path").endswith(".sql"))
+    return with_path_parts(sql.select("path", mask_comments("content").alias("masked")))
 
 
 def declares_object(files: DataFrame) -> DataFrame:
     d = _sql_paths(files)
     test = declares_object_test(F.col("masked"), folder_type("folder_name"), F.col("schema_name"), F.col("base_name"))
-    return d.select("path", yn(test).alias("meets_syntax"))
+    return once_per_path(d.select("path", yn(test).alias("meets_syntax")))
 
 
 def has_select_star(files: DataFrame) -> DataFrame:
-    return _sql_paths(files).select("path", yn(has_select_star_test(F.col("masked"))).alias("contains_select_star"))
+    return once_per_path(_sql_paths(files).select("path", yn(has_select_star_test(F.col("masked"))).alias("contains_select_star")))
 
 
 def has_ambiguous_insert(files: DataFrame) -> DataFrame:
-    return _sql_paths(files).select("path", yn(has_ambiguous_insert_test(F.col("masked"))).alias("contains_ambiguous_insert"))
+    return once_per_path(_sql_paths(files).select("path", yn(has_ambiguous_insert_test(F.col("masked"))).alias("contains_ambiguous_insert")))
 
 
 def log_mentions(files: DataFrame, log_table: str = LOG_TABLE, log_procedure: str = LOG_PROCEDURE) -> DataFrame:
     m = F.col("masked")
-    return _sql_paths(files).select("path", yn(mentions_test(m, "DELETED.*")).alias("contains_deleted_star"),
-                                    yn(mentions_test(m, log_table)).alias("calls_log_table"),
-                                    yn(mentions_test(m, log_procedure)).alias("calls_log_procedure"))
+    return once_per_path(_sql_paths(files).select(
+        "path", yn(mentions_test(m, "DELETED.*")).alias("contains_deleted_star"), yn(mentions_test(m, log_table)).alias("calls_log_table"),
+        yn(mentions_test(m, log_procedure)).alias("calls_log_procedure")))
 
 
 LINT_COLUMNS = ["file_path", "file_name", "folder_name", "schema_name", "object_type", "meets_syntax", "in_manifest",
@@ -188,10 +199,12 @@ LINT_COLUMNS = ["file_path", "file_name", "folder_name", "schema_name", "object_
                 "calls_log_procedure"]
 
 
-def lint_flags(files: DataFrame, log_table: str = LOG_TABLE, log_procedure: str = LOG_PROCEDURE) -> DataFrame:
-    """Seven coding-standard flags per audited file (flags that do not apply to the type are null)."""
-    scoped = with_path_parts(in_scope(files)).withColumn("masked", mask_comments("content"))
-    scoped = scoped.join(manifests(files), "root", "left")
+def file_flags(files: DataFrame, log_table: str = LOG_TABLE, log_procedure: str = LOG_PROCEDURE) -> DataFrame:
+    """The flags that a file's own path and text decide, one row per row of ``files`` in an audited folder.
+
+    Flags that do not apply to the type are null.  ``_root`` and ``_name`` are for the manifest's flag.
+    """
+    scoped = with_path_parts(in_audited_folders(files)).withColumn("masked", mask_comments("content"))
     kind = folder_type("folder_name")
     m = F.col("masked")
     routine = kind.isin("FUNCTION", "PROCEDURE")
@@ -199,12 +212,25 @@ def lint_flags(files: DataFrame, log_table: str = LOG_TABLE, log_procedure: str
     return scoped.select(
         F.col("path").alias("file_path"), "file_name", "folder_name", "schema_name", kind.alias("object_type"),
         yn(declares_object_test(m, kind, F.col("schema_name"), F.col("base_name"))).alias("meets_syntax"),
-        yn(F.lower("manifest").contains(F.lower("base_name"))).alias("in_manifest"),
         F.when(selecting, yn(has_select_star_test(m))).alias("contains_select_star"),
         F.when(routine, yn(mentions_test(m, "DELETED.*"))).alias("contains_deleted_star"),
         F.when(routine, yn(has_ambiguous_insert_test(m))).alias("contains_ambiguous_insert"),
         F.when(routine, yn(mentions_test(m, log_table))).alias("calls_log_table"),
-        F.when(routine, yn(mentions_test(m, log_procedure))).alias("calls_log_procedure"))
+        F.when(routine, yn(mentions_test(m, log_procedure))).alias("calls_log_procedure"),
+        "_root", F.lower("base_name").alias("_name"))
+
+
+def with_manifest_flag(flags: DataFrame, projects: DataFrame) -> DataFrame:
+    """``file_flags`` of the files whose root is one of ``projects`` (as ``manifests`` gives them), with ``in_manifest``."""
+    return (flags.join(projects, "_root").withColumn("in_manifest", yn(F.col("manifest").contains(F.col("_name"))))
+            .select(*LINT_COLUMNS))
+
+
+def lint_flags(files: DataFrame, log_table: str = LOG_TABLE, log_procedure: str = LOG_PROCEDURE) -> DataFrame:
+    """Seven coding-standard flags per audited file.  File texts stay where they are read; only flags are shuffled."""
+    # Folders that differ in case alone are one root.
+    projects = manifests(files).groupBy("_root").agg(F.concat_ws("\n", F.collect_set("manifest")).alias("manifest"))
+    return with_manifest_flag(once_per_path(file_flags(files, log_table, log_procedure)), projects)
 
 
 def lint_sql_corpus(files: DataFrame, run: RunInfo = RunInfo()) -> DataFrame:
@@ -229,10 +255,10 @@ SCHEMA = r"^(?:\[([^\]]+)\]?|([^.\[\]]+)\]?)\.\[?"
 def references(files: DataFrame) -> DataFrame:
     """Distinct (path, database, schema, rest) of the references in audited files, lower-cased; ``rest``
     is the text that begins with the table's name."""
-    scoped = in_scope(files).select("path", mask_comments("content").alias("masked"))
+    scoped = in_audited_folders(files).select("path", "_root", mask_comments("content").alias("masked"))
     found = F.arrays_zip(F.regexp_extract_all("masked", F.lit(REFERENCE), 1).alias("db"),
                          F.regexp_extract_all("masked", F.lit(REFERENCE), 2).alias("after"))
-    refs = scoped.select("path", F.explode(found).alias("r")).select(
+    refs = scoped.select("path", "_root", F.explode(found).alias("r")).join(manifests(files).select("_root"), "_root", "left_semi").select(
         "path", F.lower("r.db").alias("_db"), F.lower("r.after").alias("_after"))
     schema = F.concat(F.regexp_extract("_after", SCHEMA, 1), F.regexp_extract("_after", SCHEMA, 2))
     return refs.filter(F.col("_after").rlike(SCHEMA)).select(
@@ -302,48 +328,65 @@ def file_exists(objects: DataFrame, files: DataFrame) -> DataFrame:
             .agg(yn(F.max(F.coalesce("_hit", F.lit(False)))).alias("exists")))
 
 
-# Identifier characters (of lower-cased text): a name made only of these lies inside one
-# identifier token of a text.  Names with other characters are searched directly.
-IDENTIFIER = r"[a-z0-9_@#$]+"
-# Length of the suffix keys that index a folder's tokens for name search.
-GRAM = 6
+# Longest part of a name that the search goes by; a longer name is then tested as a whole.
+LONGEST_KEY = 128
+# Runs of identifier characters of a text, cut so that each run of up to LONGEST_KEY lies whole in a piece; any other character is a piece of its own.
+PIECES = (rf"(?U)(?=([\w@#$]{{1,{2 * LONGEST_KEY}}}|[^\w@#$]))(?:[\w@#$]{{1,{LONGEST_KEY}}}|[^\w@#$])")
+
+
+def search_key(name: Column) -> Column:
+    """The longest run of identifier characters in a name, or its first character if it has none.  A text that holds the name holds this in one piece."""
+    runs = F.regexp_extract_all(name, F.lit(rf"(?U)[\w@#$]{{1,{LONGEST_KEY}}}"), F.lit(0))
+    longest = F.array_max(F.transform(runs, lambda r: F.struct(F.length(r).alias("n"), r.alias("run"))))["run"]
+    return F.coalesce(longest, F.left(name, F.lit(1)))
 
 
-def mentioned_in(objects: DataFrame, files: DataFrame, gram: int = GRAM) -> DataFrame:
+def mentioned_in(objects: DataFrame, files: DataFrame) -> DataFrame:
     """Whether a constraint or trigger is named (as a substring, ignoring case) in the masked text
     of some table file of its schema folder, under any root.
 
-    Exact substring search without testing every name against every file:
-    an identifier-only name occurs in a text exactly when it is a prefix of a
-    suffix of one of the text's identifier tokens.  Each folder's distinct
-    tokens emit their suffixes keyed by the first ``gram`` characters, names
-    join on the same key, and ``startswith`` confirms the candidates.  Names
-    shorter than ``gram`` or holding other characters are checked directly
-    against their folder's files.
+    Exact substring search without testing every name against every file: each folder's texts are cut
+    to the lengths that its sought names' keys have, and keys are joined to the cuts on equality.  Where the key isn't the whole name, the files
+    found are searched for the name itself.
     """
     o = _objects_with_roots(objects).filter(is_text_search_type("type_desc"))
     o = o.withColumn("_scope", F.lower(F.concat_ws("/", "root", "schema_name", F.lit("Tables"))))
     key = ["database_name", "schema_name", "object_name", "type"]
-    names = o.select(*key, "_scope", F.lower("object_name").alias("_name")).distinct()
+    names = (o.select(*key, "_scope", F.lower("object_name").alias("_name")).distinct()
+             .withColumn("_cut", search_key(F.col("_name"))))
+    lengths = names.groupBy("_scope").agg(F.collect_set(F.length("_cut")).alias("_lengths"))
+    segs = F.split(F.lower("path"), "/")
+    texts = files.filter(F.lower("path").endswith(".sql") & (F.size(segs) >= 5)).select(
+        "path", F.concat_ws("/", F.slice(segs, 1, 4)).alias("_scope"), F.lower(mask_comments("content")).alias("_text"))
+    pieces = texts.select("path", "_scope", F.explode(F.array_distinct(F.regexp_extract_all("_text", F.lit(PIECES), F.lit(1)))).alias("_piece"))
+    starts = F.expr(f"sequence(1, least({LONGEST_KEY}, length(_piece) - _n + 1))")
+    cuts = (pieces.join(lengths, "_scope").select("path", "_scope", "_piece", F.explode("_lengths").alias("_n"))
+            .filter(F.length("_piece") >= F.col("_n")).select("path", "_scope", "_piece", "_n", F.explode(starts).alias("_at"))
+            .select("path", "_scope", F.expr("substr(_piece, _at, _n)").alias("_cut")).distinct())
+    found = names.join(cuts, ["_scope", "_cut"])
+    whole = found.filter(F.col("_cut") == F.col("_name")).select(*key)
+    partly = (found.filter(F.col("_cut") != F.col("_name")).select(*key, "_name", "path").join(texts, "path")
+              .filter(F.col("_text").contains(F.col("_name"))).select(*key))
+    hits = whole.unionByName(partly).distinct().withColumn("_hit", F.lit(True))
+    return o.select(*key).distinct().join(hits, key, "left").select(*key, yn(F.col("_hit")).alias("mentioned"))
+
+
+def deployed_sources(files: DataFrame, objects: DataFrame, shared_root: str = "SharedCode/SharedCode") -> DataFrame:
+    """Every source file of a database project with the number of databases that hold its object.
+
+    A root is the shared one or any ``A_DB/B``, with or without a manifest.  Databases are counted per root, schema and name before they
+    meet the files; for the shared root, which serves all databases, over all of them.
+    """
+    paths = in_audited_folders(files.select("path").distinct()).filter(F.col("_root").rlike("^[^/]+_db/") | (F.col("_root") == shared_root.lower()))
     segs = F.split("path", "/")
-    scoped = (masked(files).filter(F.lower("path").endswith(".sql") & (F.size(segs) >= 5))
-              .select(F.lower(F.concat_ws("/", F.get(segs, 0), F.get(segs, 1), F.get(segs, 2),
-                                         F.get(segs, 3))).alias("_scope"),
-                      F.lower("masked").alias("_text")))
-    tokens = scoped.select("_scope", F.explode(F.regexp_extract_all("_text", F.lit(IDENTIFIER), 0)).alias("_tok"))
-    tokens = tokens.filter(F.length("_tok") >= gram).distinct()
-    suffixes = tokens.select("_scope", F.explode(F.expr(
-        f"transform(sequence(1, length(_tok) - {gram} + 1), i -> substr(_tok, i))")).alias("_suf"))
-    suffixes = suffixes.withColumn("_key", F.substring("_suf", 1, gram))
-    indexed = (F.length("_name") >= gram) & F.col("_name").rlike(f"^{IDENTIFIER}$")
-    long_hits = (names.filter(indexed).withColumn("_key", F.substring("_name", 1, gram))
-                 .join(suffixes, ["_scope", "_key"])
-                 .filter(F.col("_suf").startswith(F.col("_name"))).select(*key))
-    direct_hits = (names.filter(~indexed).join(scoped, "_scope")
-                   .filter(F.col("_text").contains(F.col("_name"))).select(*key))
-    hits = long_hits.unionByName(direct_hits).distinct().withColumn("_hit", F.lit(True))
-    base = o.select(*key).distinct()
-    return base.join(hits, key, "left").select(*key, yn(F.col("_hit")).alias("mentioned"))
+    paths = paths.filter(F.size(segs) > 3).select(
+        "path", "root", "_root", F.get(segs, 2).alias("schema_name"), F.regexp_replace(path_segment("path", 1), r"(?i)\.sql$", "").alias("object_name"))
+    held = (objects.select("database_id", F.lower("schema_name").alias("_schema"), F.lower("object_name").alias("_object"),
+                           F.explode(candidate_roots(F.col("project"), shared_root)).alias("_root"))
+            .groupBy(F.lower("_root").alias("_root"), "_schema", "_object").agg(F.count_distinct("database_id").alias("databases")))
+    keyed = paths.withColumn("_schema", F.lower("schema_name")).withColumn("_object", F.lower("object_name"))
+    return keyed.join(held, ["_root", "_schema", "_object"], "left").select(
+        "path", "root", "schema_name", "object_name", F.coalesce("databases", F.lit(0).cast("long")).alias("databases"))
 
 
 def source_control_drift(objects: DataFrame, files: DataFrame, run: RunInfo = RunInfo()) -> DataFrame:
@@ -492,5 +535,15 @@ def source_control_drift_job(spark: SparkSession, folder: str) -> DataFrame:
     return PublishedTable(spark, target).read()
 
 
+def deployed_sources_job(spark: SparkSession, folder: str) -> DataFrame:
+    return deployed_sources(_files(spark, folder), _objects(spark, folder))
+
+
+def stamped_objects_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog's user objects with the metadata of an audit run on every row."""
+    objects = catalog_user_objects(_objects(spark, folder)).select("database_name", "schema_name", "object_name")
+    return stamp(objects, RunInfo()).select(*objects.columns, "run_ts", "run_by", "branch")
+
+
 def retirement_manifest_job(spark: SparkSession, folder: str) -> DataFrame:
     return retirement_manifest(default_report_ids(spark), _files(spark, folder))

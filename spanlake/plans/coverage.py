@@ -156,3 +156,58 @@ def coverage_gaps(spans: DataFrame, gap_days: int = 1) -> DataFrame:
 
 def coverage_gaps_job(spark: SparkSession, folder: str) -> DataFrame:
     return coverage_gaps(Tables(spark, folder).coverage_spans)
+
+
+def coverage_after_termination(members: DataFrame, spans: DataFrame, events: DataFrame,
+                               as_of: str = "2024-06-15 00:00:00") -> DataFrame:
+    """Subscribers who kept eligible coverage after their recorded termination, with the number of days until ``as_of``.
+
+    The latest selection, reinstatement, termination or separation of a subscriber, group and category decides.  Spans become ranges of the
+    days at whose start they hold; each range adds the days beyond those that earlier ones reached, so days covered twice count
+    once and no span is expanded.
+    """
+    kinds = events.filter((code("event_level") == "S") & code("event_type").isin("SL", "RI", "TM", "SE")).select(
+        "subscriber_id", "group_key", code("category").alias("category"), "entered_ts", "row_id", code("event_type").alias("kind"), "eff_ts")
+    last = latest_per_key(kinds.filter("category <> 'X'"), ["subscriber_id", "group_key", "category"], ["entered_ts", "row_id"], ["kind", "eff_ts"])
+    ended = last.filter(F.col("kind").isin("TM", "SE")).withColumnRenamed("eff_ts", "terminated_ts").drop("kind")
+    own = ended.join(members.filter(code("relation") == "M").select("member_id", "subscriber_id").distinct(), "subscriber_id")
+    day = F.to_date("eff_ts")
+    days = eligible_spans(spans).select(
+        "member_id", "group_key", "category", F.when(day.cast("timestamp_ntz") < F.col("eff_ts"), F.date_add(day, 1)).otherwise(day).alias("_first"),
+        F.to_date("term_ts").alias("_last"))
+    days = (own.join(days, ["member_id", "group_key", "category"])
+            .withColumn("_first", F.greatest("_first", F.date_add(F.to_date("terminated_ts"), 1)))
+            .withColumn("_last", F.least("_last", F.to_date(ts_lit(as_of)))).filter("_first <= _last"))
+    key = ["subscriber_id", "member_id", "group_key", "category", "terminated_ts"]
+    reached = F.max("_last").over(Window.partitionBy(*key).orderBy("_first", "_last").rowsBetween(Window.unboundedPreceding, -1))
+    new = F.greatest(F.datediff("_last", F.greatest("_first", F.date_add(reached, 1))) + 1, F.lit(0))
+    return (days.withColumn("_new", new).groupBy(*key)
+            .agg(F.sum("_new").alias("overrun_days"), F.max("_last").alias("last_day"))
+            .select("subscriber_id", "member_id", "group_key", "category", "terminated_ts", "overrun_days", "last_day"))
+
+
+def double_coverage(members: DataFrame, spans: DataFrame, as_of: str = "2024-06-15 00:00:00") -> DataFrame:
+    """People who are covered in one category under several member ids at ``as_of``.
+
+    Members with the same names and birth date are one person.  Spans are reduced to one row per member and category before
+    they meet the members.
+    """
+    at = ts_lit(as_of)
+    covered = (eligible_spans(spans).filter((F.col("eff_ts") <= at) & (at <= F.col("term_ts")))
+               .select("member_id", "category").distinct())
+    people = (members.select("member_id", "subscriber_id", code("last_name").alias("last_name"), code("first_name").alias("first_name"),
+                             F.to_date("birth_ts").alias("birth_date"))
+              .filter("last_name <> '' AND first_name <> '' AND birth_date IS NOT NULL"))
+    return (people.join(covered, "member_id").groupBy("last_name", "first_name", "birth_date", "category")
+            .agg(F.array_sort(F.collect_set("member_id")).alias("member_ids"), F.count_distinct("subscriber_id").alias("subscribers"))
+            .filter(F.size("member_ids") > 1))
+
+
+def coverage_after_termination_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return coverage_after_termination(t.members, t.coverage_spans, t.enrollment_events)
+
+
+def double_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return double_coverage(t.members, t.coverage_spans)

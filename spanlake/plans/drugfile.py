@@ -1,6 +1,6 @@
 """Latest-quarter load of the drug-product file.
 
-The file lands as text (every column a string).  A load keeps the latest
+The file lands as header CSV files, whose columns may come in any order.  A load keeps the latest
 (year, quarter) present, renames the columns to the target names, parses
 the six dates and the implied-decimal package size, quarantines rows that
 break the target's types or lengths, stamps the load time, and publishes
@@ -9,12 +9,12 @@ the good rows all-or-nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spanlake.functions.codes import as_int, missing_to_null, ts_lit
 from spanlake.functions.drug import INTEGER_SHAPE, bad_date, bad_decimal, implied_decimal, parse_us_date
-from spanlake.session import scratch_path
+from spanlake.sources.csvfiles import read_header_csv
 from spanlake.sources.publish import PublishedTable
 from spanlake.sources.tables import read_table
 
@@ -150,6 +150,47 @@ def load_latest_drug_snapshot(spark: SparkSession, raw: DataFrame, target: str,
     return PublishedTable(spark, target).replace(good)
 
 
+def load_landed_drug_file(spark: SparkSession, landed: str, target: str, quarantine: str, load_ts: str = LOAD_TS) -> int:
+    """The load from header CSV files below ``landed``, whatever the order of their columns.  Returns the loaded row count."""
+    raw = read_header_csv(spark, landed, ["year", "quarter", *TARGET_NAMES], null_tokens=())
+    return load_latest_drug_snapshot(spark, raw, target, quarantine, load_ts)
+
+
+def drug_file_changes(raw: DataFrame) -> DataFrame:
+    """What changed from each quarter in the file to the next: products added and dropped, and old and new values of each column.
+
+    The rows of a product and quarter become one set of values per column.  A product's quarters, in order, then tell
+    what happened: two that follow each other in the file are compared, any gap is a drop and an addition.
+    """
+    others = [c for c in raw.columns if c not in ("year", "quarter", "ndc")]
+    df = period_of(without_missing(raw)).filter("_year IS NOT NULL AND _quarter IS NOT NULL AND ndc IS NOT NULL")
+    df = df.withColumn("ndc", F.when(F.length("ndc") < 11, F.lpad("ndc", 11, "0")).otherwise(F.col("ndc")))
+    products = df.groupBy("_year", "_quarter", "ndc").agg(
+        *[F.array_sort(F.collect_set(c)).alias(c) for c in others]).select("_year", "_quarter", "ndc", F.struct(*others).alias("now"))
+    # One row per quarter in the file: few, whatever the number of products.
+    quarters = df.select("_year", "_quarter").distinct()
+    by_time = Window.orderBy("_year", "_quarter")
+    quarters = quarters.select("_year", "_quarter", F.row_number().over(by_time).alias("_n"),
+                               F.lead(F.struct("_year", "_quarter")).over(by_time).alias("_next"))
+    history = Window.partitionBy("ndc").orderBy("_n")
+    seen = (products.join(quarters, ["_year", "_quarter"]).withColumn("_before", F.lag("_n").over(history))
+            .withColumn("_after", F.lead("_n").over(history)).withColumn("was", F.lag("now").over(history)))
+    text, none = "array<string>", F.array().cast("array<string>")
+
+    def change(name: str, old: Column, new: Column, when: Column) -> Column:
+        return F.when(F.coalesce(when, F.lit(False)), F.struct(
+            F.lit(name).alias("column_name"), old.cast(text).alias("old_values"), new.cast(text).alias("new_values")))
+
+    follows = F.col("_before") == F.col("_n") - 1
+    here = [change(c, F.col("was")[c], F.col("now")[c], follows & (F.col("was")[c] != F.col("now")[c])) for c in others]
+    here.append(change("ndc", none, F.array("ndc"), (F.col("_n") > 1) & ~F.coalesce(follows, F.lit(False))))
+    gone = change("ndc", F.array("ndc"), none, F.col("_next").isNotNull() & ~F.coalesce(F.col("_after") == F.col("_n") + 1, F.lit(False)))
+    period = F.struct("_year", "_quarter")
+    events = F.array(*[F.struct(period.alias("at"), c.alias("c")) for c in here], F.struct(F.col("_next").alias("at"), gone.alias("c")))
+    return (seen.select("ndc", F.explode(F.filter(events, lambda e: e["c"].isNotNull())).alias("e"))
+            .select(F.col("e.at._year").alias("year"), F.col("e.at._quarter").alias("quarter"), "ndc", "e.c.*"))
+
+
 def parse_drug_dates(raw: DataFrame) -> DataFrame:
     """Each distinct non-missing text of the six date columns, parsed, with a bad flag."""
     df = without_missing(raw)
@@ -188,9 +229,5 @@ def implied_decimal_job(spark: SparkSession, folder: str) -> DataFrame:
     return implied_decimal_values(read_table(spark, folder, "drug_file_rows"))
 
 
-def latest_drug_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the load into a fresh target below the checkpoint folder and return the published rows."""
-    base = scratch_path(spark, "drug-snapshot")
-    load_latest_drug_snapshot(spark, read_table(spark, folder, "drug_file_rows"), f"{base}/target",
-                              f"{base}/quarantine")
-    return PublishedTable(spark, f"{base}/target").read()
+def drug_file_changes_job(spark: SparkSession, folder: str) -> DataFrame:
+    return drug_file_changes(read_table(spark, folder, "drug_file_rows"))

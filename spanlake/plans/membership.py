@@ -192,8 +192,37 @@ def group_profile(groups: DataFrame, attrs: DataFrame, as_of: str = "2024-06-15
             .join(wide, "group_key", "left"))
 
 
+# How renewal dates are written: the shape of the text and its date pattern.
+RENEWAL_DATES = {r"^\d{4}-\d{2}-\d{2}$": "yyyy-MM-dd", r"^\d{8}$": "yyyyMMdd", r"^\d{2}/\d{2}/\d{4}$": "MM/dd/yyyy"}
+
+
+def renewal_calendar(groups: DataFrame, attrs: DataFrame, spans: DataFrame, as_of: str = "2024-06-15 00:00:00") -> DataFrame:
+    """Every live group with the month of its renewal and its number of members eligible at ``as_of``.
+
+    A group without a readable renewal date has a null month.  Members are counted once per group before the count, so a very large
+    group is spread over them.
+    """
+    at = ts_lit(as_of)
+    text = code("value")
+    date = F.coalesce(*[F.when(text.rlike(shape), F.try_to_date(text, pattern)) for shape, pattern in RENEWAL_DATES.items()])
+    current = attrs.filter((code("element") == "RNWL") & (F.col("eff_ts") <= at) & (at < F.col("term_ts")))
+    # Of the newest rows, those without a date come last.
+    renewal = current.groupBy("group_key").agg(F.max(F.struct("eff_ts", date.alias("day")))["day"].alias("_day"))
+    eligible = (spans.filter((code("eligible") == "Y") & (F.col("eff_ts") <= at) & (at <= F.col("term_ts")))
+                .select("group_key", "member_id").distinct().groupBy("group_key").agg(F.count("*").alias("members")))
+    live = groups.filter((code("status") != "TM") & (F.col("group_term_ts") > at)).select("group_key", "group_id", "group_name")
+    return live.join(renewal, "group_key", "left").join(eligible, "group_key", "left").select(
+        F.trunc("_day", "MM").alias("renewal_month"), "group_key", "group_id", "group_name",
+        F.coalesce("members", F.lit(0).cast("long")).alias("members"))
+
+
 # Jobs over a folder of tables.
 
+def renewal_calendar_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return renewal_calendar(t.employer_groups, t.group_attributes, t.coverage_spans)
+
+
 def latest_per_key_job(spark: SparkSession, folder: str) -> DataFrame:
     return latest_event_per_subscriber(Tables(spark, folder).enrollment_events)
 

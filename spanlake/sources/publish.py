@@ -9,19 +9,27 @@ never an empty or partial table.  A stopped writer leaves an unreferenced
 data folder and the previous commit in force, and a rerun simply publishes
 again.  Appends may carry a tag: an append whose tag is already committed
 is skipped, which makes reruns idempotent.  One writer per table is assumed.
+
+A merge writes only its batch.  The commit then names the key columns, and readers take each key's rows from the newest
+data folder that has the key.  After some merges, ``compact`` writes the table anew as one folder.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spanlake.sources.hadoopfs import HadoopFS
 
 
+# Data folders of a merged table before the next merge writes them as one.
+MERGES = 8
+
+
 class PublishError(RuntimeError):
     pass
 
@@ -51,13 +59,13 @@ class PublishedTable:
         state = self.current()
         return set(state.get("tags", [])) if state else set()
 
-    def _commit(self, parts: list[str], schema_json: str, tags: list[str]) -> None:
+    def _commit(self, parts: list[str], schema_json: str, tags: list[str], keys: list[str] | None = None) -> None:
         commits = self._commits()
         number = (commits[-1] + 1) if commits else 1
         self.fs.mkdirs(f"{self.root}/_commits")
         tmp = f"{self.root}/_commits/.pending-{uuid.uuid4().hex}"
         self.fs.write_text_new(tmp, json.dumps({"version": number, "parts": parts, "schema": schema_json,
-                                               "tags": tags}))
+                                               "tags": tags, "keys": keys or []}))
         if not self.fs.rename(tmp, f"{self.root}/_commits/{number:09d}.json"):
             raise PublishError(f"another writer committed version {number} of {self.root}")
 
@@ -71,7 +79,12 @@ class PublishedTable:
         schema = StructType.fromJson(json.loads(state["schema"]))
         if not state["parts"]:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*state["parts"])
+        if not state.get("keys"):
+            return self.spark.read.schema(schema).parquet(*state["parts"])
+        parts = [self.spark.read.schema(schema).parquet(p).withColumn("_part", F.lit(i)) for i, p in enumerate(state["parts"])]
+        newest = F.max("_part").over(Window.partitionBy(*state["keys"]))
+        return (reduce(DataFrame.unionByName, parts).withColumn("_newest", newest).filter("_part = _newest")
+                .drop("_part", "_newest"))
 
     # Writes.
 
@@ -98,6 +111,10 @@ class PublishedTable:
         state = self.current()
         if tag and state and tag in state.get("tags", []):
             return 0
+        if state and state.get("keys"):
+            # Appended rows stand beside older ones of the same key.
+            self.compact()
+            state = self.current()
         if state is not None and json.loads(state["schema"]) != json.loads(df.schema.json()):
             df = df.select(*[F.col(f.name) for f in self.read().schema.fields])
         path, rows = self._write_version(df)
@@ -108,19 +125,30 @@ class PublishedTable:
         return rows
 
     def merge(self, batch: DataFrame, keys: list[str], tag: str | None = None) -> int:
-        """Upsert by ``keys``: batch rows replace rows with the same keys, new keys are inserted,
-        nothing is deleted.  Returns the table's row count after the merge."""
+        """Upsert by ``keys``: batch rows replace rows with the same keys, new keys are inserted, nothing is deleted.
+
+        Returns the number of rows written, that of the batch's different keys; 0 when ``tag`` was applied.
+        """
+        state = self.current()
         if tag and tag in self.tags():
-            return self.read().count()
+            return 0
+        # Rows that were appended in several folders are one version: all of them are older than the batch.
+        if state and len(state["parts"]) > (MERGES if state.get("keys") == keys else 1):
+            self.compact()
+            state = self.current()
         batch = batch.dropDuplicates(keys)
-        if self.exists():
-            kept = self.read().join(batch.select(*keys), keys, "left_anti")
-            merged = kept.unionByName(batch.select(*kept.columns))
-        else:
-            merged = batch
-        path, rows = self._write_version(merged)
+        if state:
+            batch = batch.select(*[f["name"] for f in json.loads(state["schema"])["fields"]])
+        path, rows = self._write_version(batch)
         tags = sorted(self.tags() | ({tag} if tag else set()))
-        self._commit([path], merged.schema.json(), tags)
+        self._commit([*(state["parts"] if state else []), path], state["schema"] if state else batch.schema.json(), tags, keys)
+        return rows
+
+    def compact(self) -> int:
+        """Write the table's current rows as one data folder; returns their number."""
+        state = self.current()
+        path, rows = self._write_version(self.read())
+        self._commit([path], state["schema"], state.get("tags", []))
         return rows
 
 

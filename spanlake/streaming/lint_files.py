@@ -9,33 +9,12 @@ files still completes them.  Paths that arrive twice are dropped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from spanlake.functions.text import mask_comments
-from spanlake.plans import corpus as C
+from spanlake.plans import corpus
 
 
 def lint_stream(files: DataFrame) -> DataFrame:
-    """Lint rows for in-scope files of a streaming (path, content) source."""
+    """Lint rows for audited files of a streaming (path, content) source."""
     once = files.dropDuplicates(["path"])
-    manifests = once.filter(F.col("path").rlike(C.MANIFEST)).select(
-        F.regexp_extract("path", C.MANIFEST, 1).alias("m_root"), F.lower("content").alias("manifest"))
-    segs = F.split("path", "/")
-    first = F.lower(F.get(segs, 2))
-    scoped = (once.filter(F.lower("path").endswith(".sql") & (F.size(segs) >= 4) &
-                          ~first.isin([f.lower() for f in C.EXCLUDED_FOLDERS]) &
-                          ~F.array_contains(segs, C.EXCLUSION_SEGMENT))
-              .withColumn("root", F.concat_ws("/", F.get(segs, 0), F.get(segs, 1))))
-    parts = C.with_path_parts(scoped).withColumn("masked", mask_comments("content"))
-    kind = C.folder_type("folder_name")
-    m = F.col("masked")
-    routine = kind.isin("FUNCTION", "PROCEDURE")
-    flags = parts.select(
-        "root", F.col("path").alias("file_path"), "base_name", kind.alias("object_type"),
-        C.yn(C.declares_object_test(m, kind, F.col("schema_name"), F.col("base_name"))).alias("meets_syntax"),
-        F.when(kind.isin("FUNCTION", "PROCEDURE", "VIEW"), C.yn(C.has_select_star_test(m))).alias("contains_select_star"),
-        F.when(routine, C.yn(C.has_ambiguous_insert_test(m))).alias("contains_ambiguous_insert"))
-    joined = flags.join(manifests, flags["root"] == manifests["m_root"], "inner")
-    return joined.select("file_path", "object_type", "meets_syntax",
-                         C.yn(F.col("manifest").contains(F.lower("base_name"))).alias("in_manifest"),
-                         "contains_select_star", "contains_ambiguous_insert")
+    return corpus.with_manifest_flag(corpus.file_flags(once), corpus.manifests(once)).select(
+        "file_path", "object_type", "meets_syntax", "in_manifest", "contains_select_star", "contains_ambiguous_insert")

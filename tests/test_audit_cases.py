@@ -184,3 +184,20 @@ def test_number_within_matches_row_number(spark):
     want = df.withColumn("ordinal", F.row_number().over(Window.partitionBy("report_id").orderBy("path")))
     assert sorted(tuple(r) for r in got.select("report_id", "path", "ordinal").collect()) == \
         sorted(tuple(r) for r in want.collect())
+
+
+def test_projects_are_found_in_any_case(spark):
+    got = flags(spark, [("sales_db/salessln/dbo/Views/v_star.sql", "CREATE VIEW dbo.v_star AS SELECT 1 AS a"),
+                        ("Sales_DB/SalesSLN/dbo/exclusionFOLDER/v_star2.sql", "x"), ("Stock_DB/StockSLN/dbo/Views/v_star3.sql", "x")])
+    assert list(got) == ["v_star.sql"] and got["v_star.sql"].in_manifest == "Y" and got["v_star.sql"].meets_syntax == "Y"
+
+
+def test_names_of_any_kind_are_found_in_texts(spark):
+    names = ["x", "ck_total", "CK Total (net)", "ß_größe", "--", "k" * 300, "ck_missing", "tail_of_it"]
+    objs = objects(spark, [obj("Sales", "dbo", n, "C ", "CHECK_CONSTRAINT") for n in names])
+    # A literal of two million characters holds the last name near its end.
+    literal = "0a" * 1_000_000 + "tail_of_it" + "f" * 500
+    texts = ["CREATE TABLE t (a int CONSTRAINT [ck_total_x] CHECK (a > 0))", "ALTER ... [ck total (net)] -- ck_missing", f"INSERT 'SS_GRÖSSE ß_GRÖßE {'K' * 301}'", literal]
+    files_ = spark.createDataFrame([(f"{ROOT}/dbo/Tables/t{i}.sql", t) for i, t in enumerate(texts)], "path string, content string")
+    got = {r.object_name: r.mentioned for r in corpus.mentioned_in(objs, files_).collect()}
+    assert got == {n: "N" if n in ("--", "ck_missing") else "Y" for n in names}

@@ -40,6 +40,12 @@ HINT = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|c
     |nav\w*|menu|breadcrumbs?|side-?bar|widget|footer|site-?header|page-?header|masthead|topbar|comments?|disqus|replies
     |reply|share|sharing|social|related|recommend\w*|newsletter|subscribe|signup|login|search|pagination|pager|copyright
     |complementary|navigation|contentinfo|alert|dialog|skip)(?:$|[\s_-]|\d)""", re.I | re.X)
+# Parts of a page that hold articles of their own, which aren't the page's; and such an article by its class.
+APART = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|comments?|disqus|replies|reply|related|recommend\w*|newsletter|popup|modal)
+    (?:$|[\s_-]|\d)""", re.I | re.X)
+APART_ARTICLE = re.compile(r"(?:^|\s)(?:ad|advert\w*|sponsored|promo\w*|comment|reply|related|recommend\w*)(?:$|[\s_-]|\d)", re.I)
+# Classes that tell what an article is about.
+SUBJECT = re.compile(r"(?:^|(?<=\s))(?:category|tag)-\S*", re.I)
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?false)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)
@@ -61,12 +67,15 @@ class Block:
     place: str         # "article", "page" or "outside"
 
 
+OUT = {"outside", "apart"}
+
+
 def blocks(page: str) -> list[Block]:
     """The blocks of a page that hold text, in page order."""
     out: list[Block] = []
     parts: list[str] = []
     linked = [0]
-    open_: list[tuple[str, str]] = []     # element and what it does: "article", "outside" or ""
+    open_: list[tuple[str, str]] = []     # element and what it does: "article", "outside", "apart" or ""
     links = 0
     heading = False
 
@@ -75,7 +84,7 @@ def blocks(page: str) -> list[Block]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             kinds = {kind for _, kind in open_}
-            out.append(Block(text, linked[0], heading, "outside" if "outside" in kinds else "article" if "article" in kinds else "page"))
+            out.append(Block(text, linked[0], heading, "outside" if kinds & OUT else "article" if "article" in kinds else "page"))
         parts.clear()
         linked[0], heading = 0, False
 
@@ -116,15 +125,19 @@ def blocks(page: str) -> list[Block]:
                     flush()
                 del open_[depth:]
         elif name not in VOID and not rest.endswith("/>"):
-            named = " ".join(x.strip("\"'") for x in ATTRIBUTE.findall(rest))
+            named = SUBJECT.sub("", " ".join(x.strip("\"'") for x in ATTRIBUTE.findall(rest)))
             kind = ""
-            if name in ("article", "main"):
-                open_ = [(n, "" if k == "outside" and n in OUTSIDE else k) for n, k in open_]    # left open by mistake
+            if name == "main" or name == "article" and not APART_ARTICLE.search(named):
+                # What holds the page's article isn't outside, whatever its name: a frame for text and sidebar, or a menu left open by mistake.
+                freed = OUT if name == "main" else {"outside"}
+                open_ = [(n, "" if k in freed else k) for n, k in open_]
                 kind = "article"
             elif name in OUTSIDE or name == "header" and all(k != "article" for _, k in open_):
                 kind = "outside"
-            if name not in ("html", "body", "main") and (HINT.search(named) or HIDDEN.search(rest)):
-                kind = "outside"
+            if name not in ("html", "body", "main", "article") and HINT.search(named):
+                kind = "apart" if APART.search(named) else "outside"
+            if name == "article" and not kind or name not in ("html", "body", "main") and HIDDEN.search(rest):
+                kind = "apart"
             if kind and name not in BLOCKS:
                 flush()
             if kind or name in BLOCKS:

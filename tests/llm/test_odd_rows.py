@@ -107,6 +107,25 @@ def test_pages(spark):
     assert {r.page_id: r.text for r in html_text.page_texts(pages).collect()} == {1: "", 2: "", 3: "a <b>", 4: "It is the text\n\nok"}
 
 
+STORY = "<h1>Harbour reopens</h1><p>The harbour was opened again on Monday, and the first boats left in the morning.</p><p>It had been closed for a year.</p>"
+STORY_TEXT = "Harbour reopens\n\nThe harbour was opened again on Monday, and the first boats left in the morning.\n\nIt had been closed for a year."
+OTHERS = "<div class='comments'><article class='comment depth-1'><p>I was there and it was great to see all of them leave the harbour.</p></article></div>"
+
+
+@pytest.mark.parametrize("page", [
+    # Layouts as blog systems, themes and news sites write them; the story is made up.
+    "<nav><a href='/'>Home</a></nav><article class='post category-social tag-search'>{}</article>{}",
+    "<div class='content-sidebar-wrap'><main>{}</main><aside class='sidebar'><p>Most read in the last week</p></aside></div>{}",
+    "<div class='layout has-sidebar'><article id='post-7' class='post comments-open share-enabled'>{}</article></div>{}",
+    "<div id='page-header-search-wrapper'><div role='main' class='no-footer'><article>{}</article></div></div>{}",
+    "<div class='site-header-menu'><p>Menu</p></div><main class='with-related-posts'>{}</main><div class='related'><article><p>The old pier is to be sold to the highest bidder.</p></article></div>{}",
+    "<section class='nav-offset'><article class='article-social'>{}<div class='share'>Share this</div></article></section>{}",
+    "<header class='masthead'><p>The Daily</p></header><div class='grid login-aware'><article itemprop='articleBody'>{}</article></div><footer>Copyright</footer>{}",
+])
+def test_common_layouts_keep_their_article(page):
+    assert html_text.main_text(page.format(STORY, OTHERS)) == STORY_TEXT
+
+
 @pytest.mark.parametrize("text", [
     "Wczoraj wieczorem nad jeziorem zebrali się mieszkańcy wsi, żeby wspólnie naprawić stary drewniany pomost przed zimą.",
     "Вчера вечером жители деревни собрались у озера, чтобы вместе починить старый деревянный причал до начала зимы.",

@@ -99,12 +99,12 @@ def route(capacity: Mapping[tuple, int], quota: Mapping[Hashable, int], repeats:
 def take(sized: DataFrame, amounts: DataFrame, seed: int = 0) -> DataFrame:
     """Add ``taken``: whole documents, in seeded order, until each ``pattern`` has given its ``amount`` of words.
 
-    ``sized`` has doc_id, size, pattern; ``amounts`` has pattern, rounds (times that every document is
+    ``sized`` has doc_id, text_key, size, pattern; ``amounts`` has pattern, rounds (times that every document is
     taken) and rest (words still wanted from one more pass); its other columns are kept.  The document at the end of the rest
     is taken if that comes nearer.  Order within a pattern goes by hash slices: their sums decide where the rest
     ends, and only the documents of that one slice are put in a running sum.
     """
-    order = F.xxhash64(F.lit(seed), "doc_id")
+    order = F.xxhash64(F.lit(seed), F.coalesce("doc_id", "text_key"))
     rows = sized.withColumn("_slice", F.pmod(order, F.lit(SLICES)))
     slices = rows.groupBy("pattern", "_slice").agg(F.sum("size").alias("_words"))
     before = F.sum("_words").over(Window.partitionBy("pattern").orderBy("_slice")) - F.col("_words")
@@ -112,7 +112,7 @@ def take(sized: DataFrame, amounts: DataFrame, seed: int = 0) -> DataFrame:
               .withColumn("_left", F.col("rest") - F.col("_before")).drop("rest", "_before"))
     rows = rows.join(slices, ["pattern", "_slice"])
     inner = (F.col("_left") > 0) & (F.col("_left") < F.col("_words"))
-    running = F.sum("size").over(Window.partitionBy("pattern", "_slice").orderBy(order, "doc_id", "size")
+    running = F.sum("size").over(Window.partitionBy("pattern", "_slice").orderBy(order, "doc_id", "text_key")
                                  .rowsBetween(Window.unboundedPreceding, 0))
     whole = rows.where(~inner).withColumn("_more", (F.col("_left") > 0).cast("long"))
     cut = rows.where(inner).withColumn("_more", (running - F.col("size") / 2 <= F.col("_left")).cast("long"))
@@ -125,13 +125,14 @@ def mix_sources(docs: DataFrame, sources: Column, weights: Sequence[float] = WEI
     """How many words the mix takes from each document.
 
     ``sources`` is the array of sources a document belongs to; a null in it is a source of its own.
-    Sources weigh ``weights`` in turn, in code-point order, null last.  Returns doc_id, size (words),
+    Sources weigh ``weights`` in turn, in code-point order, null last.  Returns doc_id, text_key (a hash of the text), size (words),
     pattern, source_size and target (arrays along pattern) and taken.  Rows without words, and rows
-    without any source, take 0 words.  Every row is judged for itself, also one with a repeated doc_id.
+    without any source, take 0 words.  Every row is judged for itself, also one with a repeated doc_id or none.
     """
     spark = docs.sparkSession
+    key = F.xxhash64("text")
     named = F.transform(F.array_sort(F.array_distinct(sources)), lambda s: F.struct(s.alias("name")))
-    sized = stored(docs.select("doc_id", word_count(F.col("text")).alias("size"),
+    sized = stored(docs.select("doc_id", key.alias("text_key"), word_count(F.col("text")).alias("size"),
                                F.coalesce(named, F.array().cast("array<struct<name:string>>")).alias("pattern")))
     capacity = {tuple(s.name for s in r.pattern): r.words
                 for r in sized.groupBy("pattern").agg(F.sum("size").alias("words")).collect()}
@@ -164,12 +165,14 @@ def _shared(sizes: Mapping, capacity: Mapping[tuple, int]) -> dict:
 def mixed(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` (one source each) that the mix takes, with ``repeats``, the number of times it takes each.
 
-    Rows with the same doc_id are taken as often as the first of them.  A column named repeats is replaced.
+    Rows are known by doc_id, source and text, so documents without an id, or with one that others share, count for themselves.  Rows alike in all three are
+    taken as often as the first of them.  A column named repeats is replaced.
     """
-    uses = (mix_sources(docs, F.array("source")).where("taken > 0").groupBy(F.col("doc_id").alias("_id"))
+    uses = (mix_sources(docs, F.array("source")).where("taken > 0")
+            .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text"), F.element_at("pattern", 1).alias("_source"))
             .agg(F.max((F.col("taken") / F.col("size")).cast("int")).alias("_repeats")))
-    return (docs.join(uses, docs["doc_id"].eqNullSafe(uses["_id"]))
-            .select(*[docs[c] for c in docs.columns if c != "repeats"], uses["_repeats"].alias("repeats")))
+    same = (F.xxhash64(docs["text"]) == uses["_text"]) & docs["doc_id"].eqNullSafe(uses["_id"]) & docs["source"].eqNullSafe(uses["_source"])
+    return docs.join(uses, same).select(*[docs[c] for c in docs.columns if c != "repeats"], uses["_repeats"].alias("repeats"))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

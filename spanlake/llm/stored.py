@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 
+from spanlake.session import checkpoint_root
+
 
 def ensure_checkpoints(spark: SparkSession) -> None:
-    """Use the folder named by ``spark.checkpoint.dir``; only where none is set, a temporary one."""
+    """Use the folder named by ``spark.checkpoint.dir``, which must be set."""
     if spark.sparkContext.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="spanlake-")
-        spark.sparkContext.setCheckpointDir(folder)
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
 
 
 def stored(df: DataFrame) -> DataFrame:

@@ -94,6 +94,15 @@ def test_mix(docs):
     assert mixing.mixed(docs).columns == [*docs.columns, "repeats"]
 
 
+def test_mixed_rows_meet_their_targets_without_ids(spark):
+    rows = [(None if i % 3 == 0 else i % 400, sentence(i, 5 + i % 9), "ab"[i % 2]) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    words = sum(len(t.split()) for _, t, _ in rows)
+    goal = {"a": words * 5 / 7, "b": words * 2 / 7}
+    taken = {s: sum(len(r.text.split()) * r.repeats for r in mixing.mixed(docs).collect() if r.source == s) for s in "ab"}
+    assert all(abs(taken[s] - goal[s]) < 14 for s in goal)
+
+
 def test_overlapping_sources_are_routed_without_repeats():
     # Only the shared words can serve b once a has taken its own.
     flow = mixing.route({("a",): 10, ("a", "b"): 10, ("c",): 5}, {"a": 10, "b": 10, "c": 12})

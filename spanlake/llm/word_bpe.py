@@ -18,7 +18,7 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ from tokenizers import Tokenizer
 from spanlake.sources.tables import read_table
 
 SLAB = 1 << 20           # bytes of text whose words are looked at together
-REMEMBERED = 200_000     # distinct words that a task remembers before it starts anew
+REMEMBERED = 350_000     # distinct words that a task remembers before it starts anew
 SIDE_BY_SIDE = 64        # words of up to so many symbols are merged many at a time
 _NONE = 1 << 62
 _SPACE = re.compile(rb"\s")
@@ -122,8 +122,8 @@ def merged_side_by_side(words: np.ndarray, merges: Merges) -> np.ndarray:
             tree[rows, above] = np.minimum(tree[rows, node], tree[rows, node ^ 1])
             node = above
 
-    for at in range(size):
-        set_leaves(np.arange(count), np.full(count, at))
+    found, ranks = merges.ranks(symbols[:, :-1], symbols[:, 1:])
+    tree[:, size:][found] = ranks * size + np.nonzero(found)[1]
     for node in range(size - 1, 0, -1):
         tree[:, node] = np.minimum(tree[:, 2 * node], tree[:, 2 * node + 1])
     rows = np.arange(count)
@@ -142,8 +142,12 @@ def merged_side_by_side(words: np.ndarray, merges: Merges) -> np.ndarray:
     return symbols[:, :size]
 
 
+def _packed(ids: np.ndarray | list[int]) -> bytes:
+    return np.asarray(ids, dtype=np.int32).tobytes()
+
+
 def _plain_pattern(rules: dict) -> regex.Pattern | None:
-    """The file's pattern of words, if lower case and this pattern are all that its rules do to Latin words, and no special token is one.
+    """The file's pattern of words or a line end, if lower case and this pattern are all that its rules do to Latin words, and no special token is one.
 
     Such words then need no detour through the library, which gives the same.
     """
@@ -152,7 +156,7 @@ def _plain_pattern(rules: dict) -> regex.Pattern | None:
     if ([n["type"] for n in normal] == ["NFC", "Replace", "Lowercase"] and normal[1]["pattern"] == {"Regex": r"\s+"}
             and [p["type"] for p in split] == ["Split", "ByteLevel"] and "Regex" in split[0]["pattern"] and split[0]["invert"]
             and all("<" in t["content"] for t in rules["added_tokens"]) and split[0]["behavior"] == "Removed" and not split[1]["use_regex"] and not split[1]["add_prefix_space"]):
-        return regex.compile(split[0]["pattern"]["Regex"])
+        return regex.compile(rf"\n|{split[0]['pattern']['Regex']}")
     return None
 
 
@@ -178,8 +182,9 @@ class WordEncoder:
         self.byte_of = {ord(sign): b for b, sign in signs.items()}
         self.inner = np.array([self.vocabulary[signs[b]] for b in range(256)])
         self.last = np.array([self.vocabulary[signs[b] + self.end] for b in range(256)])
-        self.words: dict[bytes, tuple] = {}
-        self.pieces: dict[bytes, tuple] = {}
+        # Ids of words and of their pieces, as the bytes of 32-bit numbers.
+        self.words: dict[bytes, bytes] = {}
+        self.pieces: dict[bytes, bytes] = {}
 
     def _learn_pieces(self, pieces: set[bytes]) -> None:
         sizes = defaultdict(list)
@@ -193,22 +198,20 @@ class WordEncoder:
             symbols[ends - 1] = self.last[data[ends - 1]]
             if 1 << power > SIDE_BY_SIDE:
                 found = [merged(symbols[e - n:e].tolist(), self.merges.by_pair) for e, n in zip(ends.tolist(), lengths.tolist())]
-                self.pieces.update(zip(group, map(tuple, found)))
+                self.pieces.update(zip(group, map(_packed, found)))
                 continue
             table = np.full((len(group), 1 << power), -1)
             table[np.repeat(np.arange(len(group)), lengths), np.arange(len(data)) - np.repeat(ends - lengths, lengths)] = symbols
             if power:
                 table = merged_side_by_side(table, self.merges)
-            ids, at = table[table >= 0].tolist(), 0
-            for piece, end in zip(group, np.cumsum((table >= 0).sum(axis=1)).tolist()):
-                self.pieces[piece] = tuple(ids[at:end])
+            ids, at = _packed(table[table >= 0]), 0
+            for piece, end in zip(group, (4 * np.cumsum((table >= 0).sum(axis=1))).tolist()):
+                self.pieces[piece] = ids[at:end]
                 at = end
 
-    def _parts(self, word: bytes) -> list:
-        """Ids of special tokens and the pieces between them (as bytes), in order."""
-        text, out = word.decode(), []
-        if self.plain and _LATIN(text):
-            return [piece.encode() for piece in self.plain.findall(text.lower())]
+    def _parts(self, text: str) -> list:
+        """Ids of special tokens and the pieces between them, in order, by the library's own rules."""
+        out = []
         for part in self.cut.split(text) if self.cut else [text]:
             if part in self.special:
                 out.append(self.special[part])
@@ -219,11 +222,27 @@ class WordEncoder:
 
     def learn(self, words: set[bytes]) -> None:
         """Work out the ids of all new ``words``, without white space of plain ASCII in them."""
-        parts = {word: self._parts(word) for word in words if word not in self.words}
-        self._learn_pieces({p for found in parts.values() for p in found if isinstance(p, bytes) and p not in self.pieces})
-        for word, found in parts.items():
-            ids = [self.pieces[p] if isinstance(p, bytes) else (p,) for p in found]
-            self.words[word] = ids[0] if len(ids) == 1 else tuple(chain.from_iterable(ids))
+        new = [word for word in words if word not in self.words]
+        texts = b"\n".join(new).decode().split("\n")
+        latin = [bool(self.plain and _LATIN(text)) for text in texts]
+        # Latin words are divided all at once; line ends stay between them.
+        pieces = self.plain.findall("\n".join(compress(texts, latin)).lower()) if self.plain else []
+        others = {word: self._parts(text) for word, text, plain in zip(new, texts, latin) if not plain}
+        unknown = {piece.encode() for piece in set(pieces)} | {p for parts in others.values() for p in parts if isinstance(p, bytes)}
+        self._learn_pieces(unknown - self.pieces.keys() - {b"\n"})
+
+        found: list[bytes] = []
+        plain_words = compress(new, latin)
+        for piece in pieces:
+            if piece == "\n":
+                self.words[next(plain_words)] = b"".join(found)
+                found = []
+            else:
+                found.append(self.pieces[piece.encode()])
+        for word in plain_words:
+            self.words[word] = b"".join(found)
+        for word, parts in others.items():
+            self.words[word] = b"".join([self.pieces[p] if isinstance(p, bytes) else _packed([p]) for p in parts])
 
     def encode(self, texts: Iterable[bytes | None]) -> list[np.ndarray]:
         """Ids of each text.  Long texts are taken in stretches, short ones together."""
@@ -234,7 +253,7 @@ class WordEncoder:
                 self.words, self.pieces = {}, {}
             self.learn(set(chain.from_iterable(words for _, words in waiting)))
             for number, words in waiting:
-                out[number].append(np.fromiter(chain.from_iterable(map(self.words.__getitem__, words)), dtype=np.int32))
+                out[number].append(np.frombuffer(b"".join(map(self.words.__getitem__, words)), dtype=np.int32))
             waiting.clear()
 
         for text in texts:

@@ -3,7 +3,7 @@
 NN-descent improves a rough graph by one rule: a neighbour of a neighbour is likely a neighbour.  In each round every
 vector brings its neighbours together, they compare themselves with each other, and each keeps the best it has
 met.  A search begins at a vector's place in the graph and follows the neighbours of the best found, until none of
-these is new.
+these is new.  Every node and every search ends for itself, so sparse regions get more rounds than dense ones.
 
 Equal vectors are one node of the graph, so that a vector with very many copies has one place in it; results name the copies
 with the smallest ids.
@@ -28,9 +28,9 @@ DEGREE = 20            # neighbours kept for each node
 TOGETHER = 20          # of the nodes that name a node as neighbour, as many count as its neighbours too
 NEARBY = 400           # nodes compared at once for the rough graph
 ORDERS = 3             # orders of the nodes that the rough graph comes from
-SETTLED = 0.2          # rounds end when fewer neighbours than this share are new; a wide search makes up for the rest
+SETTLED = 2            # a node brings no more nodes together once so few of its own neighbours are new
 BEAM = 320             # nodes that a search keeps
-ARRIVED = 0.03         # steps of the search end when fewer of the nodes kept than this share are new
+FRONT = 40             # a search goes on while one of so many best nodes hasn't been followed
 
 GRAPH = "node long, near array<long>, likeness array<float>"
 
@@ -194,17 +194,17 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
     for more in rough[1:]:
         offers = offers.unionByName(more)
     graph = merged(offers.withColumn("new", F.lit(1).cast("long")), buckets)
-    count = graph.count()
     while True:
-        met = both_ways(graph).unionByName(graph.select(F.col("node").alias("host"), "node"))
+        hosts = graph.where(F.col("new") > SETTLED).select(F.col("node").alias("host"))
+        if hosts.isEmpty():
+            return both_ways(graph)
+        met = both_ways(graph).unionByName(graph.select(F.col("node").alias("host"), "node")).join(hosts, "host", "left_semi")
         met = met.withColumn("bucket", F.pmod(F.xxhash64("host"), F.lit(buckets)))
         worst = F.when(F.size("near") < DEGREE, -2.0).otherwise(F.array_min("likeness")).cast("float")
         known = nodes.join(graph.select("node", worst.alias("worst")), "node")
         guests = met.select(F.col("bucket").alias("bucket"), F.col("node").alias("node")).distinct().join(known, "node")
         offers = met.groupBy("bucket").cogroup(guests.groupBy("bucket")).applyInArrow(introduce, GRAPH)
         graph = merged(graph.withColumn("new", F.lit(0).cast("long")).unionByName(offers.withColumn("new", F.lit(1).cast("long"))), buckets)
-        if (graph.agg(F.sum("new")).first()[0] or 0) <= SETTLED * DEGREE * count:
-            return both_ways(graph)
 
 
 def measure(beam: int):
@@ -236,9 +236,13 @@ def search(graph: DataFrame, nodes: DataFrame, starts: DataFrame, beam: int = BE
     graph = stored(graph)
     placed = nodes.select(bucket, "node", "direction", F.lit(None).cast("float").alias("worst"))
     best_first = Window.partitionBy("origin").orderBy(F.desc("like"), "node")
-    state = starts.select("origin", F.col("origin").alias("node"), F.lit(2.0).cast("float").alias("like"), F.lit(False).alias("seen"))
+    state = starts.select("origin", F.col("origin").alias("node"), F.lit(2.0).cast("float").alias("like"), F.lit(False).alias("seen"),
+                          F.lit(1).alias("place"))
     while True:
-        ahead = (state.where("not seen").select("origin", F.col("node").alias("host")).join(graph, "host").select("origin", "node").distinct()
+        going = state.where(~F.col("seen") & (F.col("place") <= FRONT)).select("origin").distinct()
+        if going.isEmpty():
+            return state.select("origin", "node")
+        ahead = (state.where("not seen").join(going, "origin", "left_semi").select("origin", F.col("node").alias("host")).join(graph, "host").select("origin", "node").distinct()
                  .join(state.select("origin", "node"), ["origin", "node"], "left_anti"))
         ahead = ahead.select(bucket, "origin", "node")
         worst = state.groupBy("origin").agg(F.when(F.count("*") < beam, -2.0).otherwise(F.min("like")).cast("float").alias("worst"))
@@ -246,11 +250,8 @@ def search(graph: DataFrame, nodes: DataFrame, starts: DataFrame, beam: int = BE
                 .join(nodes, F.col("origin") == F.col("node")).select("bucket", "node", "direction", "worst"))
         met = (ahead.groupBy("bucket").cogroup(placed.unionByName(aims).groupBy("bucket"))
                .applyInArrow(measure(beam), "origin long, node long, like float").withColumn("seen", F.lit(False)))
-        state = stored(state.withColumn("seen", F.lit(True)).unionByName(met).withColumn("_n", F.row_number().over(best_first))
-                       .where(F.col("_n") <= beam).drop("_n"))
-        found, new = state.agg(F.count("*"), F.count_if(~F.col("seen"))).first()
-        if new <= ARRIVED * found:
-            return state.select("origin", "node")
+        state = stored(state.drop("place").withColumn("seen", F.lit(True)).unionByName(met)
+                       .withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= beam))
 
 
 def nearest(vectors: DataFrame, is_query: Column, count: int = 5) -> DataFrame:

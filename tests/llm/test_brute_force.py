@@ -117,3 +117,18 @@ def test_neighbours_found(spark):
         near[q] = -2
         found += len({r.vec_id for r in got if r.query_id == q} & set(np.argsort(-near)[:5].tolist()))
     assert len(got) == 250 and found >= 225
+
+
+def test_neighbours_in_dense_and_sparse_regions(spark):
+    # Nine tenths of the vectors lie in tight clusters, the others anywhere.
+    rng = np.random.default_rng(7)
+    centres = rng.standard_normal((45, 24))
+    x = np.concatenate([np.repeat(centres, 60, axis=0) + 0.05 * rng.standard_normal((2700, 24)), rng.standard_normal((300, 24))])
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest(vectors, F.col("vec_id") % 20 == 0).collect()
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    for region in (range(0, 2700, 20), range(2700, 3000, 20)):
+        like = x[region] @ x.T
+        like[np.arange(len(region)), region] = -2
+        true = {(q, i) for q, row in zip(region, np.argsort(-like, axis=1)[:, :5]) for i in row.tolist()}
+        assert len(true & {(r.query_id, r.vec_id) for r in got}) >= 0.9 * len(true)

@@ -18,7 +18,8 @@ from spanlake.sources.tables import read_table
 
 # Account type of a normal user account.
 NORMAL_ACCOUNT = 805306368
-# Account-control bit set when the password never expires.
+# Account-control bits: the account is disabled; the password never expires.
+DISABLED = 2
 PASSWORD_NEVER_EXPIRES = 65536
 DISABLED_UNIT = "OU=Disabled Users"
 
@@ -49,6 +50,27 @@ def directory_memberships(users: DataFrame) -> DataFrame:
     return grouped.unionByName(disabled)
 
 
+def access_review(users: DataFrame) -> DataFrame:
+    """Every account's groups, with the number of accounts in its unit and how many of these are in the group too.
+
+    A unit is where an account's distinguished name places it.  Both numbers are counted before they are joined back, so a unit or group
+    that nearly everyone belongs to is never gathered.
+    """
+    people = users.filter(is_person_account())
+    groups = F.array_distinct(F.transform(F.coalesce("member_of", F.array().cast("array<string>")), lambda g: F.lower(g)))
+    people = people.select("account_name", F.lower(F.regexp_extract("dn", r"(?s)^.*?(?<!\\),(.*)$", 1)).alias("unit"),
+                           (F.col("account_flags").bitwiseAND(DISABLED) != 0).alias("disabled"), groups.alias("_groups"))
+    held = people.select("account_name", "unit", F.explode("_groups").alias("group_dn"), "disabled").filter("group_dn <> ''")
+    size = people.groupBy("unit").agg(F.count("*").alias("unit_accounts"))
+    holders = held.groupBy("unit", "group_dn").agg(F.count("*").alias("unit_holders"))
+    return held.join(holders.join(size, "unit"), ["unit", "group_dn"]).select(
+        "account_name", "unit", "group_dn", "disabled", "unit_accounts", "unit_holders")
+
+
+def access_review_job(spark: SparkSession, folder: str) -> DataFrame:
+    return access_review(read_table(spark, folder, "directory_users"))
+
+
 def replace_directory_rows(spark: SparkSession, users: DataFrame, target: str) -> int:
     """Full refresh of the membership table: the new rows are staged from the export, then
     published in one switch; readers see the old or the new full set."""

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spanlake.functions.codes import ts_lit
-from spanlake.functions.timefns import clock_text, micros_between, round_to_second, run_label, to_local
-from spanlake.operators.sequence import runtime_micros, with_next_time
+from spanlake.functions.timefns import clock_text, epoch_micros, from_epoch_micros, micros_between, round_to_second, run_label, to_local
+from spanlake.operators.sequence import in_ranges, runtime_micros, with_next_time
 from spanlake.sources.tables import read_table
 
 WINDOW_START = "2024-03-01 00:00:00"
@@ -102,6 +102,40 @@ def runtime_anomalies(log: DataFrame, fence: float = 3.0, min_history: int = 5,
                     ((F.col("history") >= min_history) & (F.col("gap_s") > F.col("threshold_s"))).alias("slow")))
 
 
+def run_concurrency(log: DataFrame) -> DataFrame:
+    """Per hour with a run in progress: how many runs were, the most at one instant, and the first such instant.
+
+    A run lasts from its first to its last row.  Starts count up and ends count down in one time order, with a mark at every full hour;
+    the order is cut into ranges of equal size, each range counts for itself, and the sums of the ranges before it are added.
+    """
+    runs = log.groupBy("run_id").agg(F.min("log_ts").alias("start"), F.max("log_ts").alias("end"))
+
+    def moment(time, side: int, change: int):
+        return F.struct(F.col(time).alias("at"), F.lit(side).alias("side"), F.lit(change).alias("change"))
+
+    moves = runs.select("run_id", F.explode(F.array(moment("start", 0, 1), moment("end", 2, -1))).alias("m"))
+    first, last = (F.date_trunc("HOUR", c(t)).cast("timestamp_ntz") for c, t in ((F.min, "start"), (F.max, "end")))
+    hours = (runs.agg(first.alias("first"), last.alias("last")).filter("first IS NOT NULL")
+             .select(F.lit(None).cast("long").alias("run_id"), F.explode(F.expr("sequence(first, last, INTERVAL 1 HOUR)")).alias("hour")))
+    # At one instant starts come before the hour's mark, and ends after it.
+    order = ["at", "side", "run_id"]
+    ranged = in_ranges(moves.unionByName(hours.select("run_id", moment("hour", 1, 0).alias("m"))).select("run_id", "m.*"), order)
+    before = F.sum("_sum").over(Window.orderBy("_range")) - F.col("_sum")
+    offsets = ranged.groupBy("_range").agg(F.sum("change").alias("_sum")).select("_range", before.alias("_before"))
+    so_far = F.sum("change").over(Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    counted = (ranged.withColumn("_so_far", so_far).join(offsets, "_range").filter("side < 2")
+               .withColumn("running", F.col("_before") + F.col("_so_far"))
+               .withColumn("hour", F.date_trunc("HOUR", "at").cast("timestamp_ntz")))
+    later = (F.col("side") == 0) & (F.col("at") > F.col("hour"))
+    most = F.max(F.struct("running", (-epoch_micros("at")).alias("back")))
+    return (counted.groupBy("hour").agg((F.max(F.when(F.col("side") == 1, F.col("running"))) + F.count_if(later)).alias("runs"), most.alias("_most"))
+            .filter("runs > 0").select("hour", "runs", F.col("_most.running").alias("peak"), from_epoch_micros(-F.col("_most.back")).alias("peak_ts")))
+
+
+def run_concurrency_job(spark: SparkSession, folder: str) -> DataFrame:
+    return run_concurrency(read_table(spark, folder, "step_log"))
+
+
 def to_local_time(log: DataFrame, tz: str = LOG_ZONE) -> DataFrame:
     """UTC log times as wall-clock time of ``tz`` and the UTC offset in minutes."""
     local = to_local("log_ts", tz)

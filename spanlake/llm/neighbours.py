@@ -28,9 +28,9 @@ DEGREE = 20            # neighbours kept for each node
 TOGETHER = 20          # of the nodes that name a node as neighbour, as many count as its neighbours too
 NEARBY = 400           # nodes compared at once for the rough graph
 ORDERS = 3             # orders of the nodes that the rough graph comes from
-SETTLED = 2            # a node brings no more nodes together once so few of its own neighbours are new
+SETTLED = 4            # a node brings no more nodes together once so few of its own neighbours are new
 BEAM = 320             # nodes that a search keeps
-FRONT = 40             # a search goes on while one of so many best nodes hasn't been followed
+FRONT = 20             # a search goes on while one of so many best nodes hasn't been followed
 
 GRAPH = "node long, near array<long>, likeness array<float>"
 

@@ -1,9 +1,11 @@
-"""Approximate nearest neighbours: a neighbour graph built by NN-descent, searched greedily.
+"""Approximate nearest neighbours: neighbour graphs built by NN-descent, searched greedily.
 
-NN-descent improves a rough graph by one rule: a neighbour of a neighbour is likely a neighbour.  In each round every
-vector brings its neighbours together, they compare themselves with each other, and each keeps the best it has
-met.  A search begins at a vector's place in the graph and follows the neighbours of the best found, until none of
-these is new.  Every node and every search ends for itself, so sparse regions get more rounds than dense ones.
+The vectors are dealt at random into shards of bounded size, each with a graph of its own, and every search visits all shards.
+So the number of Spark jobs is the same for any table, and a shard is a small copy of the whole.
+
+NN-descent improves a rough graph by one rule: a neighbour of a neighbour is likely a neighbour.  A search begins
+at the likest of a layer that holds every eighth node, and follows the neighbours of the best found, until none of these is new.  Every node and every
+search ends for itself, so sparse regions get more rounds than dense ones.
 
 Equal vectors are one node of the graph, so that a vector with very many copies has one place in it; results name the copies
 with the smallest ids.
@@ -11,28 +13,29 @@ with the smallest ids.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DoubleType, LongType
+from pyspark.sql.types import BinaryType, DoubleType
 
-from spanlake.llm.stored import shuffle_partitions, stored
+from spanlake.llm.stored import stored
 from spanlake.sources.tables import read_table
 
-OFFERS = 8             # nodes that one host offers to each node it brings together
+SHARD = 20_000         # nodes of one graph
+ASKING = 20_000        # searches that one task makes in a graph
 DEGREE = 20            # neighbours kept for each node
 TOGETHER = 20          # of the nodes that name a node as neighbour, as many count as its neighbours too
-NEARBY = 400           # nodes compared at once for the rough graph
-ORDERS = 3             # orders of the nodes that the rough graph comes from
-SETTLED = 4            # a node brings no more nodes together once so few of its own neighbours are new
-BEAM = 320             # nodes that a search keeps
-FRONT = 20             # a search goes on while one of so many best nodes hasn't been followed
+NEARBY = 500           # nodes compared at once for the rough graph
+ORDERS = 4             # orders of the nodes that the rough graph comes from
+SETTLED = 2            # a node looks for no more neighbours once so few of its own are new
+BEAM = 160             # nodes that a search keeps
+FRONT = 8              # nodes that a search follows at once
+LAYER = 8              # every so many-th node of a graph is in the layer where searches begin
+SPARE = 5              # nodes kept beyond those asked for, as graphs hold rounded vectors
 
-GRAPH = "node long, near array<long>, likeness array<float>"
+NOTHING = -4           # likeness of a place without a node
+GRAPH = "shard int, nodes binary, directions binary, near binary"
 
 
 def directions(vectors: pa.Array) -> np.ndarray:
@@ -67,15 +70,10 @@ def usable(vectors: Column) -> Column:
     return F.coalesce(~bad & F.exists(vectors, lambda x: x != 0), F.lit(False))
 
 
-def order_code(seed: int):
-    """A number for each node: on which side of random planes it lies, so that near numbers mean like directions."""
-    def code(vectors: pa.Array) -> pa.Array:
-        if not len(vectors):
-            return pa.array([], pa.int64())
-        x = directions(vectors)
-        planes = np.random.default_rng(seed).standard_normal((x.shape[1], 24), dtype=np.float32)
-        return pa.array((x @ planes > 0) @ (1 << np.arange(24, dtype=np.int64)))
-    return F.arrow_udf(code, LongType())
+def codes(x: np.ndarray, seed: int) -> np.ndarray:
+    """A number for each vector: on which side of random planes it lies, so that near numbers mean like directions."""
+    planes = np.random.default_rng(seed).standard_normal((x.shape[1], 24), dtype=np.float32)
+    return (x @ planes > 0) @ (1 << np.arange(24, dtype=np.int64))
 
 
 def best(values: np.ndarray, count: int) -> np.ndarray:
@@ -84,174 +82,144 @@ def best(values: np.ndarray, count: int) -> np.ndarray:
     return np.argpartition(-values, count - 1, axis=1)[:, :count]
 
 
-def compare_nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The likest nodes of each node among those around it in the order received; a short batch is compared with the end of the one before."""
-    before = None
-    for batch in batches:
-        if not len(batch):
-            continue
-        ids, x = batch["node"].to_numpy(), directions(batch["direction"])
-        if before and len(ids) < NEARBY:
-            ids, x = np.concatenate([before[0], ids]), np.concatenate([before[1], x])
-        before = ids[-NEARBY:], x[-NEARBY:]
-        for begin in range(0, len(ids), NEARBY):
-            begin = max(0, min(begin, len(ids) - NEARBY))
-            own, part = ids[begin:begin + NEARBY], x[begin:begin + NEARBY]
-            like = part @ part.T
-            np.fill_diagonal(like, -2)
-            at = best(like, DEGREE)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(own), pa.array(list(own[at])), pa.array(list(np.take_along_axis(like, at, 1)), pa.list_(pa.float32()))],
-                names=["node", "near", "likeness"])
-
-
-def keep_best(table: pa.Table) -> pa.Table:
-    """One row per node with the likest of all neighbours listed for it, and how many of them are new."""
-    sizes = np.array([len(v) for v in table["near"]], dtype=np.int64)
-    node = np.repeat(table["node"].to_numpy(), sizes)
-    near = table["near"].combine_chunks().flatten().to_numpy()
-    like = table["likeness"].combine_chunks().flatten().to_numpy()
-    new = np.repeat(table["new"].to_numpy(), sizes)
-    keep = (near != node)
-    node, near, like, new = node[keep], near[keep], like[keep], new[keep]
-    order = np.lexsort((new, near, node))
-    node, near, like, new = node[order], near[order], like[order], new[order]
-    first = np.ones(len(node), dtype=bool)
-    first[1:] = (node[1:] != node[:-1]) | (near[1:] != near[:-1])
-    node, near, like, new = node[first], near[first], like[first], new[first]
-    order = np.lexsort((near, -like, node))
-    node, near, like, new = node[order], near[order], like[order], new[order]
-    ids, begin = np.unique(node, return_index=True)
-    rank = np.arange(len(node)) - np.repeat(begin, np.diff(np.append(begin, len(node))))
-    chosen = rank < DEGREE
-    node, near, like, new = node[chosen], near[chosen], like[chosen], new[chosen]
-    at = np.searchsorted(node, ids)
-    ends = np.append(at, len(node)).astype(np.int32)
-    return pa.table([pa.array(ids), pa.ListArray.from_arrays(ends, pa.array(near)), pa.ListArray.from_arrays(ends, pa.array(like, pa.float32())),
-                     pa.array(np.add.reduceat(new, at) if len(at) else np.empty(0, dtype=np.int64), pa.int64())],
-                    names=["node", "near", "likeness", "new"])
-
-
-def merged(offers: DataFrame, buckets: int) -> DataFrame:
-    bucket = F.pmod(F.xxhash64("node"), F.lit(buckets))
-    return stored(offers.groupBy(bucket.alias("bucket")).applyInArrow(keep_best, GRAPH + ", new long"))
-
-
-def introduce(met: pa.Table, guests: pa.Table) -> pa.Table:
-    """Compare the nodes that each host brings together; each is offered those likelier than its worst neighbour.
-
-    ``met`` has host and node, ``guests`` each node once, with its direction and ``worst``.
+def best_distinct(ids: np.ndarray, like: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the ``count`` likest ids of each row, and their likeness; of equal ids the first counts, the others are at ``NOTHING``."""
+    order = np.argsort(ids, axis=1, kind="stable")
+    ids, like = np.take_along_axis(ids, order, 1), np.take_along_axis(like, order, 1)
+    like[:, 1:][ids[:, 1:] == ids[:, :-1]] = NOTHING
+    at = best(like, count)
+    return np.take_along_axis(order, at, 1), np.take_along_axis(like, at, 1)
+
+
+def likeness(x: np.ndarray, ids: np.ndarray, aims: np.ndarray) -> np.ndarray:
+    return (x[ids] @ aims[:, :, None])[:, :, 0]
+
+
+def both_ways(near: np.ndarray, like: np.ndarray) -> np.ndarray:
+    """The neighbours of each node, and up to ``TOGETHER`` of the nodes that name it; free places hold the node itself.
+
+    The least like of these come first: they lead out of tight clusters, whose nodes know each other anyway.
     """
-    met, guests = met.sort_by("host"), guests.sort_by("node")
-    x, known, least = directions(guests["direction"].combine_chunks()), guests["node"].to_numpy(), guests["worst"].to_numpy()
-    host, ids = met["host"].to_numpy(), met["node"].to_numpy()
-    place = np.searchsorted(known, ids)
-    worst = least[place]
-    ends = np.flatnonzero(np.append(host[1:] != host[:-1], True)) + 1
-    nodes, near, like = [], [], []
-    begin = 0
-    for end in ends.tolist():
-        part = x[place[begin:end]]
-        sims = part @ part.T
-        np.fill_diagonal(sims, -2)
-        at = best(sims, OFFERS)
-        found = np.take_along_axis(sims, at, 1)
-        row, column = np.nonzero(found > worst[begin:end, None])
-        nodes.append(ids[begin + row])
-        near.append(ids[begin + at[row, column]])
-        like.append(found[row, column])
-        begin = end
-    node, other, sim = np.concatenate(nodes), np.concatenate(near), np.concatenate(like)
-    order = np.lexsort((other, node))
-    node, other, sim = node[order], other[order], sim[order]
-    new = np.ones(len(node), dtype=bool)
-    new[1:] = (node[1:] != node[:-1]) | (other[1:] != other[:-1])
-    node, other, sim = node[new], other[new], sim[new]
-    own, at = np.unique(node, return_index=True)
-    ends = np.append(at, len(node)).astype(np.int32)
-    return pa.table([pa.array(own), pa.ListArray.from_arrays(ends, pa.array(other)), pa.ListArray.from_arrays(ends, pa.array(sim, pa.float32()))],
-                    names=["node", "near", "likeness"])
-
-
-def both_ways(graph: DataFrame) -> DataFrame:
-    """host and node for every neighbour, and for up to ``TOGETHER`` of those that name the host."""
-    named = graph.select(F.col("node").alias("host"), F.explode("near").alias("node"))
-    order = Window.partitionBy("host").orderBy(F.xxhash64("node", "host"))
-    naming = (named.select(F.col("node").alias("host"), F.col("host").alias("node")).withColumn("_n", F.row_number().over(order))
-              .where(F.col("_n") <= TOGETHER).drop("_n"))
-    return named.unionByName(naming).distinct()
-
-
-def neighbour_graph(nodes: DataFrame) -> DataFrame:
-    """Neighbours of ``nodes`` (node, direction), one row each: host and node."""
-    spark = nodes.sparkSession
-    buckets = shuffle_partitions(spark)
-    # Ranges are cut by a sample, so each is given twice the nodes that it needs.
-    ranges = max(1, min(buckets, nodes.count() // (2 * NEARBY)))
-    rough = [(nodes.withColumn("code", order_code(seed)("direction")).repartitionByRange(ranges, "code", "node")
-              .sortWithinPartitions("code", "node").select("node", "direction").mapInArrow(compare_nearby, GRAPH)) for seed in range(ORDERS)]
-    offers = rough[0]
-    for more in rough[1:]:
-        offers = offers.unionByName(more)
-    graph = merged(offers.withColumn("new", F.lit(1).cast("long")), buckets)
-    while True:
-        hosts = graph.where(F.col("new") > SETTLED).select(F.col("node").alias("host"))
-        if hosts.isEmpty():
-            return both_ways(graph)
-        met = both_ways(graph).unionByName(graph.select(F.col("node").alias("host"), "node")).join(hosts, "host", "left_semi")
-        met = met.withColumn("bucket", F.pmod(F.xxhash64("host"), F.lit(buckets)))
-        worst = F.when(F.size("near") < DEGREE, -2.0).otherwise(F.array_min("likeness")).cast("float")
-        known = nodes.join(graph.select("node", worst.alias("worst")), "node")
-        guests = met.select(F.col("bucket").alias("bucket"), F.col("node").alias("node")).distinct().join(known, "node")
-        offers = met.groupBy("bucket").cogroup(guests.groupBy("bucket")).applyInArrow(introduce, GRAPH)
-        graph = merged(graph.withColumn("new", F.lit(0).cast("long")).unionByName(offers.withColumn("new", F.lit(1).cast("long"))), buckets)
-
-
-def measure(beam: int):
-    def work(ahead: pa.Table, aims: pa.Table, x: np.ndarray, known: np.ndarray) -> pa.Table:
-        aims = aims.sort_by("node")
-        goal, origins, worst = directions(aims["direction"].combine_chunks()), aims["node"].to_numpy(), aims["worst"].to_numpy()
-        origin, node = ahead["origin"].to_numpy(), ahead["node"].to_numpy()
-        of, at = np.searchsorted(origins, origin), np.searchsorted(known, node)
-        like = np.concatenate([np.einsum("ij,ij->i", goal[of[i:i + 50_000]], x[at[i:i + 50_000]]) for i in range(0, len(of), 50_000)])
-        order = np.lexsort((node, -like, origin))
-        first = np.searchsorted(origin[order], origin[order])
-        chosen = order[(np.arange(len(order)) - first < beam) & (like[order] > worst[of[order]])]
-        return pa.table([pa.array(origin[chosen]), pa.array(node[chosen]), pa.array(like[chosen], pa.float32())], names=["origin", "node", "like"])
-
-    def compare(ahead: pa.Table, vectors: pa.Table) -> pa.Table:
-        """The likest of the nodes ahead of each origin; ``vectors`` has both the nodes and, marked by ``worst``, the origins."""
-        if not len(ahead):
-            return pa.table([pa.array([], pa.int64()), pa.array([], pa.int64()), pa.array([], pa.float32())], names=["origin", "node", "like"])
-        is_aim = pc.is_valid(vectors["worst"])
-        nodes = vectors.filter(pc.invert(is_aim)).sort_by("node")
-        return work(ahead, vectors.filter(is_aim), directions(nodes["direction"].combine_chunks()), nodes["node"].to_numpy())
-    return compare
-
-
-def search(graph: DataFrame, nodes: DataFrame, starts: DataFrame, beam: int = BEAM) -> DataFrame:
-    """The likest nodes found for each of ``starts`` (origin, a node of the graph): origin, node."""
-    buckets = shuffle_partitions(graph.sparkSession)
-    bucket = F.pmod(F.xxhash64("node"), F.lit(buckets)).alias("bucket")
-    graph = stored(graph)
-    placed = nodes.select(bucket, "node", "direction", F.lit(None).cast("float").alias("worst"))
-    best_first = Window.partitionBy("origin").orderBy(F.desc("like"), "node")
-    state = starts.select("origin", F.col("origin").alias("node"), F.lit(2.0).cast("float").alias("like"), F.lit(False).alias("seen"),
-                          F.lit(1).alias("place"))
-    while True:
-        going = state.where(~F.col("seen") & (F.col("place") <= FRONT)).select("origin").distinct()
-        if going.isEmpty():
-            return state.select("origin", "node")
-        ahead = (state.where("not seen").join(going, "origin", "left_semi").select("origin", F.col("node").alias("host")).join(graph, "host").select("origin", "node").distinct()
-                 .join(state.select("origin", "node"), ["origin", "node"], "left_anti"))
-        ahead = ahead.select(bucket, "origin", "node")
-        worst = state.groupBy("origin").agg(F.when(F.count("*") < beam, -2.0).otherwise(F.min("like")).cast("float").alias("worst"))
-        aims = (ahead.select(F.col("bucket").alias("bucket"), F.col("origin").alias("origin")).distinct().join(worst, "origin")
-                .join(nodes, F.col("origin") == F.col("node")).select("bucket", "node", "direction", "worst"))
-        met = (ahead.groupBy("bucket").cogroup(placed.unionByName(aims).groupBy("bucket"))
-               .applyInArrow(measure(beam), "origin long, node long, like float").withColumn("seen", F.lit(False)))
-        state = stored(state.drop("place").withColumn("seen", F.lit(True)).unionByName(met)
-                       .withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= beam))
+    host, node = near.ravel(), np.repeat(np.arange(len(near)), near.shape[1])
+    order = np.lexsort((like.ravel(), host))
+    host, node = host[order], node[order]
+    rank = np.arange(len(host)) - np.searchsorted(host, host)
+    naming = np.repeat(np.arange(len(near))[:, None], TOGETHER, axis=1)
+    kept = rank < TOGETHER
+    naming[host[kept], rank[kept]] = node[kept]
+    return np.concatenate([near, naming], axis=1)
+
+
+def neighbour_graph(x: np.ndarray) -> np.ndarray:
+    """NN-descent over the rows of ``x``: the numbers of each row's neighbours, both ways."""
+    n = len(x)
+    near, like = np.repeat(np.arange(n)[:, None], DEGREE, axis=1), np.full((n, DEGREE), NOTHING, dtype=np.float32)
+
+    def offer(nodes: np.ndarray, ids: np.ndarray, sims: np.ndarray) -> np.ndarray:
+        """Keep the likest of old and offered neighbours; how many of them are new."""
+        sims[ids == nodes[:, None]] = NOTHING
+        ids, sims = np.concatenate([near[nodes], ids], axis=1), np.concatenate([like[nodes], sims], axis=1)
+        at, like[nodes] = best_distinct(ids, sims, DEGREE)
+        near[nodes] = np.take_along_axis(ids, at, 1)
+        return np.sum((at >= DEGREE) & (like[nodes] > NOTHING), axis=1)
+
+    for seed in range(ORDERS):
+        order = np.argsort(codes(x, seed), kind="stable")
+        for begin in range(0, n, NEARBY):
+            begin = max(0, min(begin, n - NEARBY))
+            own = order[begin:begin + NEARBY]
+            sims = x[own] @ x[own].T
+            at = best(sims, DEGREE + 1)
+            offer(own, own[at], np.take_along_axis(sims, at, 1))
+    going = np.arange(n)
+    while len(going):
+        around = both_ways(near, like)
+        new = []
+        for begin in range(0, len(going), 100):
+            nodes = going[begin:begin + 100]
+            ids = near[around[nodes]].reshape(len(nodes), -1)
+            new.append(offer(nodes, ids, likeness(x, ids, x[nodes])))
+        going = going[np.concatenate(new) > SETTLED]
+    return both_ways(near, like)
+
+
+def build_graph(table: pa.Table) -> pa.Table:
+    """The graph of one shard, packed into one row."""
+    table = table.sort_by("node")
+    x = directions(table["direction"].combine_chunks())
+    return pa.table([table["shard"][:1], pa.array([table["node"].to_numpy().tobytes()], pa.binary()), pa.array([x.tobytes()], pa.binary()),
+                     pa.array([neighbour_graph(x).astype(np.int32).tobytes()], pa.binary())], names=["shard", "nodes", "directions", "near"])
+
+
+def follow(x: np.ndarray, near: np.ndarray, aims: np.ndarray, own: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+    """Greedy searches for ``aims``: the nodes that each keeps, and their likeness.  ``own`` is the place of an aim that is a node itself, or -1."""
+    like = aims @ x[::LAYER].T
+    at = best(like, beam)
+    ids, like = at * LAYER, np.take_along_axis(like, at, 1)
+    free = max(0, beam - ids.shape[1])
+    ids, like = np.pad(ids, ((0, 0), (0, free))), np.pad(like, ((0, 0), (0, free)), constant_values=NOTHING)
+    ids, like = np.column_stack([own, ids]), np.column_stack([np.where(own < 0, NOTHING, 1), like]).astype(np.float32)
+    at, like = best_distinct(ids, like, beam)
+    ids = np.take_along_axis(ids, at, 1)
+    seen = like == NOTHING
+    going = np.arange(len(aims))
+    while len(going):
+        ahead = best(np.where(seen[going], NOTHING, like[going]), FRONT)
+        fresh = ~np.take_along_axis(seen[going], ahead, 1).all(axis=1)
+        going, ahead = going[fresh], ahead[fresh]
+        seen[going[:, None], ahead] = True
+        found = near[ids[going[:, None], ahead]].reshape(len(going), ahead.shape[1] * near.shape[1])
+        both = np.concatenate([ids[going], found], axis=1)
+        sims = np.concatenate([like[going], likeness(x, found, aims[going])], axis=1)
+        done = np.concatenate([seen[going], np.zeros(found.shape, dtype=bool)], axis=1)
+        at, like[going] = best_distinct(both, sims, ids.shape[1])
+        ids[going], seen[going] = np.take_along_axis(both, at, 1), np.take_along_axis(done, at, 1) | (like[going] == NOTHING)
+    return ids, like
+
+
+def search_graph(count: int):
+    def search(graph: pa.Table, asking: pa.Table) -> pa.Table:
+        """The ``count`` likest nodes that each search finds in one shard."""
+        out = [pa.table([pa.array([], pa.int64()), pa.array([], pa.int64()), pa.array([], pa.float32())], names=["origin", "node", "like"])]
+        if len(graph) and len(asking):
+            row = graph.to_pylist()[0]
+            nodes = np.frombuffer(row["nodes"], dtype=np.int64)
+            x = np.frombuffer(row["directions"], dtype=np.float32).reshape(len(nodes), -1)
+            near = np.frombuffer(row["near"], dtype=np.int32).reshape(len(nodes), -1)
+            origins, aims = asking["origin"].to_numpy(), directions(asking["direction"].combine_chunks())
+            place = np.minimum(np.searchsorted(nodes, origins), len(nodes) - 1)
+            own = np.where(nodes[place] == origins, place, -1)
+            for begin in range(0, len(aims), 100):
+                part = slice(begin, begin + 100)
+                ids, like = follow(x, near, aims[part], own[part], max(BEAM, 2 * count))
+                at, like = best_distinct(ids, like, count)
+                row, column = np.nonzero(like > NOTHING)
+                out.append(pa.table([pa.array(origins[begin + row]), pa.array(nodes[ids[row, at[row, column]]]), pa.array(like[row, column], pa.float32())],
+                                    names=["origin", "node", "like"]))
+        return pa.concat_tables(out)
+    return search
+
+
+def search(nodes: DataFrame, count: int) -> DataFrame:
+    """The ``count`` likest of ``nodes`` (node, direction, asks) found for each that asks: origin, node."""
+    sizes = nodes.agg(F.count("*").alias("all"), F.count_if("asks").alias("asking")).first()
+    shards, blocks = max(1, -(-sizes["all"] // SHARD)), max(1, -(-sizes["asking"] // ASKING))
+
+    def dealt(of: int, seed: int) -> Column:
+        return F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(of)).cast("int")
+
+    def each(of: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(of - 1)))
+
+    graphs = stored(nodes.select(dealt(shards, 1).alias("shard"), "node", "direction").repartition(2 * shards, "shard")
+                    .groupBy("shard").applyInArrow(build_graph, GRAPH))
+    asking = nodes.where("asks").select(F.col("node").alias("origin"), "direction", dealt(blocks, 2).alias("block")).select("*", each(shards).alias("shard"))
+    tasks = 2 * shards * blocks
+    found = (graphs.select("*", each(blocks).alias("block")).repartition(tasks, "shard", "block").groupBy("shard", "block")
+             .cogroup(asking.repartition(tasks, "shard", "block").groupBy("shard", "block"))
+             .applyInArrow(search_graph(count), "origin long, node long, like float"))
+    order = Window.partitionBy("origin").orderBy(F.desc("like"), "node")
+    return found.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= count).select("origin", "node")
 
 
 def nearest(vectors: DataFrame, is_query: Column, count: int = 5) -> DataFrame:
@@ -269,8 +237,7 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 5) -> DataFrame:
     nodes = stored(nodes_of.select("node", "asks", "embedding", direction("embedding").alias("direction")))
     copies = (rows.withColumn("_n", F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id")))
               .where(F.col("_n") <= count + 1).join(nodes.select("node", "embedding"), "embedding").select("node", "vec_id"))
-    plain = nodes.select("node", "direction")
-    found = search(neighbour_graph(plain), plain, nodes.where("asks").select(F.col("node").alias("origin")))
+    found = search(nodes.select("node", "direction", "asks"), count + 1 + SPARE)
     origin = nodes.select(F.col("node").alias("origin"), F.col("embedding").alias("aim"))
     scored = (found.join(origin, "origin").join(nodes.select("node", "embedding"), "node")
               .select("origin", "node", cosine("aim", "embedding").alias("score")))

@@ -132,3 +132,22 @@ def test_neighbours_in_dense_and_sparse_regions(spark):
         like[np.arange(len(region)), region] = -2
         true = {(q, i) for q, row in zip(region, np.argsort(-like, axis=1)[:, :5]) for i in row.tolist()}
         assert len(true & {(r.query_id, r.vec_id) for r in got}) >= 0.9 * len(true)
+
+
+def test_neighbours_over_several_graphs(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD", 700)
+    monkeypatch.setattr(neighbours, "ASKING", 60)
+    x = np.random.default_rng(9).standard_normal((2500, 32))
+    vectors = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>")
+    spark.sparkContext.setJobGroup("several-graphs", "neighbours over several graphs")
+    try:
+        got = {(r.query_id, r.vec_id) for r in neighbours.nearest(vectors, F.col("vec_id") % 20 == 0).collect()}
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    like = x[::20] @ x.T
+    like[np.arange(125), np.arange(0, 2500, 20)] = -2
+    true = {(20 * q, i) for q, row in enumerate(np.argsort(-like, axis=1)[:, :5]) for i in row.tolist()}
+    assert len(got) == 625 and len(true & got) >= 0.9 * len(true)
+    # The driver keeps something of every job, so their number must not grow with the table.
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("several-graphs")) < 60

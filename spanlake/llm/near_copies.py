@@ -203,10 +203,13 @@ def linked_groups(sets: list[np.ndarray], how: Likeness) -> np.ndarray:
 
 
 def join_cell(how: Likeness):
+    """Each node of a cell with the smallest of its group, so that the order in which rows arrive doesn't matter."""
     def join(table: pa.Table) -> pa.Table:
         nodes = table["node"].to_numpy()
         groups = linked_groups([unpacked_keys(b) for b in table["shingles"].to_pylist()], how)
-        return pa.table([pa.array(nodes), pa.array(nodes[groups])], names=["a", "b"])
+        lowest = nodes.copy()
+        np.minimum.at(lowest, groups, nodes)
+        return pa.table([pa.array(nodes), pa.array(lowest[groups])], names=["a", "b"])
     return join
 
 

@@ -7,11 +7,13 @@ count as a-z), so equal words get equal hashes in every task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 
 CHUNK = 1 << 19          # bytes hashed at a time; only a longer word needs more memory
+LONG = 512               # bytes from which a word is hashed by itself, as sums of powers are equal for some long patterns
 SPACE = b" \t\n\v\f\r"
 
 _base = np.random.Generator(np.random.PCG64(20240229))
@@ -81,6 +83,9 @@ def span_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray, fold: boo
         a, b = first[k:stop] - at, last[k:stop] - at
         out[k:stop] = mix((sums[b] - sums[a]) * _power("down", _BACK, n)[a] + (b - a).astype(np.uint64))
         k = stop
+    for i in np.flatnonzero(last - first >= LONG).tolist():
+        word = data[first[i]:last[i]]
+        out[i] = int.from_bytes(blake2b((_FOLD[word] if fold else word).tobytes(), digest_size=8).digest(), "little")
     return out
 
 

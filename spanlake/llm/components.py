@@ -13,8 +13,11 @@ def components(edges: DataFrame) -> DataFrame:
 
     Each round points every node at the smallest label among its neighbours, then at what that label points to, and
     stops when nothing changes.  Paths halve, so long chains need few rounds.
+
+    Both directions come from one reading of ``edges``, which may name other links of the same components when computed again.
     """
-    both = stored(edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    ways = F.explode(F.array(F.struct(F.col("a"), F.col("b")), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    both = stored(edges.select(ways.alias("way")).select("way.a", "way.b").distinct())
     labels = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("label")).withColumnRenamed("a", "node"))
     while True:
         near = (both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("label").alias("near")))

@@ -1,16 +1,32 @@
-"""Links don't depend on the order in which rows arrive."""
+"""Links and components don't depend on the order in which rows arrive, nor on how often links are computed."""
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from spanlake.llm.components import components
 from spanlake.llm.near_copies import Likeness, join_cell, near_copies
 from spanlake.llm.runs import packed_keys
 from spanlake.llm.words import word_hashes
 
 
+def test_links_that_differ_when_computed_again(spark):
+    def stars(batches):
+        """Groups of ten ids; each group is linked through a member chosen anew at every run."""
+        for batch in batches:
+            for group in batch.column(0).to_pylist():
+                centre = os.urandom(1)[0] % 10
+                yield pa.RecordBatch.from_pydict({"a": [10 * group + i for i in range(10) if i != centre],
+                                                  "b": [10 * group + centre] * 9})
+
+    found = components(spark.range(50).mapInArrow(stars, "a long, b long")).collect()
+    assert sorted((r.node, r.label) for r in found) == [(i, i - i % 10) for i in range(500)]
+
+
 def test_links_are_the_same_in_any_row_order():
     sets = [np.arange(100 * (i // 8), 100 * (i // 8) + 60 + i % 8, dtype=np.uint64) for i in range(40)]
     table = pa.table({"node": np.arange(40), "shingles": [packed_keys(s) for s in sets]})

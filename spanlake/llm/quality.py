@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,7 @@ from spanlake.sources.tables import read_table
 
 STATISTICS = ("bytes", "words", "word_length", "distinct", "repeated", "capitals", "digits", "marks", "stops",
               "bars", "lines", "short_words", "top_pair")
+PIECE = 1 << 20          # bytes of text whose words are looked at together
 TRAINING_ROWS = 20_000
 TREES, DEPTH = 12, 3
 ACCEPT = 0.3
@@ -73,9 +75,14 @@ def statistics(texts: pa.Array) -> dict[str, np.ndarray]:
 
 @F.arrow_udf(ArrayType(DoubleType()))
 def text_statistics(texts: pa.Array) -> pa.Array:
-    """``STATISTICS`` of a text, as an array in that order."""
-    found = statistics(texts)
-    table = np.column_stack([found[name] for name in STATISTICS])
+    """``STATISTICS`` of a text, as an array in that order.
+
+    Word positions and hashes take many times the memory of the texts, so they are held for a piece of the batch at a time.
+    """
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = (np.flatnonzero(np.diff(ends // PIECE)) + 1).tolist()
+    found = [statistics(texts[a:b]) for a, b in zip([0, *cuts], [*cuts, len(texts)])]
+    table = np.vstack([np.column_stack([f[name] for name in STATISTICS]) for f in found])
     return pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * len(STATISTICS), table.ravel())
 
 

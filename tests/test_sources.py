@@ -7,8 +7,9 @@ import os
 
 from spanlake.plans import steplog
 from spanlake.sources.csvfiles import read_header_csv
+from spanlake.sources.hadoopfs import HadoopFS
 from spanlake.sources.publish import PublishedTable
-from spanlake.sources.sourcefiles import read_source_tree
+from spanlake.sources.sourcefiles import read_source_tree, scanned_tree
 
 
 def test_csv_binds_by_header_name(spark, scratch):
@@ -43,6 +44,23 @@ def test_source_tree_keeps_hidden_folders_and_empty_files(spark, scratch):
                    "_all/.deep/[c]/_e é%20.sql": "deep", "P_DB/P/_none.sql": "", "P_DB/P/wide.sql": "wide"}
 
 
+def test_source_tree_is_listed_by_tasks(spark, scratch, monkeypatch):
+    os.makedirs(os.path.join(scratch, "a", "b"))
+    for rel in ("a/one.sql", "a/b/two.sql", "a/b/none.sql", "a/b/notes.txt"):
+        with open(os.path.join(scratch, rel), "w") as fh:
+            fh.write("" if "none" in rel else rel)
+    want = {("a/one.sql", "a/one.sql"), ("a/b/two.sql", "a/b/two.sql"), ("a/b/none.sql", "")}
+    # The way for stores that only the Hadoop client knows finds the same files.
+    scanned = scanned_tree(spark, HadoopFS(spark, scratch), scratch, ["*.sql"]).collect()
+    assert {(r.path.split(scratch + "/")[1], r.content.decode()) for r in scanned} == want
+
+    def refuse(*_):
+        raise AssertionError("the driver lists files")
+
+    monkeypatch.setattr(HadoopFS, "list_files", refuse)
+    assert {tuple(r) for r in read_source_tree(spark, scratch).collect()} == want
+
+
 def test_unreferenced_staged_version_is_invisible(spark, scratch):
     table = PublishedTable(spark, os.path.join(scratch, "t"))
     table.replace(spark.createDataFrame([(1,)], "a int"))

@@ -16,6 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spanlake.operators.keyed import latest_per_key
 
+# Keyed state lives on the executors' disks within a fixed amount of memory, as it grows with the
+# number of keys and would outgrow their heaps.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def latest_versions(spark: SparkSession, sink: str, keys: Sequence[str], version: str = "version",
                     columns: Sequence[str] | None = None) -> DataFrame:
@@ -34,8 +43,22 @@ def versioned_sink(updates: DataFrame, sink: str):
 
 
 def run_available(query_builder, checkpoint: str) -> None:
-    """Process everything available now (in source order) and stop."""
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    """Process everything available now (in source order) and stop.
+
+    A stream keeps the settings of its start, so the session gets its own back at once.
+    """
+    conf = SparkSession.active().conf
+    before = {key: conf.get(key, None) for key in STATE_SETTINGS}
+    try:
+        for key, value in STATE_SETTINGS.items():
+            conf.set(key, value)
+        q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        for key, value in before.items():
+            if value is None:
+                conf.unset(key)
+            else:
+                conf.set(key, value)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()

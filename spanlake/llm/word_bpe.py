@@ -22,6 +22,7 @@ from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -167,7 +168,8 @@ class WordEncoder:
         rules = json.loads(tokenizer)
         model, added = rules["model"], rules["added_tokens"]
         self.library = Tokenizer.from_str(tokenizer)
-        self.names = {i: piece for piece, i in self.library.get_vocab(with_added_tokens=True).items()}
+        names = {i: piece for piece, i in self.library.get_vocab(with_added_tokens=True).items() if piece}
+        self.known_ids, self.pieces_by_id = pa.array(names.keys(), pa.int32()), pa.array(names.values(), pa.large_string())
         self.vocabulary, self.end = model["vocab"], model["end_of_word_suffix"] or ""
         pairs = [pair if isinstance(pair, list) else pair.split(" ") for pair in model["merges"]]
         self.merges = Merges([(self.vocabulary[a], self.vocabulary[b]) for a, b in pairs],
@@ -283,6 +285,25 @@ def word_encoder(tokenizer: str) -> WordEncoder:
     return WordEncoder(tokenizer)
 
 
+def ids_of(texts: pa.Array, encoder: WordEncoder) -> pa.Array:
+    """A list of ids for each text; empty for null and empty texts."""
+    found = encoder.encode(t.as_py() for t in texts.cast(pa.large_binary()))
+    ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, dtype=np.int32), *found])))
+
+
+def texts_of(ids: pa.Array, encoder: WordEncoder) -> pa.Array:
+    """The text of each list of ids; null for null."""
+    lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+    pieces = encoder.pieces_by_id.take(pc.index_in(ids.flatten(), encoder.known_ids))
+    kept = np.concatenate([[0], np.cumsum(pieces.is_valid().to_numpy(zero_copy_only=False))])
+    ends = kept[np.concatenate([[0], np.cumsum(lengths)])]
+    lists = pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pieces.drop_null())
+    decoder = encoder.library.decoder
+    joined = pa.array([decoder.decode(row) for row in lists.to_pylist()], pa.string()) if decoder else pc.binary_join(lists, pa.scalar(" ", pa.large_string()))
+    return pc.if_else(ids.is_valid(), joined.cast(pa.string()), None)
+
+
 def encoded(text: Column, tokenizer: str) -> Column:
     """Ids of a text column as array<int>; an empty array for null and empty texts.
 
@@ -291,9 +312,7 @@ def encoded(text: Column, tokenizer: str) -> Column:
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def ids(texts: pa.Array) -> pa.Array:
-        found = word_encoder(tokenizer).encode(t.as_py() for t in texts.cast(pa.large_binary()))
-        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, dtype=np.int32), *found])))
+        return ids_of(texts, word_encoder(tokenizer))
 
     return ids(text)
 
@@ -303,11 +322,7 @@ def decoded(ids: Column, tokenizer: str) -> Column:
 
     @F.arrow_udf(StringType())
     def text(arrays: pa.Array) -> pa.Array:
-        encoder = word_encoder(tokenizer)
-        names, decoder = encoder.names, encoder.library.decoder
-        join = decoder.decode if decoder else " ".join
-        return pa.array([None if ids is None else join(list(filter(None, map(names.get, ids))))
-                         for ids in (a.values.to_numpy().tolist() if a.is_valid else None for a in arrays)], pa.string())
+        return texts_of(arrays, word_encoder(tokenizer))
 
     return text(ids)
 
@@ -317,8 +332,15 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     Null, empty and blank texts have no ids and decode to an empty text.  Repeated rows and null doc_ids stay.
     """
-    ids = docs.select("doc_id", encoded(F.col("text"), tokenizer).alias("ids"))
-    return ids.select("doc_id", "ids", decoded(F.col("ids"), tokenizer).alias("decoded"))
+
+    # One function for both columns: Spark would encode each text again for a second function that takes the ids.
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both_ways(texts: pa.Array) -> pa.Array:
+        encoder = word_encoder(tokenizer)
+        ids = ids_of(texts, encoder)
+        return pa.StructArray.from_arrays([ids, texts_of(ids, encoder)], ["ids", "decoded"])
+
+    return docs.select("doc_id", both_ways("text").alias("both")).select("doc_id", "both.ids", "both.decoded")
 
 
 def document_encodings(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:

@@ -45,3 +45,17 @@ def test_odd_rows(spark, rules):
     expected = [library.encode(t or "", add_special_tokens=False).ids for _, t, _ in rows]
     assert got == sorted((r[0] or 0, ids, library.decode(ids, skip_special_tokens=False)) for r, ids in zip(rows, expected))
     assert word_bpe.encode_texts(docs.limit(0), rules).count() == 0
+
+
+def test_each_text_is_encoded_once(spark, rules, capsys):
+    docs = spark.createDataFrame([(1, "One two")], "doc_id long, text string")
+    word_bpe.encode_texts(docs, rules).explain()
+    calls = [line for line in capsys.readouterr().out.splitlines() if "EvalPython" in line]
+    assert len(calls) == 1 and calls[0].count("(text#") == 1
+
+
+def test_texts_of_any_ids(spark, rules):
+    names = {i: piece for piece, i in Tokenizer.from_str(rules).get_vocab().items()}
+    rows = [([320, 49407, 5],), (None,), ([],), ([-1, 320, None, 10**9],), ([10**9],)]
+    got = spark.createDataFrame(rows, "ids array<int>").coalesce(1).select(word_bpe.decoded(word_bpe.F.col("ids"), rules)).collect()
+    assert [r[0] for r in got] == [" ".join([names[320], names[49407], names[5]]), None, "", names[320], ""]

@@ -33,10 +33,14 @@ def item_words(text: Column) -> Column:
     return F.array_remove(F.split(small, BETWEEN_WORDS), "")
 
 
-def shingle_hashes(words: Column, size: int) -> Column:
-    """A hash of each run of ``size`` words; the array must have that many."""
-    return F.transform(F.sequence(F.lit(0), F.size(words) - size),
-                       lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(size)]))
+def shingled(rows: DataFrame, words: str, size: int) -> DataFrame:
+    """``rows`` once for each run of ``size`` words in the array ``words``, with its place and its hash (shingle).
+
+    Shorter arrays end in the explode: Spark would move a filter on them below the column's own expression and split each text again.
+    """
+    last = F.size(words) - size
+    places = rows.select("*", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("place"))
+    return places.select("*", F.xxhash64(*[F.get(words, F.col("place") + k) for k in range(size)]).alias("shingle"))
 
 
 def item_windows(items: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -54,18 +58,17 @@ def in_blocks(rows: DataFrame, order: str, block_rows: int = BLOCK_ROWS) -> Iter
         yield F.broadcast(rows.where(F.pmod(F.xxhash64(order), F.lit(parts)) == part) if parts > 1 else rows)
 
 
-def shingled(docs: DataFrame, size: int) -> DataFrame:
+def document_shingles(docs: DataFrame, size: int) -> DataFrame:
     """One row for each place and shingle of each document, with the document's words."""
     words = docs.select("doc_id", F.xxhash64("text").alias("text_key"), item_words(F.col("text")).alias("words"))
-    return (words.where(F.size("words") >= size)
-            .select("*", F.posexplode(shingle_hashes(F.col("words"), size)).alias("place", "shingle")))
+    return shingled(words, "words", size)
 
 
 def rarest_shingles(docs: DataFrame, windows: DataFrame, size: int, block_rows: int) -> DataFrame:
     """``windows`` with the shingle to look for and its place in the window."""
-    each = windows.select("window_id", "window", F.posexplode(shingle_hashes(F.col("window"), size)).alias("offset", "shingle"))
+    each = shingled(windows.select("window_id", "window"), "window", size).withColumnRenamed("place", "offset")
     sought = stored(each.select("shingle").distinct())
-    found = [shingled(docs, size).select("shingle").join(block, "shingle", "left_semi").groupBy("shingle").count()
+    found = [document_shingles(docs, size).select("shingle").join(block, "shingle", "left_semi").groupBy("shingle").count()
              for block in in_blocks(sought, "shingle", block_rows)]
     counts = reduce(DataFrame.unionByName, found)
     ranked = each.join(counts, "shingle")      # a shingle that no document holds rules its window out
@@ -83,7 +86,7 @@ def occurrences(docs: DataFrame, windows: DataFrame, size: int = SHINGLE, block_
         sought = stored(rarest_shingles(docs, own, length, block_rows))
         for block in in_blocks(sought, "window_id", block_rows):
             start, long = F.col("place") - F.col("offset"), F.size("window")
-            hits = (shingled(docs, length).join(block, "shingle")
+            hits = (document_shingles(docs, length).join(block, "shingle")
                     .where((start >= 0) & (start + long <= F.size("words")))
                     .where(F.slice("words", F.greatest(start, F.lit(0)) + 1, long) == F.col("window")))
             out.append(hits.select("doc_id", "text_key", start.alias("start"), long.alias("length"), "window_id"))

@@ -87,6 +87,14 @@ def test_benchmark_windows(spark, docs):
     assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == {3, 4, 5, 8, 9, 10}
 
 
+def test_benchmark_search_splits_each_text_once(spark, docs, capsys):
+    windows = spark.createDataFrame([(1, sentence(2, 80).split()[20:30])], "window_id long, window array<string>")
+    found = decontaminate.occurrences(docs, windows)
+    found.explain()
+    assert capsys.readouterr().out.count("split(") == 1
+    assert {(r.doc_id, r.start, r.length) for r in found.collect()} == {(1, 20, 10), (2, 20, 10), (None, 20, 10)}
+
+
 def test_mix(docs):
     rows = mixing.mix_sources(docs, F.array("source")).collect()
     assert len(rows) == 12 and all(r.taken <= 3 * r.size for r in rows)
